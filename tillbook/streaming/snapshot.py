@@ -1,0 +1,121 @@
+"""Versioned Parquet tables that streaming jobs upsert into, one version per micro-batch.
+
+Plain Parquet has no MERGE, so a table is a folder of immutable versions
+``v<batch id>``.  Micro-batch ``b`` reads the newest complete version older
+than ``b``, applies its upsert and writes version ``b``.  A batch that is run
+again after a failure (Structured Streaming replays uncommitted batches with
+the same id and data) rewrites the same version from the same input, so the
+result is identical: no lost and no doubled updates.  A version counts as
+complete once Spark's ``_SUCCESS`` marker is in it.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_VERSION = re.compile(r"^v(\d{12})$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+class SnapshotTable:
+    """A keyed table kept as versions under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self._written: list[int] = []
+
+    def versions(self) -> list[int]:
+        fs, root = _fs(self.spark, self.path)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            m = _VERSION.match(status.getPath().getName())
+            if m and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                    status.getPath(), "_SUCCESS")):
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def _version_path(self, v: int) -> str:
+        return f"{self.path}/v{v:012d}"
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest complete version (older than ``before`` if given); empty if none."""
+        vs = [v for v in self.versions() if before is None or v < before]
+        if not vs:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._version_path(vs[-1]))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
+            .write.mode("overwrite").parquet(self._version_path(batch_id))
+        self._written.append(batch_id)
+        self._drop_old_own_versions()
+
+    def upsert(self, rows: DataFrame, batch_id: int, touched: DataFrame | None = None) -> None:
+        """Replace every key in ``touched`` (default: the keys of ``rows``) by ``rows``.
+
+        Keys in ``touched`` without a row in ``rows`` are deleted.
+        """
+        old = self.read(before=batch_id)
+        touched = (rows if touched is None else touched).select(*self.keys).distinct()
+        kept = old.join(touched, self.keys, "left_anti")
+        self.write(kept.unionByName(rows.select(*old.columns)), batch_id)
+
+    def _drop_old_own_versions(self, keep: int = 2) -> None:
+        """Remove versions this object wrote itself, keeping the newest ``keep``."""
+        mine = sorted(set(self._written))
+        for v in mine[:-keep]:
+            fs, p = _fs(self.spark, self._version_path(v))
+            if fs.exists(p):
+                fs.delete(p, True)
+            self._written.remove(v)
+
+
+class AppendLog:
+    """An append-only table: micro-batch ``b`` adds folder ``b<batch id>``.
+
+    Writing costs only the batch; a replayed batch overwrites its own folder.
+    Reading takes every complete folder older than a given batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _parts(self, before: int | None) -> list[str]:
+        fs, root = _fs(self.spark, self.path)
+        if not fs.exists(root):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if (name.startswith("b") and name[1:].isdigit()
+                    and (before is None or int(name[1:]) < before)
+                    and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
+                out.append(f"{self.path}/{name}")
+        return sorted(out)
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
+            .write.mode("overwrite").parquet(f"{self.path}/b{batch_id:012d}")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        parts = self._parts(before)
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*parts)
