@@ -418,8 +418,13 @@ def basket_pairs(order_lines: DataFrame, min_orders: int = 2, block_size: int =
     right = blocked.select("order_id", F.col("product_id").alias("product_b"),
                            F.col("_blk").alias("blk_b"),
                            F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("blk_a"))
-    pairs = (left.join(right, ["order_id", "blk_a", "blk_b"])
-             .filter(F.col("product_a") < F.col("product_b")))
+    # Across two blocks each pair meets once (lower block on the left), in either
+    # id order; within one block it meets twice and the id order picks one.
+    met = left.join(right, ["order_id", "blk_a", "blk_b"])
+    once = (((F.col("blk_a") < F.col("blk_b")) & (F.col("product_a") != F.col("product_b")))
+            | ((F.col("blk_a") == F.col("blk_b")) & (F.col("product_a") < F.col("product_b"))))
+    pairs = met.filter(once).select(F.least("product_a", "product_b").alias("product_a"),
+                                    F.greatest("product_a", "product_b").alias("product_b"))
     return (pairs.groupBy("product_a", "product_b")
             .agg(F.count(F.lit(1)).alias("n_orders"))
             .filter(F.col("n_orders") >= min_orders))
