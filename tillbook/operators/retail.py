@@ -44,7 +44,7 @@ def dated_lines(order_lines: DataFrame, shop_orders: DataFrame,
     lines = distinct_lines(order_lines)
     for c in require:
         lines = lines.filter(F.col(c).isNotNull())
-    dates = current_orders(shop_orders).select("order_id", "order_date")
+    dates = current_orders(shop_orders, ["order_date"]).select("order_id", "order_date")
     return lines.join(dates, "order_id", "inner")
 
 
@@ -192,7 +192,7 @@ def sales_trend_forecast(order_lines: DataFrame, shop_orders: DataFrame,
     span = order_span_days(shop_orders)
     lines = (distinct_lines(order_lines)
              .filter(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()))
-    dates = current_orders(shop_orders).select("order_id", "order_date")
+    dates = current_orders(shop_orders, ["order_date"]).select("order_id", "order_date")
     per_product = (lines.join(dates, "order_id")
                    .withColumn("t", F.datediff("order_date", first_day).cast("double"))
                    .groupBy("product_id")
@@ -231,8 +231,9 @@ def reorder_with_trend(stock_levels: DataFrame, order_lines: DataFrame,
 
 def pending_customers(shop_customers: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Customers with at least one order whose current version is pending."""
-    pending = (current_orders(shop_orders)
-               .filter(is_pending() & F.col("customer_id").isNotNull())
+    pending = (current_orders(shop_orders, {"customer_id": F.col("customer_id"),
+                                            "pending": is_pending()})
+               .filter(F.col("pending") & F.col("customer_id").isNotNull())
                .select("customer_id"))
     return shop_customers.join(pending, "customer_id", "left_semi").select("customer_id", "name")
 
@@ -242,7 +243,7 @@ def order_total_check(shop_orders: DataFrame, order_lines: DataFrame) -> DataFra
     totals = (distinct_lines(order_lines)
               .filter(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
               .groupBy("order_id").agg(F.sum(line_amount()).alias("line_total")))
-    cur = current_orders(shop_orders).select("order_id", "total_amount")
+    cur = current_orders(shop_orders, ["total_amount"]).select("order_id", "total_amount")
     line_total = F.coalesce(F.col("line_total"), F.lit(0)).cast(MONEY18)
     return (cur.join(totals, "order_id", "left")
             .select("order_id", "total_amount", line_total.alias("line_total"),
@@ -263,14 +264,17 @@ def customer_email_duplicates(shop_customers: DataFrame) -> DataFrame:
 
 def customer_lifetime_value(shop_orders: DataFrame) -> DataFrame:
     """Per customer: orders, first and last order date, stored total and pending orders."""
-    return (current_orders(shop_orders)
-            .filter(F.col("customer_id").isNotNull())
+    cur = current_orders(shop_orders, {"customer_id": F.col("customer_id"),
+                                       "order_date": F.col("order_date"),
+                                       "total_amount": F.col("total_amount"),
+                                       "pending": is_pending()})
+    return (cur.filter(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("n_orders"),
                  F.min("order_date").alias("first_order"),
                  F.max("order_date").alias("last_order"),
                  F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY18).alias("total_spent"),
-                 F.count_if(is_pending()).alias("n_pending")))
+                 F.count_if(F.col("pending")).alias("n_pending")))
 
 
 def customer_rfm_scores(shop_orders: DataFrame, as_of: str = AS_OF) -> DataFrame:
@@ -304,7 +308,8 @@ def repeat_purchase_gaps(shop_orders: DataFrame) -> DataFrame:
     holds at most one row per calendar day of a customer, even for the shared
     walk-in account.
     """
-    days = (current_orders(shop_orders).filter(F.col("customer_id").isNotNull())
+    days = (current_orders(shop_orders, ["customer_id", "order_date"])
+            .filter(F.col("customer_id").isNotNull())
             .select("customer_id", "order_date").distinct())
     w = Window.partitionBy("customer_id").orderBy("order_date")
     gaps = days.withColumn("gap", F.datediff("order_date", F.lag("order_date").over(w)))
@@ -320,7 +325,10 @@ def pending_amount_aging(shop_orders: DataFrame, as_of: str = AS_OF) -> DataFram
     age = F.datediff(F.lit(as_of).cast("date"), F.col("order_date"))
     bucket = (F.when(age <= 30, "0-30").when(age <= 60, "31-60").when(age <= 90, "61-90")
               .otherwise("91+"))
-    return (current_orders(shop_orders).filter(is_pending())
+    cur = current_orders(shop_orders, {"order_date": F.col("order_date"),
+                                       "total_amount": F.col("total_amount"),
+                                       "pending": is_pending()})
+    return (cur.filter(F.col("pending"))
             .groupBy(bucket.alias("bucket"))
             .agg(F.count(F.lit(1)).alias("n_orders"),
                  F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY18).alias("amount")))
@@ -331,7 +339,7 @@ def payment_lag(shop_orders: DataFrame) -> DataFrame:
     status = F.upper(strip_ws(F.col("payment_status")))
     per_order = (shop_orders.groupBy("order_id")
                  .agg(F.min(F.when(status == "PENDING", F.col("updated_at"))).alias("pending_at"),
-                      F.max(F.struct("updated_at", "customer_id")).alias("_cur"))
+                      F.max_by("customer_id", "updated_at").alias("customer_id"))
                  .filter(F.col("pending_at").isNotNull()))
     paid = shop_orders.filter(status == "PAID").select("order_id", F.col("updated_at").alias("t"))
     first_paid = (paid.join(per_order.select("order_id", "pending_at"), "order_id")
@@ -339,13 +347,14 @@ def payment_lag(shop_orders: DataFrame) -> DataFrame:
                   .groupBy("order_id").agg(F.min("t").alias("paid_at")))
     lag = (F.unix_micros("paid_at") - F.unix_micros("pending_at")) / F.lit(3_600_000_000.0)
     return (per_order.join(first_paid, "order_id")
-            .select("order_id", F.col("_cur.customer_id").alias("customer_id"), "pending_at",
+            .select("order_id", "customer_id", "pending_at",
                     "paid_at", lag.cast("double").alias("lag_hours")))
 
 
 def cohort_retention(shop_orders: DataFrame) -> DataFrame:
     """Customers by first-order month and how many buy in each later month."""
-    months = (current_orders(shop_orders).filter(F.col("customer_id").isNotNull())
+    months = (current_orders(shop_orders, ["customer_id", "order_date"])
+              .filter(F.col("customer_id").isNotNull())
               .select("customer_id", month_start("order_date").alias("month")).distinct())
     w = Window.partitionBy("customer_id")
     with_cohort = months.withColumn("cohort_month", F.min("month").over(w))
@@ -435,7 +444,7 @@ def referential_orphans(order_lines: DataFrame, shop_orders: DataFrame,
                         stock_levels: DataFrame) -> DataFrame:
     """Counts of broken references between lines, orders, customers, catalog and stock."""
     lines = distinct_lines(order_lines)
-    orders = current_orders(shop_orders)
+    orders = current_orders(shop_orders, ["customer_id"])
     catalog_ids = sized_broadcast(products.select("product_id"))
     stock_ids = sized_broadcast(stock_levels.select("product_id"))
 

@@ -14,7 +14,7 @@ from tillbook.sources.retail import current_orders, distinct_lines
 
 def approx_monthly_buyers(shop_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Orders (exact) and distinct buying customers (HyperLogLog++) per month."""
-    return (current_orders(shop_orders)
+    return (current_orders(shop_orders, ["customer_id", "order_date"])
             .groupBy(month_start("order_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_orders"),
                  F.approx_count_distinct("customer_id", rsd).alias("buyers")))
@@ -22,7 +22,8 @@ def approx_monthly_buyers(shop_orders: DataFrame, rsd: float = 0.01) -> DataFram
 
 def approx_order_value_quantiles(shop_orders: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of stored order totals per month."""
-    cur = current_orders(shop_orders).filter(F.col("total_amount").isNotNull())
+    cur = (current_orders(shop_orders, ["order_date", "total_amount"])
+           .filter(F.col("total_amount").isNotNull()))
     return (cur.groupBy(month_start("order_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("n"),
                  F.percentile_approx("total_amount", [0.5, 0.9], accuracy).alias("_p"))

@@ -20,8 +20,13 @@ ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "payment_status", "tot
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """One row per ``(order_id, line_no)``; repeated deliveries are copies."""
-    return order_lines.dropDuplicates(["order_id", "line_no"])
+    """One row per ``(order_id, line_no)``; repeated deliveries are copies.
+
+    Copies agree in every column, so a plain ``distinct`` is the same as
+    de-duplicating on the key, and it keeps all columns as grouping keys of a
+    hash aggregation (no sort) that drops copies before the shuffle.
+    """
+    return order_lines.select(*LINE_COLUMNS).distinct()
 
 
 def line_amount(quantity="quantity", unit_price="unit_price"):
@@ -48,22 +53,30 @@ def retail_scan(order_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def current_orders(shop_orders: DataFrame, with_versions: bool = False) -> DataFrame:
+def current_orders(shop_orders: DataFrame, columns=None, with_versions: bool = False) -> DataFrame:
     """The current version of every order: its row with the greatest ``updated_at``.
 
+    ``columns`` names the columns to carry (default: all) or maps output names
+    to expressions over the raw rows, e.g. ``{"pending": is_pending()}``.
     Rows equal in ``(order_id, updated_at)`` are copies, so the winner is
-    unambiguous.  ``max(struct(updated_at, ...))`` is a partial aggregate:
-    each task keeps one row per order before the shuffle.
+    unambiguous.  Each column is its own ``max_by(value, updated_at)``: only
+    the named columns are scanned, and fixed-width values keep the hash
+    aggregation with map-side combining.
     """
-    rest = [c for c in ORDER_COLUMNS if c not in ("order_id", "updated_at")]
-    aggs = [F.max(F.struct("updated_at", *rest)).alias("_v")]
+    if columns is None:
+        columns = [c for c in ORDER_COLUMNS if c not in ("order_id", "updated_at")]
+    exprs = columns.items() if isinstance(columns, dict) else [(c, F.col(c)) for c in columns]
+    aggs = [F.max("updated_at").alias("updated_at")]
+    aggs += [F.max_by(e, "updated_at").alias(name) for name, e in exprs if name != "updated_at"]
     if with_versions:
         aggs.append(F.count_distinct("updated_at").alias("n_versions"))
     out = shop_orders.groupBy("order_id").agg(*aggs)
-    cols = [F.col("order_id")] + [F.col(f"_v.{c}").alias(c) for c in ORDER_COLUMNS[1:]]
+    names = [name for name, _ in exprs if name != "updated_at"]
+    ordered = [c for c in ORDER_COLUMNS if c in names or c in ("order_id", "updated_at")]
+    ordered += [n for n in names if n not in ordered]
     if with_versions:
-        cols.append(F.col("n_versions"))
-    return out.select(*cols)
+        ordered.append("n_versions")
+    return out.select(*ordered)
 
 
 def normalized_status(c="payment_status"):
