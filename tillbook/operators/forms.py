@@ -147,6 +147,63 @@ def form_payloads(personnel: DataFrame) -> DataFrame:
                                                       payload_column().alias("payload"))
 
 
+def normalize_phones(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace each phone column by its digits (and '+' signs when it starts with '+')."""
+    return df.withColumns({c: phone_digits(blank_if_null(c)) for c in cols})
+
+
+def normalize_ssns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace each SSN column by the value without hyphens."""
+    return df.withColumns({c: strip_hyphens(blank_if_null(c)) for c in cols})
+
+
+def compact_dates(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace each ``m/d/y`` date column by its ``mmddy`` form; other shapes stay."""
+    return df.withColumns({c: compact_date(blank_if_null(c)) for c in cols})
+
+
+def status_checkbox(personnel: DataFrame) -> DataFrame:
+    """The four citizenship checkboxes of each well-formed record: exactly one is 'On'."""
+    code = status_code("status")
+    return well_formed(personnel).select(
+        "record_no", code.alias("status_code"),
+        *[F.when(code == f"CB_{i}", F.lit("On")).otherwise(F.lit("")).alias(f"cb_{i}")
+          for i in range(1, 5)])
+
+
+def resident_fields(personnel: DataFrame) -> DataFrame:
+    """The permanent-resident A-number, emitted for checkbox CB_3 only ('' otherwise)."""
+    code = status_code("status")
+    return well_formed(personnel).select(
+        "record_no", F.when(code == "CB_3", F.col("a_number")).otherwise(F.lit(""))
+        .alias("resident_a_number"))
+
+
+def authorized_fields(personnel: DataFrame) -> DataFrame:
+    """A-number, I-94 number and compacted expiry, emitted for checkbox CB_4 only."""
+    cb4 = status_code("status") == "CB_4"
+    return well_formed(personnel).select(
+        "record_no",
+        F.when(cb4, F.col("a_number")).otherwise(F.lit("")).alias("work_a_number"),
+        F.when(cb4, F.col("i94_number")).otherwise(F.lit("")).alias("work_i94"),
+        F.when(cb4, compact_date("expiry_date")).otherwise(F.lit("")).alias("work_expiry"))
+
+
+def passport_field(personnel: DataFrame) -> DataFrame:
+    """``passport, country`` for CB_4 records with a passport ('' otherwise)."""
+    cb4 = status_code("status") == "CB_4"
+    has = F.col("passport") != ""
+    return well_formed(personnel).select(
+        "record_no",
+        F.when(cb4 & has, F.concat(F.col("passport"), F.lit(", "), F.col("country")))
+        .otherwise(F.lit("")).alias("work_passport"))
+
+
+def form_file_names(personnel: DataFrame) -> DataFrame:
+    """The output file name of each well-formed record."""
+    return well_formed(personnel).select("record_no", form_file_name().alias("file_name"))
+
+
 def form_latest_per_file(personnel: DataFrame) -> DataFrame:
     """Per output file name: the record kept (last in sheet order) and how many collided."""
     return (well_formed(personnel)

@@ -72,6 +72,47 @@ def form_manifest(spark, base_dir):
     return ops.form_manifest(_personnel(spark, base_dir))
 
 
+def normalize_phones(spark, base_dir):
+    recs = well_formed(_personnel(spark, base_dir)).select("record_no", "phone")
+    return ops.normalize_phones(recs, ["phone"])
+
+
+def normalize_ssns(spark, base_dir):
+    recs = well_formed(_personnel(spark, base_dir)).select("record_no", "ssn")
+    return ops.normalize_ssns(recs, ["ssn"])
+
+
+def compact_dates(spark, base_dir):
+    recs = well_formed(_personnel(spark, base_dir)).select(
+        "record_no", "birth_date", "signed_date", "expiry_date")
+    return ops.compact_dates(recs, ["birth_date", "signed_date", "expiry_date"])
+
+
+def status_checkbox(spark, base_dir):
+    return ops.status_checkbox(_personnel(spark, base_dir))
+
+
+def resident_fields(spark, base_dir):
+    return ops.resident_fields(_personnel(spark, base_dir))
+
+
+def authorized_fields(spark, base_dir):
+    return ops.authorized_fields(_personnel(spark, base_dir))
+
+
+def passport_field(spark, base_dir):
+    return ops.passport_field(_personnel(spark, base_dir))
+
+
+def form_file_names(spark, base_dir):
+    return ops.form_file_names(_personnel(spark, base_dir))
+
+
+def form_pipeline(spark, base_dir):
+    """The form run computed without writing: one payload per output file name."""
+    return ops.form_run(_personnel(spark, base_dir))
+
+
 def escape_field_values(spark, base_dir):
     return ops.escape_field_values(_personnel(spark, base_dir))
 
