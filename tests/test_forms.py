@@ -1,6 +1,5 @@
 """Employment-form jobs on records built here (invented people)."""
 
-from pyspark.sql import functions as F
 
 from builders import filled, personnel
 from tillbook.operators import forms

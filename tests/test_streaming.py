@@ -7,7 +7,6 @@ the test; the loaders process one file per micro-batch.
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from compare import compare_rows
 from tillbook.operators import personnel_checks, forms as form_ops, retail

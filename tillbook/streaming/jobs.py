@@ -9,7 +9,6 @@ output go to a fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.session import fresh_location
 from tillbook.streaming import loaders
