@@ -19,8 +19,8 @@ from tillbook.functions.dates import month_start
 from tillbook.functions.text import email_key, strip_ws
 from tillbook.operators.common import ntile_of, sorted_positions
 from tillbook.session import sized_broadcast
-from tillbook.sources.retail import (current_orders, distinct_lines, is_pending, line_amount,
-                                     order_span_days)
+from tillbook.sources.retail import (current_orders, distinct_lines, is_pending,
+                                     known_order_ids, line_amount, order_span_days)
 
 MONEY18 = "decimal(18,2)"
 # Reference day for ages and recency in the retail reports.
@@ -124,7 +124,7 @@ def sales_velocity(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Units per product and units per day over the whole observed order span."""
     lines = (distinct_lines(order_lines)
              .filter(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
-             .join(shop_orders.select("order_id"), "order_id", "left_semi"))
+             .join(known_order_ids(shop_orders), "order_id", "left_semi"))
     span = order_span_days(shop_orders)
     return (lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
             .select("product_id", "units", span.cast("int").alias("span_days"),
@@ -341,7 +341,9 @@ def payment_lag(shop_orders: DataFrame) -> DataFrame:
                  .agg(F.min(F.when(status == "PENDING", F.col("updated_at"))).alias("pending_at"),
                       F.max_by("customer_id", "updated_at").alias("customer_id"))
                  .filter(F.col("pending_at").isNotNull()))
-    paid = shop_orders.filter(status == "PAID").select("order_id", F.col("updated_at").alias("t"))
+    # Copies of a version collapse before the join, so a repeated order is one row per version.
+    paid = (shop_orders.filter(status == "PAID")
+            .select("order_id", F.col("updated_at").alias("t")).distinct())
     first_paid = (paid.join(per_order.select("order_id", "pending_at"), "order_id")
                   .filter(F.col("t") > F.col("pending_at"))
                   .groupBy("order_id").agg(F.min("t").alias("paid_at")))
@@ -453,7 +455,7 @@ def referential_orphans(order_lines: DataFrame, shop_orders: DataFrame,
 
     checks = [
         counted("lines_without_order",
-                lines.join(shop_orders.select("order_id"), "order_id", "left_anti")),
+                lines.join(known_order_ids(shop_orders), "order_id", "left_anti")),
         counted("lines_null_product", lines.filter(F.col("product_id").isNull())),
         counted("lines_unknown_product",
                 lines.filter(F.col("product_id").isNotNull())
