@@ -54,9 +54,10 @@ def apply_defaults(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder where jobs cut lineage and keep streaming state.
 
-    This is ``spark.checkpoint.dir`` as the cluster names it.  When a session
-    has none (a laptop or a test), a fresh folder is created and registered as
-    the checkpoint folder so that later calls agree.
+    This is ``spark.checkpoint.dir`` as the cluster names it.  Only a local
+    session (a laptop or a test) without one gets a fresh folder, which is
+    then registered as its checkpoint folder; on a cluster a machine-local
+    folder would be lost with its executor, so the setting is required.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -64,6 +65,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     made = tempfile.mkdtemp(prefix="tillbook-")
     spark.sparkContext.setCheckpointDir(made)
     spark.conf.set("spark.checkpoint.dir", made)
@@ -81,6 +84,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+def cluster_settings(input_bytes: int, total_cores: int,
+                     partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings that size scans and shuffles for a cluster reading ``input_bytes``.
+
+    Scan splits of ``partition_bytes`` keep each task's input bounded; the
+    initial shuffle width gives every core several partitions and each
+    partition about ``partition_bytes`` of input, and adaptive execution
+    coalesces small partitions and splits skewed ones at runtime.  Pass the
+    result as ``extra`` to ``build_session``.
+    """
+    width = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when it is proven small; otherwise leave it to a shuffle join.
 
