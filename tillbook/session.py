@@ -88,13 +88,15 @@ def cluster_settings(input_bytes: int, total_cores: int,
                      partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings that size scans and shuffles for a cluster reading ``input_bytes``.
 
-    Scan splits of ``partition_bytes`` keep each task's input bounded; the
-    initial shuffle width gives every core several partitions and each
-    partition about ``partition_bytes`` of input, and adaptive execution
+    Scan splits of ``partition_bytes`` keep each task's input bounded.  The
+    initial shuffle width aims at ``partition_bytes`` of input per partition,
+    between 2 and 8 partitions per core: fewer leaves cores idle, more
+    multiplies shuffle blocks (maps x reducers).  Adaptive execution then
     coalesces small partitions and splits skewed ones at runtime.  Pass the
     result as ``extra`` to ``build_session``.
     """
-    width = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    by_size = -(-input_bytes // partition_bytes)
+    width = min(max(2 * total_cores, by_size), 8 * total_cores)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(width),
