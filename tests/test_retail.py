@@ -101,3 +101,15 @@ def test_approx_quantiles_and_buyers_within_bounds(spark, sf001):
     for r in sketches.approx_monthly_buyers(t.shop_orders).collect():
         exact = len({x.customer_id for x in by_month[r.month] if x.customer_id is not None})
         assert abs(r.buyers - exact) <= 0.05 * exact and r.n_orders == len(by_month[r.month])
+
+
+def test_sorted_positions_form_a_permutation_under_skew(spark):
+    # A third of the rows share one value; ties are broken by id.
+    n = 20000
+    data = [(i, 7 if i % 3 == 0 else (i * 7919) % 1009) for i in range(n)]
+    df = spark.createDataFrame(data, "id long, v long")
+    pos = sorted_positions(df, [F.col("v").desc(), F.col("id").asc()], num_partitions=16)
+    got = [(r.pos, r.id) for r in pos.select("pos", "id").collect()]
+    assert sorted(p for p, _ in got) == list(range(1, n + 1))
+    expected = [i for i, _ in sorted(data, key=lambda t: (-t[1], t[0]))]
+    assert [i for _, i in sorted(got)] == expected

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.session import ensure_checkpoint_dir
+
 
 def sorted_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
                      num_partitions: int | None = None) -> DataFrame:
     """Attach the 1-based position of each row in a total order, without a single-task sort.
 
     ``row_number()`` over an un-partitioned window pulls every row into one
-    task.  Instead the rows are range-partitioned and sorted by ``order``;
-    each partition counts its rows (one small row per partition), running
-    offsets are taken over those counts, and every row adds its partition's
-    offset to its index inside the partition.  ``order`` must be a total
+    task.  Instead the rows are range-partitioned and sorted by ``order`` and
+    checkpointed once; each partition counts its rows (one small row per
+    partition), running offsets are taken over those counts, and every row
+    adds its partition's offset to its index inside the partition.  ``order`` must be a total
     order (break ties explicitly) for the positions to be deterministic.
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -25,6 +27,12 @@ def sorted_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
     # monotonically_increasing_id packs the partition in the upper 31 bits and
     # the row index within the partition in the lower 33 bits.
     ranged = ranged.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # Range boundaries come from sampling, so two evaluations of ``ranged``
+    # could split the rows differently; the per-partition counts and the rows
+    # must come from one materialization.  A reliable checkpoint (in the
+    # shared folder) also survives the loss of an executor.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
