@@ -64,3 +64,22 @@ def test_retail_payroll_attendance_roster_and_tree(spark, scratch):
     write(os.path.join(scratch, "tree", "site 1", "R&D", "a b.md"), "# hi\n")
     tree = files.read_share_tree(spark, os.path.join(scratch, "tree")).collect()
     assert [(r.path, bytes(r.content)) for r in tree] == [("site 1/R&D/a b.md", b"# hi\n")]
+
+
+def test_form_job_from_sheet_csv(spark, scratch):
+    from tillbook.plans.forms import run_form_job
+    # Made-up employees.
+    rows = [",".join(HEADER)]
+    for i, (first, last) in enumerate([("Ann", "Lee"), ("Mary Jo", "Doe"), ("Mary", "Jo Doe")]):
+        cells = [""] * 25
+        cells[4], cells[5], cells[17] = last, first, "A citizen of the United States"
+        rows.append(",".join(cells))
+    rows.append("too,short")
+    write(os.path.join(scratch, "hr", "sheet.csv"), "\n".join(rows) + "\n")
+    out = os.path.join(scratch, "out")
+    forms = {r.file_name: r for r in run_form_job(spark, None, out,
+                                                  sheet_csv=os.path.join(scratch, "hr")).collect()}
+    assert sorted(forms) == ["i-9_Ann_Lee.pdf", "i-9_Mary_Jo_Doe.pdf"]
+    assert forms["i-9_Mary_Jo_Doe.pdf"].row_id == 3 and forms["i-9_Mary_Jo_Doe.pdf"].n_records == 2
+    summary = spark.read.parquet(os.path.join(out, "summary")).collect()[0]
+    assert (summary.records, summary.rejected, summary.forms) == (4, 1, 2)

@@ -15,6 +15,7 @@ from tillbook.operators import forms as ops
 from tillbook.operators import personnel_checks as checks
 from tillbook.operators.payroll import payroll_personnel_reconcile as _reconcile
 from tillbook.session import build_session, fresh_location
+from tillbook.sources.files import read_personnel_csv
 from tillbook.sources.personnel import personnel_scan as _scan
 from tillbook.sources.personnel import well_formed
 from tillbook.sources.tables import read_table
@@ -165,9 +166,14 @@ def write_forms(forms: DataFrame, path: str) -> DataFrame:
     return forms.sparkSession.read.parquet(path)
 
 
-def run_form_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """The whole form run: forms, outcomes, quarantine and summary under ``output_dir``."""
-    personnel = _personnel(spark, input_dir)
+def run_form_job(spark: SparkSession, input_dir: str, output_dir: str,
+                 sheet_csv: str | None = None) -> DataFrame:
+    """The whole form run: forms, outcomes, quarantine and summary under ``output_dir``.
+
+    The sheet is the ``personnel`` table under ``input_dir``, or HR sheet CSV
+    files at ``sheet_csv`` read by header name.
+    """
+    personnel = read_personnel_csv(spark, sheet_csv) if sheet_csv else _personnel(spark, input_dir)
     _, quarantine = _scan(personnel)
     quarantine.write.mode("overwrite").parquet(f"{output_dir}/{QUARANTINE_TABLE}")
     ops.form_outcomes(personnel).write.mode("overwrite").parquet(f"{output_dir}/{OUTCOMES_TABLE}")
@@ -188,11 +194,14 @@ def form_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Fill employment-form payloads from the personnel sheet.")
-    parser.add_argument("--input", required=True, help="folder holding personnel.parquet")
+    parser.add_argument("--input", help="folder holding personnel.parquet")
+    parser.add_argument("--sheet-csv", help="HR sheet CSV file or folder, read instead of --input")
     parser.add_argument("--output", required=True, help="folder for forms, outcomes, summary")
     args = parser.parse_args(argv)
+    if not (args.input or args.sheet_csv):
+        parser.error("give --input or --sheet-csv")
     spark = build_session()
-    run_form_job(spark, args.input, args.output)
+    run_form_job(spark, args.input, args.output, sheet_csv=args.sheet_csv)
 
 
 if __name__ == "__main__":

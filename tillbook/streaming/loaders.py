@@ -320,7 +320,7 @@ def start_form_incremental(spark: SparkSession, source: StreamSource, location:
     appended.
     """
     forms = SnapshotTable(spark, f"{location}/forms", FORMS_SCHEMA, ["file_name"])
-    outcomes = SnapshotTable(spark, f"{location}/outcomes", OUTCOMES_SCHEMA, ["record_no"])
+    outcomes = AppendLog(spark, f"{location}/outcomes", OUTCOMES_SCHEMA)
     progress = SnapshotTable(spark, f"{location}/progress", PROGRESS_SCHEMA, ["stream"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -329,7 +329,7 @@ def start_form_incremental(spark: SparkSession, source: StreamSource, location:
         fresh = batch if last is None else batch.filter(F.col("record_no") > F.lit(last))
         fresh = fresh.persist()
         try:
-            outcomes.upsert(fresh.select("record_no",
+            outcomes.append(fresh.select("record_no",
                                          (F.col("n_cells") == EXPECTED_CELLS).alias("ok"),
                                          row_problem().alias("reason")), batch_id)
             recs = well_formed(fresh).withColumn("file_name", form_file_name())
