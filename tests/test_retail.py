@@ -113,3 +113,28 @@ def test_sorted_positions_form_a_permutation_under_skew(spark):
     assert sorted(p for p, _ in got) == list(range(1, n + 1))
     expected = [i for i, _ in sorted(data, key=lambda t: (-t[1], t[0]))]
     assert [i for _, i in sorted(got)] == expected
+
+
+def test_retail_edge_cases(spark):
+    # Made-up shop: a tie for third place, an unsold product at its reorder
+    # point, an order without lines and a customer with two pending orders.
+    from decimal import Decimal
+    from tillbook.sources.tables import SCHEMAS
+    products = spark.createDataFrame(
+        [(p, p, "Coffee", Decimal("2.00"), Decimal("1.00"), None) for p in ["P1", "P2", "P3", "P4", "P5"]],
+        SCHEMAS["products"])
+    o = orders(spark, [(1, 10, "2025-01-01", "PENDING", "8.00", "2025-01-01 10:00:00"),
+                       (2, 10, "2025-01-03", "pending", "6.00", "2025-01-03 10:00:00"),
+                       (3, 11, "2025-01-02", "PAID", "9.99", "2025-01-02 10:00:00")])
+    li = lines(spark, [(1, 1, "P1", 4, "2.00"), (2, 1, "P2", 3, "2.00"), (2, 2, "P3", 2, "2.00"),
+                       (1, 2, "P4", 2, "2.00")])
+    stock = spark.createDataFrame([("P5", 5, 5, None), ("P1", 100, 10, None), ("P3", 11, 10, None)],
+                                  SCHEMAS["stock_levels"])
+    top = [(r.rank, r.product_id) for r in retail.top_products(li, products, 3).collect()]
+    assert top == [(1, "P1"), (2, "P2"), (3, "P3")]            # P3 and P4 tie; P3 wins by id
+    due = {r.product_id: r.units for r in retail.reorder_forecast(stock, li, o).collect()}
+    assert due == {"P5": 0, "P3": 2}                            # 1 x 3 days <= 7 x 2 units
+    check = {r.order_id: (float(r.line_total), r.matches) for r in retail.order_total_check(o, li).collect()}
+    assert check == {1: (12.0, False), 2: (10.0, False), 3: (0.0, False)}
+    c = spark.createDataFrame([(10, "Ann"), (11, "Bo")], "customer_id long, name string")
+    assert [r.customer_id for r in retail.pending_customers(c, o).collect()] == [10]

@@ -118,8 +118,3 @@ def form_file_name(first="first_name", last="last_name") -> Column:
     """Output name of a form: ``i-9_<first>_<last>.pdf`` with spaces as underscores."""
     return F.concat(F.lit("i-9_"), underscore_spaces(blank_if_null(first)), F.lit("_"),
                     underscore_spaces(blank_if_null(last)), F.lit(".pdf"))
-
-
-def ascii_digits_only(c) -> Column:
-    """Remove every character that is not an ASCII digit."""
-    return F.regexp_replace(col_or_name(c), r"[^0-9]", "")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import minute_of_day, month_start, week_start
+from tillbook.functions.dates import hhmm, iso_date, minute_of_day, month_start, week_start
 from tillbook.functions.text import match_key
 from tillbook.session import sized_broadcast
 from tillbook.sources.attendance import WEEKDAYS
@@ -125,7 +125,6 @@ def attendance_file_audit(punches: DataFrame) -> DataFrame:
     Identical rows are counted first (one row per distinct punch with its
     multiplicity), then summed per file.
     """
-    from tillbook.functions.dates import hhmm, iso_date
     distinct = punches.groupBy(*punches.columns).agg(F.count(F.lit(1)).alias("_c"))
     bad_date = iso_date("work_date").isNull()
     bad_time = hhmm("clock_in").isNull() | hhmm("clock_out").isNull()

@@ -126,11 +126,6 @@ def read_personnel_csv(spark: SparkSession, path: str) -> DataFrame:
                        F.col("n_cells").cast("int").alias("n_cells"))
 
 
-# Retail export files and the table each one feeds.
-RETAIL_FILES = {"products": "products", "customers": "shop_customers", "orders": "shop_orders",
-                "order_items": "order_lines", "inventory": "stock_levels"}
-
-
 def read_retail_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a retail CSV export (header line, quoted commas) into ``table``'s typed shape.
 
