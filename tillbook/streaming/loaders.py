@@ -278,7 +278,8 @@ def start_attendance_daily(spark: SparkSession, source: StreamSource, location:
     daily = SnapshotTable(spark, f"{location}/daily", DAILY_PRESENCE_SCHEMA, ["work_date"])
     cleaned = clean_punch_columns(source.read(spark, "punches")).filter(
         F.col("work_date").isNotNull()).drop("_raw_date")
-    closes = F.date_add(F.col("work_date"), close_after_days).cast("timestamp")
+    # Midnight UTC at the start of work_date + close_after_days, whatever the session zone.
+    closes = F.timestamp_seconds((F.unix_date("work_date") + close_after_days).cast("long") * 86400)
     winners = _person_day_winners(cleaned.filter(F.col("loaded_at") < closes))
 
     def handle(updated: DataFrame, batch_id: int) -> None:

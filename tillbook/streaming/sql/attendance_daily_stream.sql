@@ -10,7 +10,7 @@ WITH cl AS (
   FROM punches),
 att AS (
   SELECT name, work_date, clock_in, clock_out FROM cl
-  WHERE work_date IS NOT NULL AND loaded_at < CAST(work_date + INTERVAL 3 DAY AS TIMESTAMPTZ)
+  WHERE work_date IS NOT NULL AND loaded_at < timezone('UTC', CAST(work_date + INTERVAL 3 DAY AS TIMESTAMP))
   QUALIFY row_number() OVER (PARTITION BY name, work_date
                              ORDER BY loaded_at DESC, clock_in DESC NULLS LAST, clock_out DESC NULLS LAST, source_file DESC) = 1)
 SELECT work_date, count(DISTINCT name) AS present,
