@@ -399,7 +399,8 @@ def revenue_rollup(order_lines: DataFrame, shop_orders: DataFrame,
     rows = (lines.join(cats, "product_id", "left")
             .select("order_id", "quantity", line_amount().alias("amount"),
                     month_start("order_date").alias("month"),
-                    F.when(F.col("_known"), F.col("_cat")).otherwise(F.lit("unknown"))
+                    # A missing category would read as the month subtotal; it counts as unknown.
+                    F.coalesce(F.when(F.col("_known"), F.col("_cat")), F.lit("unknown"))
                     .alias("category")))
     return (rows.rollup("month", "category")
             .agg(F.sum("quantity").alias("units"),

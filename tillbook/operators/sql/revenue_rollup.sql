@@ -3,7 +3,7 @@ cur AS (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_
 r AS (
   SELECT l.order_id, l.quantity, l.quantity * l.unit_price AS amount,
          date_trunc('month', c.order_date)::DATE AS month,
-         CASE WHEN p.product_id IS NULL THEN 'unknown' ELSE lower(regexp_replace(p.category, '^\s+|\s+$', '', 'g')) END AS category
+         coalesce(CASE WHEN p.product_id IS NOT NULL THEN lower(regexp_replace(p.category, '^\s+|\s+$', '', 'g')) END, 'unknown') AS category
   FROM lines l JOIN cur c USING (order_id) LEFT JOIN products p ON p.product_id = l.product_id
   WHERE l.quantity IS NOT NULL AND l.unit_price IS NOT NULL)
 SELECT month, category, CAST(sum(quantity) AS BIGINT) AS units,
