@@ -48,7 +48,13 @@ class StreamSource:
 
 def _start(df: DataFrame, location: str, handler, mode: str = "update",
            available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    writer = (df.writeStream.outputMode(mode).foreachBatch(handler)
+    """Run ``handler(batch, batch_id)`` on every micro-batch, staged as a plain table."""
+
+    def staged(batch: DataFrame, batch_id: int) -> None:
+        handler(_stage(batch, location, batch_id), batch_id)
+        _unstage(batch.sparkSession, location, batch_id)
+
+    writer = (df.writeStream.outputMode(mode).foreachBatch(staged)
               .option("checkpointLocation", f"{location}/_checkpoint"))
     if name:
         writer = writer.queryName(name)
@@ -57,17 +63,30 @@ def _start(df: DataFrame, location: str, handler, mode: str = "update",
     return writer.start()
 
 
+def _staging_path(location: str, batch_id: int) -> str:
+    return f"{location}/_staging/b{batch_id:012d}"
+
+
 def _stage(batch: DataFrame, location: str, batch_id: int) -> DataFrame:
     """Write a micro-batch to ``<location>/_staging`` and read it back.
 
     The staged copy is a plain batch table, safe to join with itself and to
     read several times; a replayed batch overwrites its own staging folder.
     """
-    path = f"{location}/_staging/b{batch_id:012d}"
+    path = _staging_path(location, batch_id)
     batch.write.mode("overwrite").parquet(path)
     return batch.sparkSession.read.schema(batch.schema).parquet(path)
 
 
+def _unstage(spark: SparkSession, location: str, batch_id: int) -> None:
+    """Remove the staging folder this run wrote for a batch whose outputs are written."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(_staging_path(location, batch_id))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        fs.delete(path, True)
+
+
 def _schema(*fields) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
@@ -110,7 +129,6 @@ def start_order_feed_merge(spark: SparkSession, source: StreamSource, location:
     balances = balances_table(spark, location)
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        updated = _stage(updated, location, batch_id)
         before = orders.read(before=batch_id)
         orders.upsert(updated, batch_id)
         if with_balances:
@@ -184,7 +202,6 @@ def start_daily_product_units(spark: SparkSession, lines_source: StreamSource,
                 .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("n_lines")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _stage(batch, location, batch_id)
         old_lines, old_versions = lines_t.read(before=batch_id), dates_t.read(before=batch_id)
         batch_lines = distinct_lines(batch.filter(F.col("kind") == "line")
                                      .select(*LINES_SCHEMA.fieldNames()))
@@ -250,7 +267,7 @@ def start_attendance_load(spark: SparkSession, source: StreamSource, location: s
     winners = _person_day_winners(cleaned.filter(F.col("work_date").isNotNull()).drop("_raw_date"))
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        table.upsert(_stage(updated, location, batch_id), batch_id)
+        table.upsert(updated, batch_id)
 
     q = _start(winners, location, handle, available_now=available_now)
     bad = (cleaned.filter(F.col("work_date").isNull())
@@ -283,7 +300,6 @@ def start_attendance_daily(spark: SparkSession, source: StreamSource, location:
     winners = _person_day_winners(cleaned.filter(F.col("loaded_at") < closes))
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        updated = _stage(updated, location, batch_id)
         persons.upsert(updated, batch_id)
         days = updated.select("work_date").distinct()
         now = persons.read(before=batch_id + 1).join(days, "work_date", "left_semi")
@@ -325,7 +341,6 @@ def start_form_incremental(spark: SparkSession, source: StreamSource, location:
     progress = SnapshotTable(spark, f"{location}/progress", PROGRESS_SCHEMA, ["stream"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = _stage(batch, location, batch_id)
         last = progress.read(before=batch_id).select(F.max("last_record_no")).first()[0]
         fresh = batch if last is None else batch.filter(F.col("record_no") > F.lit(last))
         fresh = fresh.persist()
@@ -380,6 +395,6 @@ def start_employee_master(spark: SparkSession, source: StreamSource, location: s
                    "n_versions"))
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        master.upsert(_stage(updated, location, batch_id), batch_id)
+        master.upsert(updated, batch_id)
 
     return _start(agg, location, handle, available_now=available_now)
