@@ -112,3 +112,29 @@ def test_forms_incremental_equals_full_run(spark, sf001, scratch):
     got = loaders.SnapshotTable(spark, os.path.join(loc, "forms"), loaders.FORMS_SCHEMA,
                                 ["file_name"]).read()
     assert same(got, form_ops.form_run(Tables(spark, sf001).personnel)) is None
+
+
+def test_daily_presence_closes_days(spark, scratch):
+    # Made-up punches: a correction inside the closing window counts, a late
+    # backfill after it does not, and a repeated file changes nothing.
+    import datetime as dt
+    from tillbook.sources.tables import SCHEMAS
+    ts = dt.datetime.fromisoformat
+    batches = [
+        [("Ann", "2024-03-04", "08:50", "17:40", "d1.csv", ts("2024-03-05 06:00:00")),
+         ("Bo", "2024-03-04", "09:10", None, "d1.csv", ts("2024-03-05 06:00:00"))],
+        [("Ann", "2024-03-04", "09:30", "17:40", "fix.csv", ts("2024-03-06 23:59:59"))],
+        [("Cy", "2024-03-04", "09:00", "17:30", "late.csv", ts("2024-03-07 00:00:00")),
+         ("Bo", "2024-03-05", "08:00", "17:00", "d2.csv", ts("2024-03-06 06:00:00"))],
+        [("Ann", "2024-03-04", "08:50", "17:40", "d1.csv", ts("2024-03-05 06:00:00"))],
+    ]
+    landing = os.path.join(scratch, "landing")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["punches"]).coalesce(1).write.parquet(
+            os.path.join(landing, f"punches-{i}"))
+    loc = os.path.join(scratch, "state")
+    run(loaders.start_attendance_daily, spark, source(landing), loc)
+    got = {r.work_date.isoformat(): (r.present, r.late, r.missing_out)
+           for r in loaders.SnapshotTable(spark, os.path.join(loc, "daily"),
+                                          loaders.DAILY_PRESENCE_SCHEMA, ["work_date"]).read().collect()}
+    assert got == {"2024-03-04": (2, 2, 1), "2024-03-05": (1, 0, 0)}
