@@ -138,3 +138,15 @@ def test_retail_edge_cases(spark):
     assert check == {1: (12.0, False), 2: (10.0, False), 3: (0.0, False)}
     c = spark.createDataFrame([(10, "Ann"), (11, "Bo")], "customer_id long, name string")
     assert [r.customer_id for r in retail.pending_customers(c, o).collect()] == [10]
+
+
+def test_running_totals_match_python(spark):
+    from itertools import accumulate
+    from tillbook.operators.common import running_totals
+    data = [(("hot" if i % 3 == 0 else f"g{i % 17}"), i, (i * 31) % 7 + 1) for i in range(3000)]
+    df = spark.createDataFrame(data, "g string, v long, w long")
+    got = {(r.g, r.v): r.cum for r in
+           running_totals(df, [F.col("g"), F.col("v")], "w", num_partitions=9).collect()}
+    ordered = sorted(data)
+    expected = dict(zip(((g, v) for g, v, _ in ordered), accumulate(w for _, _, w in ordered)))
+    assert got == expected

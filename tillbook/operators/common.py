@@ -44,6 +44,34 @@ def sorted_positions(df: DataFrame, order: list[Column], pos_col: str = "pos",
             .drop("_pid", "_mid", "_idx", "_off"))
 
 
+def running_totals(df: DataFrame, order: list[Column], weight: str, out_col: str = "cum",
+                   num_partitions: int | None = None) -> DataFrame:
+    """Attach the running sum of ``weight`` in a total order, without a single-task window.
+
+    The rows are range-partitioned, sorted and checkpointed once.  A window
+    over each Spark partition (one task's rows) gives the sum within the
+    partition; the totals of earlier partitions (one row per partition) are
+    added as an offset.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(n, *order)
+              .sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    local = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_t"))
+    offsets = totals.select(
+        "_pid",
+        F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_off"))
+    return (ranged.withColumn("_in", F.sum(weight).over(local))
+            .join(F.broadcast(offsets), "_pid")
+            .withColumn(out_col, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_in"))
+            .drop("_pid", "_mid", "_in", "_off"))
+
+
 def ntile_of(pos: Column, total: Column, buckets: int) -> Column:
     """NTILE(buckets) from a 1-based position and the row count.
 

@@ -7,10 +7,11 @@ are not guessed between.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import email_key, strip_ws
+from tillbook.operators.common import running_totals
 
 MONEY = "decimal(12,2)"
 
@@ -109,24 +110,29 @@ def raise_stale_base(raise_sheet: DataFrame, salary_sheet: DataFrame) -> DataFra
 
 
 def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact median of ``value`` per ``group`` from a value histogram.
-
-    Rows are first counted per (group, value), so the ordered window holds one
-    row per distinct value of a group rather than every row.  The median is
-    the value at rank ceil(n/2) averaged with the value at rank n/2 + 1 (the
-    same value when n is odd).
+    """Exact median of ``value`` per ``group``, with no group gathered in one task.
+
+    Rows are first counted per (group, value).  Running totals of those counts
+    in (group, value) order come from a range-partitioned sort, so a group
+    with very many distinct values spreads over many tasks.  Each value then
+    knows the ranks it covers within its group, and the median is the value
+    at rank ceil(n/2) averaged with the value at rank n/2 + 1 (the same value
+    when n is odd).
     """
     hist = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value)
-    cum = (hist.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
-           .withColumn("_n", F.sum("_c").over(Window.partitionBy(group))))
+    cum = running_totals(hist, [F.col(group).asc_nulls_first(), F.col(value).asc()], "_c", "_hi")
+    per_group = cum.groupBy(F.col(group).alias("_g")).agg(
+        F.min(F.col("_hi") - F.col("_c")).alias("_base"), F.sum("_c").alias("_n"))
+    ranked = (cum.join(per_group, F.col(group).eqNullSafe(F.col("_g")))
+              .select(group, value, "_n",
+                      (F.col("_hi") - F.col("_base")).alias("_hi"),
+                      (F.col("_hi") - F.col("_base") - F.col("_c") + 1).alias("_lo")))
     r1 = F.floor((F.col("_n") + 1) / 2)
     r2 = F.floor(F.col("_n") / 2) + 1
     v = F.col(value).cast("double")
-    picked = cum.select(group,
-                        F.when((F.col("_lo") <= r1) & (r1 <= F.col("_hi")), v).alias("_v1"),
-                        F.when((F.col("_lo") <= r2) & (r2 <= F.col("_hi")), v).alias("_v2"))
+    picked = ranked.select(group,
+                           F.when((F.col("_lo") <= r1) & (r1 <= F.col("_hi")), v).alias("_v1"),
+                           F.when((F.col("_lo") <= r2) & (r2 <= F.col("_hi")), v).alias("_v2"))
     return picked.groupBy(group).agg(((F.max("_v1") + F.max("_v2")) / 2).alias("median"))
 
 
