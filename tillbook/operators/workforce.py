@@ -27,6 +27,7 @@ def minutes_worked():
 
 
 def shift_minutes(attendance: DataFrame) -> DataFrame:
+    """Minutes worked per person and day, overnight shifts included (NULL without both times)."""
     return attendance.select("name", "work_date", minutes_worked().alias("minutes"))
 
 

@@ -30,6 +30,7 @@ def personnel_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def personnel_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sheet rows with a wrong number of cells: record_no and reason."""
     return _scan(_personnel(spark, base_dir))[1]
 
 

@@ -17,6 +17,7 @@ def salary_scan(spark, base_dir):
 
 
 def salary_quarantine(spark, base_dir):
+    """Payroll rows without salary or email, and all rows of conflicting email keys."""
     return ops.salary_scan(Tables(spark, base_dir).salary_sheet)[1]
 
 
@@ -57,6 +58,7 @@ def run_raise_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
 
 
 def payroll_raise_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the raise job into a fresh folder and return the new payroll table."""
     return run_raise_job(spark, base_dir, fresh_location(spark, "raise-run"))
 
 

@@ -19,6 +19,7 @@ def retail_scan(spark, base_dir):
 
 
 def retail_quarantine(spark, base_dir):
+    """Order lines that cannot be priced, with the first missing column."""
     return _scan(Tables(spark, base_dir).order_lines)[1]
 
 
@@ -183,6 +184,7 @@ def run_answer_job(spark: SparkSession, input_dir: str, output_dir: str) -> Data
 
 
 def retail_answer_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the three standing answers into a fresh folder and return the sheet."""
     return run_answer_job(spark, base_dir, fresh_location(spark, "answer-sheet"))
 
 

@@ -28,6 +28,7 @@ def attendance_scan(spark, base_dir):
 
 
 def attendance_quarantine(spark, base_dir):
+    """Punches whose work date is not a real ISO date, with file and raw value."""
     return _scan(Tables(spark, base_dir).punches)[1]
 
 
@@ -68,6 +69,7 @@ def roster_scan(spark, base_dir):
 
 
 def roster_quarantine(spark, base_dir):
+    """Roster lines that are empty, lack a colon or name an unknown day, with file and line."""
     return _roster(Tables(spark, base_dir).roster_lines)[1]
 
 
@@ -88,6 +90,7 @@ def board_scan(spark, base_dir):
 
 
 def board_quarantine(spark, base_dir):
+    """Whiteboard files that are not UTF-8 JSON with an artifacts array, with the reason."""
     return share_src.board_scan(Tables(spark, base_dir).share_files)[1]
 
 
