@@ -17,7 +17,7 @@ from tillbook.functions.status import status_code, status_matched
 from tillbook.functions.text import (blank_if_null, compact_date, fdf_escape, form_file_name,
                                      phone_digits, strip_hyphens)
 from tillbook.operators.common import sorted_positions
-from tillbook.sources.personnel import EXPECTED_CELLS, row_problem, well_formed
+from tillbook.sources.personnel import EXPECTED_CELLS, row_problem, well_formed, well_formed_stored
 from tillbook.sources.tables import PERSONNEL_TEXT_COLUMNS
 
 # Form-data document framing: header before the fields, trailer after them.
@@ -266,7 +266,7 @@ def form_run(personnel: DataFrame) -> DataFrame:
 
 
 def kept_records(personnel: DataFrame) -> DataFrame:
-    """Well-formed records that win their file name (greatest record_no)."""
-    records = well_formed(personnel).withColumn("file_name", form_file_name())
+    """Well-formed records (cells as stored) that win their file name (greatest record_no)."""
+    records = well_formed_stored(personnel).withColumn("file_name", form_file_name())
     kept = records.groupBy("file_name").agg(F.max("record_no").alias("record_no"))
     return records.join(kept.select("record_no"), "record_no", "left_semi")

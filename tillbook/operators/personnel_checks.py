@@ -9,7 +9,7 @@ from tillbook.functions.dates import completed_years, us_date
 from tillbook.functions.status import status_code, status_matched
 from tillbook.functions.text import email_key, strip_ws, unicode_digit_class
 from tillbook.operators.forms import kept_records
-from tillbook.sources.personnel import well_formed
+from tillbook.sources.personnel import well_formed, well_formed_stored
 from tillbook.sources.tables import PERSONNEL_TEXT_COLUMNS
 from tillbook.session import ensure_checkpoint_dir
 
@@ -23,7 +23,7 @@ def ssn_digits(c="ssn"):
 def work_authorization_expiry(personnel: DataFrame, as_of: str = "2025-06-30",
                               window_days: int = 180) -> DataFrame:
     """Authorized workers (CB_4) whose authorization expires within the window, or already did."""
-    recs = (well_formed(personnel)
+    recs = (well_formed_stored(personnel)
             .filter(status_code("status") == "CB_4")
             .withColumn("expiry", us_date("expiry_date"))
             .filter(F.col("expiry").isNotNull())
@@ -35,7 +35,7 @@ def work_authorization_expiry(personnel: DataFrame, as_of: str = "2025-06-30",
 
 def personnel_duplicate_ssn(personnel: DataFrame) -> DataFrame:
     """SSNs carried by records of more than one person (first, last name, birth date)."""
-    recs = (well_formed(personnel)
+    recs = (well_formed_stored(personnel)
             .select(ssn_digits().alias("ssn_digits"),
                     F.struct(strip_ws("first_name"), strip_ws("last_name"),
                              strip_ws("birth_date")).alias("_person"))
@@ -90,7 +90,7 @@ def headcount_by_state_status(personnel: DataFrame) -> DataFrame:
 
 def employee_master(personnel: DataFrame) -> DataFrame:
     """Employee master keyed by normalized email: the latest record and its version count."""
-    recs = (well_formed(personnel).withColumn("email_key", email_key("email"))
+    recs = (well_formed_stored(personnel).withColumn("email_key", email_key("email"))
             .filter(F.col("email_key") != ""))
     return (recs.groupBy("email_key")
             .agg(F.max(F.struct("record_no", "first_name", "last_name", "status")).alias("_l"),

@@ -1,4 +1,7 @@
-WITH wf AS (SELECT record_no, coalesce(name, '') AS name, coalesce(gender, '') AS gender, coalesce(age, '') AS age, coalesce(role, '') AS role, coalesce(last_name, '') AS last_name, coalesce(first_name, '') AS first_name, coalesce(middle_initial, '') AS middle_initial, coalesce(other_last_names, '') AS other_last_names, coalesce(street, '') AS street, coalesce(apt, '') AS apt, coalesce(city, '') AS city, coalesce(state, '') AS state, coalesce(zip, '') AS zip, coalesce(birth_date, '') AS birth_date, coalesce(ssn, '') AS ssn, coalesce(email, '') AS email, coalesce(phone, '') AS phone, coalesce(status, '') AS status, coalesce(a_number, '') AS a_number, coalesce(i94_number, '') AS i94_number, coalesce(passport, '') AS passport, coalesce(country, '') AS country, coalesce(expiry_date, '') AS expiry_date, coalesce(signature, '') AS signature, coalesce(signed_date, '') AS signed_date FROM personnel WHERE n_cells = 25),
-pay AS (SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key, min(name) AS payroll_name FROM salary_sheet WHERE lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) <> '' GROUP BY 1),
-per AS (SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key, arg_max(name, record_no) AS personnel_name FROM wf WHERE lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) <> '' GROUP BY 1)
+WITH pay AS (SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key, min(name) AS payroll_name FROM salary_sheet WHERE lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) <> '' GROUP BY 1),
+per AS (SELECT email_key, name AS personnel_name
+        FROM (SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key, name,
+                     row_number() OVER (PARTITION BY lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) ORDER BY record_no DESC) AS rn
+              FROM personnel WHERE n_cells = 25 AND lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) <> '')
+        WHERE rn = 1)
 SELECT coalesce(pay.email_key, per.email_key) AS email_key, pay.email_key IS NOT NULL AS in_payroll, per.email_key IS NOT NULL AS in_personnel, pay.payroll_name, per.personnel_name FROM pay FULL OUTER JOIN per ON pay.email_key = per.email_key

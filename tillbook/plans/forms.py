@@ -17,7 +17,7 @@ from tillbook.operators.payroll import payroll_personnel_reconcile as _reconcile
 from tillbook.session import build_session, fresh_location
 from tillbook.sources.files import read_personnel_csv
 from tillbook.sources.personnel import personnel_scan as _scan
-from tillbook.sources.personnel import well_formed
+from tillbook.sources.personnel import well_formed, well_formed_stored
 from tillbook.sources.tables import read_table
 
 
@@ -145,7 +145,7 @@ def employee_identity_clusters(spark, base_dir):
 
 def payroll_personnel_reconcile(spark, base_dir):
     return _reconcile(read_table(spark, base_dir, "salary_sheet"),
-                      well_formed(_personnel(spark, base_dir)))
+                      well_formed_stored(_personnel(spark, base_dir)))
 
 
 # ---------------------------------------------------------------- the form run

@@ -34,6 +34,11 @@ def well_formed(personnel: DataFrame) -> DataFrame:
             .select("record_no", *[blank_if_null(c).alias(c) for c in PERSONNEL_TEXT_COLUMNS]))
 
 
+def well_formed_stored(personnel: DataFrame) -> DataFrame:
+    """Well-formed records with their cells exactly as stored (NULL stays NULL)."""
+    return personnel.filter(F.col("n_cells") == EXPECTED_CELLS).drop("n_cells")
+
+
 def personnel_scan(personnel: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the sheet into (records, quarantine).
 

@@ -28,7 +28,7 @@ from tillbook.functions.status import status_code, status_matched
 from tillbook.functions.text import email_key, form_file_name
 from tillbook.operators.forms import payload_column
 from tillbook.sources.attendance import clean_punch_columns, winner_struct
-from tillbook.sources.personnel import EXPECTED_CELLS, row_problem, well_formed
+from tillbook.sources.personnel import EXPECTED_CELLS, row_problem, well_formed, well_formed_stored
 from tillbook.sources.retail import ORDER_COLUMNS, distinct_lines, is_pending
 from tillbook.session import sized_broadcast
 from tillbook.sources.tables import SCHEMAS, read_stream
@@ -382,7 +382,7 @@ def start_employee_master(spark: SparkSession, source: StreamSource, location: s
     ``max(struct(record_no, ...))`` and ``n_versions`` counts distinct records.
     """
     master = SnapshotTable(spark, f"{location}/employee_master", MASTER_SCHEMA, ["email_key"])
-    recs = (well_formed(source.read(spark, "personnel"))
+    recs = (well_formed_stored(source.read(spark, "personnel"))
             .withColumn("email_key", email_key("email"))
             .filter(F.col("email_key") != "")
             .dropDuplicates(["record_no"]))

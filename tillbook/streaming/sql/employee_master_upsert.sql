@@ -1,3 +1,6 @@
-WITH wf AS (SELECT record_no, coalesce(name, '') AS name, coalesce(gender, '') AS gender, coalesce(age, '') AS age, coalesce(role, '') AS role, coalesce(last_name, '') AS last_name, coalesce(first_name, '') AS first_name, coalesce(middle_initial, '') AS middle_initial, coalesce(other_last_names, '') AS other_last_names, coalesce(street, '') AS street, coalesce(apt, '') AS apt, coalesce(city, '') AS city, coalesce(state, '') AS state, coalesce(zip, '') AS zip, coalesce(birth_date, '') AS birth_date, coalesce(ssn, '') AS ssn, coalesce(email, '') AS email, coalesce(phone, '') AS phone, coalesce(status, '') AS status, coalesce(a_number, '') AS a_number, coalesce(i94_number, '') AS i94_number, coalesce(passport, '') AS passport, coalesce(country, '') AS country, coalesce(expiry_date, '') AS expiry_date, coalesce(signature, '') AS signature, coalesce(signed_date, '') AS signed_date FROM personnel WHERE n_cells = 25),
-k AS (SELECT *, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key FROM wf WHERE lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) <> '')
-SELECT email_key, max(record_no) AS record_no, arg_max(first_name, record_no) AS first_name, arg_max(last_name, record_no) AS last_name, arg_max(status, record_no) AS status, count(*) AS n_versions FROM k GROUP BY email_key
+WITH k AS (
+  SELECT *, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key FROM personnel WHERE n_cells = 25 AND lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) <> '')
+SELECT email_key, record_no, first_name, last_name, status, n_versions
+FROM (SELECT *, count(*) OVER (PARTITION BY email_key) AS n_versions,
+             row_number() OVER (PARTITION BY email_key ORDER BY record_no DESC) AS rn FROM k)
+WHERE rn = 1
