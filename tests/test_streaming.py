@@ -43,7 +43,9 @@ def source(folder):
     return loaders.StreamSource(folder, max_files_per_trigger=1)
 
 
-def test_order_feed_in_batches_with_restart(spark, sf001, scratch):
+def test_order_feed_in_batches_with_restart(spark, sf001, scratch, monkeypatch):
+    # Compact every second batch so that restarts and replays cross compactions.
+    monkeypatch.setattr(loaders.SnapshotTable, "COMPACT_EVERY", 2)
     landing = os.path.join(scratch, "landing")
     loc = os.path.join(scratch, "state")
     land(sf001, "shop_orders", landing, 6, replay=2)
@@ -138,3 +140,32 @@ def test_daily_presence_closes_days(spark, scratch):
            for r in loaders.SnapshotTable(spark, os.path.join(loc, "daily"),
                                           loaders.DAILY_PRESENCE_SCHEMA, ["work_date"]).read().collect()}
     assert got == {"2024-03-04": (2, 2, 1), "2024-03-05": (1, 0, 0)}
+
+
+def test_snapshot_table_logs_compaction_and_deletes(spark, scratch):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    table = loaders.SnapshotTable(spark, os.path.join(scratch, "t"), schema, ["k"], compact_every=2)
+    expected = {}
+    held = []
+    for b in range(7):
+        held.append((b, table.read(before=b)))
+        rows = [(k, f"b{b}") for k in range(b, b + 3)]
+        gone = [b - 1] if b >= 1 else []
+        table.upsert(spark.createDataFrame(rows, schema), b,
+                     touched=spark.createDataFrame([(k, None) for k in [r[0] for r in rows] + gone], schema))
+        for k in gone:
+            expected.pop(k, None)
+        expected.update(dict(rows))
+        assert dict((r.k, r.v) for r in table.read().collect()) == expected
+    # A view taken before the last batch is still readable after later compactions.
+    b, view = held[-1]
+    assert view.count() >= 1
+    # Replaying a batch with the same input leaves the same table.
+    table.upsert(spark.createDataFrame([(6, "b6"), (7, "b6"), (8, "b6")], schema), 6,
+                 touched=spark.createDataFrame([(6, None), (7, None), (8, None), (5, None)], schema))
+    assert dict((r.k, r.v) for r in table.read().collect()) == expected
+    # Replaying a batch that compacts (5) rebuilds its base from the logs, not from itself.
+    table.upsert(spark.createDataFrame([(5, "b5"), (6, "b5"), (7, "b5")], schema), 5,
+                 touched=spark.createDataFrame([(5, None), (6, None), (7, None), (4, None)], schema))
+    assert dict((r.k, r.v) for r in table.read(before=6).collect()) == {5: "b5", 6: "b5", 7: "b5"}

@@ -8,8 +8,9 @@ Every job follows one pattern:
 3. a stateful streaming operator (de-duplication, ``max(struct)`` per key)
    absorbs repeats and out-of-order versions, so an older version arriving
    late can never win;
-4. ``foreachBatch`` upserts the changed keys into a versioned snapshot table
-   (``SnapshotTable``), which makes a replayed micro-batch a no-op.
+4. ``foreachBatch`` upserts the changed keys into a keyed table kept as a
+   change log with compaction (``SnapshotTable``); each batch writes only
+   its changes, and a replayed micro-batch rewrites the same log.
 
 All state and tables live under one folder (``location``); restarting a job
 with the same location resumes where it stopped.

@@ -1,12 +1,22 @@
-"""Versioned Parquet tables that streaming jobs upsert into, one version per micro-batch.
-
-Plain Parquet has no MERGE, so a table is a folder of immutable versions
-``v<batch id>``.  Micro-batch ``b`` reads the newest complete version older
-than ``b``, applies its upsert and writes version ``b``.  A batch that is run
-again after a failure (Structured Streaming replays uncommitted batches with
-the same id and data) rewrites the same version from the same input, so the
-result is identical: no lost and no doubled updates.  A version counts as
-complete once Spark's ``_SUCCESS`` marker is in it.
+"""Keyed Parquet tables that streaming jobs upsert into, written per micro-batch.
+
+Plain Parquet has no MERGE, so a keyed table is kept as a change log with
+periodic compaction:
+
+* micro-batch ``b`` writes only its changes, ``log-<b>``: the new rows of the
+  keys it touched, and a tombstone for each touched key that no longer has a
+  row;
+* the table as of batch ``b`` is the newest ``base-<c>`` (a compacted copy,
+  ``c <= b``) overlaid with the logs after ``c``: per key, the row of the
+  latest batch, tombstones removed;
+* every ``compact_every`` batches the table is written out as a new base, so
+  reads never replay more than that many logs.
+
+Writing a batch therefore costs the batch, not the table.  A batch that is
+run again after a failure (Structured Streaming replays uncommitted batches
+with the same id and data) rewrites its own log from the same input, so the
+result is identical: no lost and no doubled updates.  A part counts once
+Spark's ``_SUCCESS`` marker is in it.
 """
 
 from __future__ import annotations
@@ -17,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{12})$")
+_PART = re.compile(r"^(base|log)-(\d{12})$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,61 +37,113 @@ def _fs(spark: SparkSession, path: str):
 
 
 class SnapshotTable:
-    """A keyed table kept as versions under ``path``."""
+    """A keyed table kept as compacted bases plus per-batch change logs under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
+    # Batches between compactions unless a table says otherwise.
+    COMPACT_EVERY = 20
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                 compact_every: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = keys
-        self._written: list[int] = []
+        self.compact_every = compact_every or self.COMPACT_EVERY
+        self._written: list[str] = []
 
-    def versions(self) -> list[int]:
+    def _parts(self) -> list[tuple[str, int]]:
         fs, root = _fs(self.spark, self.path)
         if not fs.exists(root):
             return []
+        jvm = self.spark.sparkContext._jvm
         out = []
         for status in fs.listStatus(root):
-            m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), "_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
+            m = _PART.match(status.getPath().getName())
+            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append((m.group(1), int(m.group(2))))
+        return sorted(out, key=lambda p: (p[1], p[0] == "base"))
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v{v:012d}"
+    def _part_path(self, kind: str, batch_id: int) -> str:
+        return f"{self.path}/{kind}-{batch_id:012d}"
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete version (older than ``before`` if given); empty if none."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(vs[-1]))
+    def read(self, before: int | None = None, skip_base: int | None = None) -> DataFrame:
+        """The table as of the newest complete batch older than ``before`` (all if None).
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("overwrite").parquet(self._version_path(batch_id))
-        self._written.append(batch_id)
-        self._drop_old_own_versions()
+        ``skip_base`` ignores the base of that batch (compaction rewriting it).
+        """
+        parts = [p for p in self._parts() if (before is None or p[1] < before)
+                 and not (p[0] == "base" and p[1] == skip_base)]
+        bases = [b for kind, b in parts if kind == "base"]
+        start = bases[-1] if bases else None
+        logs = [b for kind, b in parts if kind == "log" and (start is None or b > start)]
+        cols = [f.name for f in self.schema.fields]
+        base = (self.spark.read.schema(self.schema).parquet(self._part_path("base", start))
+                if start is not None else None)
+        if not logs:
+            return base if base is not None else self.spark.createDataFrame([], self.schema)
+        log_schema = T.StructType(list(self.schema.fields) + [
+            T.StructField("_batch", T.LongType()), T.StructField("_deleted", T.BooleanType())])
+        changes = self.spark.read.schema(log_schema).parquet(
+            *[self._part_path("log", b) for b in logs])
+        if base is not None:
+            changes = base.select(*cols, F.lit(start).cast("long").alias("_batch"),
+                                  F.lit(False).alias("_deleted")).unionByName(changes)
+        # Per key, every column from the row of the latest batch touching it.
+        values = [c for c in cols + ["_deleted"] if c not in self.keys]
+        latest = (changes.groupBy(*self.keys)
+                  .agg(*[F.max_by(c, "_batch").alias(c) for c in values]))
+        return latest.filter(~F.col("_deleted")).select(*cols)
 
     def upsert(self, rows: DataFrame, batch_id: int, touched: DataFrame | None = None) -> None:
         """Replace every key in ``touched`` (default: the keys of ``rows``) by ``rows``.
 
         Keys in ``touched`` without a row in ``rows`` are deleted.
         """
-        old = self.read(before=batch_id)
-        touched = (rows if touched is None else touched).select(*self.keys).distinct()
-        kept = old.join(touched, self.keys, "left_anti")
-        self.write(kept.unionByName(rows.select(*old.columns)), batch_id)
-
-    def _drop_old_own_versions(self, keep: int = 2) -> None:
-        """Remove versions this object wrote itself, keeping the newest ``keep``."""
-        mine = sorted(set(self._written))
-        for v in mine[:-keep]:
-            fs, p = _fs(self.spark, self._version_path(v))
-            if fs.exists(p):
-                fs.delete(p, True)
-            self._written.remove(v)
+        cols = [f.name for f in self.schema.fields]
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        change = typed.withColumn("_deleted", F.lit(False))
+        if touched is not None:
+            gone = (touched.select(*self.keys).distinct()
+                    .join(typed.select(*self.keys), self.keys, "left_anti"))
+            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields
+                     if f.name not in self.keys]
+            change = change.unionByName(gone.select(*self.keys, *nulls)
+                                        .withColumn("_deleted", F.lit(True)).select(*cols, "_deleted"))
+        path = self._part_path("log", batch_id)
+        change.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
+        self._written.append(path)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Replace the whole table as of ``batch_id``."""
+        path = self._part_path("base", batch_id)
+        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
+            .write.mode("overwrite").parquet(path)
+        self._written.append(path)
+
+    def compact(self, batch_id: int) -> None:
+        """Write the table as of ``batch_id`` as a base and drop parts no read can need.
+
+        Views taken before this batch rest on the previous base and the logs
+        after it, so only parts this object wrote before the previous base
+        are removed.
+        """
+        previous = [b for kind, b in self._parts() if kind == "base" and b < batch_id]
+        view = self.read(before=batch_id + 1, skip_base=batch_id)
+        path = self._part_path("base", batch_id)
+        view.write.mode("overwrite").parquet(path)
+        keep_from = previous[-1] if previous else None
+        kept = []
+        for old in self._written:
+            m = _PART.match(old.rsplit("/", 1)[-1])
+            if keep_from is not None and m and int(m.group(2)) < keep_from:
+                fs, jp = _fs(self.spark, old)
+                if fs.exists(jp):
+                    fs.delete(jp, True)
+            else:
+                kept.append(old)
+        self._written = kept + ([path] if path not in kept else [])
 
 
 class AppendLog:
