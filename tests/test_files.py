@@ -83,3 +83,15 @@ def test_form_job_from_sheet_csv(spark, scratch):
     assert forms["i-9_Mary_Jo_Doe.pdf"].row_id == 3 and forms["i-9_Mary_Jo_Doe.pdf"].n_records == 2
     summary = spark.read.parquet(os.path.join(out, "summary")).collect()[0]
     assert (summary.records, summary.rejected, summary.forms) == (4, 1, 2)
+
+
+def test_share_tree_glob_and_boards(spark, scratch):
+    from tillbook.sources.share import board_scan
+    write(os.path.join(scratch, "t", "a", "b.whiteboard"),
+          '{"space": {"_id": "s"}, "artifacts": [{"_id": "x", "w": 1, "h": 2}]}')
+    write(os.path.join(scratch, "t", "a", "note.md"), "# note")
+    boards = files.read_share_tree(spark, os.path.join(scratch, "t"), "*.whiteboard")
+    assert [r.path for r in boards.collect()] == ["a/b.whiteboard"]
+    arts, bad = board_scan(boards)
+    assert [(r.path, r.artifact_id, r.w) for r in arts.collect()] == [("a/b.whiteboard", "x", 1.0)]
+    assert bad.count() == 0

@@ -199,12 +199,18 @@ def read_roster_text(spark: SparkSession, path: str) -> DataFrame:
         F.col("file_path").alias("source_file"), "line_no", "line")
 
 
-def read_share_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Read every file under ``root`` into ``share_files`` with paths relative to ``root``."""
+def read_share_tree(spark: SparkSession, root: str, file_glob: str | None = None) -> DataFrame:
+    """Read the files under ``root`` into ``share_files`` with paths relative to ``root``.
+
+    ``file_glob`` keeps only file names matching it (for example ``*.whiteboard``).
+    """
     jvm = spark.sparkContext._jvm
     jroot = jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
     qualified = jroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
         .makeQualified(jroot).toString()
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    files = reader.load(root)
     return files.select(F.substring(F.col("path"), len(qualified) + 2, 1 << 30).alias("path"),
                         F.col("modificationTime").alias("modified_at"), F.col("content"))
