@@ -67,3 +67,17 @@ def test_quality_report_counts(spark):
     r = rows["name"]
     assert (r.n_rows, r.n_missing, r.n_blank, r.n_distinct) == (4, 1, 1, 2)
     assert rows["gender"].n_missing == 4 and len(rows) == 25
+
+
+def test_identity_clusters_on_a_long_chain(spark):
+    # Made-up records linked in a chain that alternates shared emails and SSNs.
+    recs = []
+    for i in range(1, 41):
+        recs.append({"record_no": i,
+                     "email": f"p{(i + 1) // 2}@x.example",
+                     "ssn": f"{100000000 + i // 2:09d}"})
+    recs.append({"record_no": 99, "email": "alone@x.example", "ssn": ""})
+    got = {r.record_no: (r.cluster_id, r.cluster_size)
+           for r in pc.employee_identity_clusters(personnel(spark, recs)).collect()}
+    assert got == brute_clusters(recs)
+    assert got[40] == (1, 40) and got[99] == (99, 1)

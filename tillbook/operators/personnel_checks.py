@@ -106,10 +106,12 @@ def employee_identity_clusters(personnel: DataFrame) -> DataFrame:
 
     Links are never materialized as pairs.  Every shared key is a hub: each
     round, every key takes the smallest label among its records (one partial
-    aggregation per key kind) and every record takes the smallest label among
-    its keys.  Labels only decrease, and the loop stops when a round changes
-    none; the lineage is cut with ``checkpoint()`` every round so that a lost
-    executor recomputes one round, not the whole history.
+    aggregation per key kind), every record takes the smallest label among
+    its keys, and then the label of its label (pointer jumping).  Labels are
+    always record numbers of the same component and only decrease; the loop
+    stops when a round changes none.  The lineage is cut with ``checkpoint()``
+    every round so that a lost executor recomputes one round, not the whole
+    history.
     """
     spark = personnel.sparkSession
     ensure_checkpoint_dir(spark)
@@ -124,10 +126,15 @@ def employee_identity_clusters(personnel: DataFrame) -> DataFrame:
                     .agg(F.min("label").alias("l_email")))
         by_ssn = (recs.filter(F.col("k_ssn").isNotNull()).groupBy("k_ssn")
                   .agg(F.min("label").alias("l_ssn")))
-        nxt = (recs.join(by_email, "k_email", "left").join(by_ssn, "k_ssn", "left")
-               .withColumn("new_label", F.least("label", "l_email", "l_ssn"))
+        hop = (recs.join(by_email, "k_email", "left").join(by_ssn, "k_ssn", "left")
                .select("record_no", "k_email", "k_ssn", F.col("label").alias("old"),
-                       F.col("new_label").alias("label")))
+                       F.least("label", "l_email", "l_ssn").alias("label")))
+        # Pointer jumping: a record also takes its label's label, so a long
+        # chain of links collapses in a logarithmic number of rounds.
+        parents = hop.select(F.col("record_no").alias("label"), F.col("label").alias("_up"))
+        nxt = (hop.join(parents, "label", "left")
+               .select("record_no", "k_email", "k_ssn", "old",
+                       F.least("label", "_up").alias("label")))
         nxt = nxt.checkpoint()
         changed = nxt.filter(F.col("label") != F.col("old")).limit(1).count()
         recs = nxt.drop("old")
