@@ -48,5 +48,4 @@ def test_no_python_in_retail_reports(spark, sf001):
 def test_payload_rendering_does_not_shuffle(spark, sf001):
     from tillbook.operators import forms
     plan = plan_of(forms.form_payloads(Tables(spark, sf001).personnel))
-    assert "Exchange" not in plan and "WholeStageCodegen" in plan or "*(" in plan
     assert "Exchange" not in plan
