@@ -17,3 +17,17 @@ def test_run_writes_the_report(spark, sf001, scratch):
     main(["run", "top_products", "--tables", sf001, "--out", out])
     rows = spark.read.parquet(out).orderBy("rank").collect()
     assert [r.rank for r in rows] == [1, 2, 3]
+
+
+def test_streaming_command_processes_landed_files(spark, sf001, scratch):
+    import shutil
+    from tillbook.streaming import loaders
+    from tillbook.streaming.run import main as run_stream
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    shutil.copy(os.path.join(sf001, "shop_orders.parquet"), os.path.join(landing, "orders-1.parquet"))
+    state = os.path.join(scratch, "state")
+    run_stream(["orders", "--landing", landing, "--state", state, "--balances", "--once"])
+    current = loaders.current_orders_table(spark, state).read()
+    assert current.count() == spark.read.parquet(landing).select("order_id").distinct().count()
+    assert loaders.balances_table(spark, state).read().count() > 0
