@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm import language_id, quality
+from tillbook.llm.chunk_encoding import decode_ids, encode_text
+from tillbook.llm.language_id import identify_languages
 from tillbook.llm.near_duplicates import near_duplicate_classes
+from tillbook.llm.quality import score_quality
+from tillbook.llm.sampling import bucket_of
+
+# Documents below this score count as bad.
+GOOD_SCORE = 0.3
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,3 +24,26 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document, on pairs of words and a similarity of 0.8."""
     classes = near_duplicate_classes(_table(spark, tables_dir, "documents"), shingle_words=2)
     return classes.withColumnRenamed("id", "doc_id")
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document: their number, and digests of the ids and of the text decoded from them."""
+    encoded = _table(spark, tables_dir, "documents").select("doc_id", encode_text(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(decode_ids(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out from training."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", bucket_of("doc_id", 4) == 2)
+    model = language_id.train(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is held out from training."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").where(bucket_of("doc_id", 5) != 0)
+    scored = score_quality(docs.select("doc_id", "text"), quality.train(docs, labels))
+    return scored.select("doc_id", (bucket_of("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))

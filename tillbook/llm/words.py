@@ -76,3 +76,27 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     if not len(words):
         return words
     return np.unique(run_hashes(words, list(range(min(size, len(words))))))
+
+
+def rolling_hashes(data: bytes, window: int) -> np.ndarray:
+    """A hash of the ``window`` bytes from each position on."""
+    count = len(data) - window
+    if count < 0:
+        return np.zeros(0, dtype=np.uint64)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[np.frombuffer(data, dtype=np.uint8)] * _power_table(_BASE, len(data)), out=sums[1:])
+    hashes = (sums[window:] - sums[:-window]) * _power_table(_BASE_INVERSE, count + 1)
+    return (hashes * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(40)
+
+
+class SequenceHasher:
+    """Hashes of any stretches of one text, counted in characters."""
+
+    def __init__(self, text: str) -> None:
+        codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+        self.sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(mix(codes + np.uint64(1)) * _power_table(_BASE, len(codes)), out=self.sums[1:])
+
+    def hashes(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        scale = _power_table(_BASE_INVERSE, len(self.sums))
+        return mix((self.sums[starts + sizes] - self.sums[starts]) * scale[starts])
