@@ -1,7 +1,8 @@
 """Text quality by the votes of the nearest labelled documents.
 
-A text is a histogram of hashed byte triples, weighted by rarity and projected on the
-main latent-semantic axes of the labelled sample.  Its cosine with every
+A text is a histogram of hashed byte triples, with two terms for repetition (a word
+that follows itself, a run of five words that came before).  It is weighted by rarity and
+projected on the main latent-semantic axes of the labelled sample.  Its cosine with every
 labelled vector is computed exactly, in blocks, and the nearest ones vote with
 weights that grow with their similarity.
 """
@@ -16,17 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.sampling import sample_per_label
+from tillbook.llm.words import run_hashes, word_hashes
 
 TERMS, AXES, NEIGHBOURS, SHARPNESS = 2048, 64, 25, 12.0
+# A repeated word counts as so many triples: about as many as the word itself has.
+REPEAT_WEIGHT = 8
 
 
 def term_counts(text: str | None) -> np.ndarray:
-    """How often each hashed byte triple occurs in the whole text."""
-    codes = np.frombuffer((text or "").encode(), dtype=np.uint8).astype(np.uint32)
+    """How often each term occurs in the whole text: the hashed byte triples, then the two kinds of repetition."""
+    data = (text or "").encode()
+    codes = np.frombuffer(data, dtype=np.uint8).astype(np.uint32)
     if len(codes) < 3:
-        return np.zeros(TERMS, dtype=np.float32)
+        return np.zeros(TERMS + 2, dtype=np.float32)
+    words = word_hashes(data)
+    runs = run_hashes(words, list(range(5)))
+    repeats = [np.count_nonzero(words[1:] == words[:-1]), len(runs) - len(np.unique(runs))]
     triples = codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA77) + codes[2:] * np.uint32(0xC2B2AE3D)
-    return np.bincount((triples * np.uint32(0x27D4EB2F)) >> np.uint32(21), minlength=TERMS).astype(np.float32)
+    counts = np.bincount((triples * np.uint32(0x27D4EB2F)) >> np.uint32(21), minlength=TERMS)
+    return np.concatenate([counts, np.multiply(repeats, REPEAT_WEIGHT)]).astype(np.float32)
 
 
 def _unit_rows(rows: np.ndarray) -> np.ndarray:

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import language_id, quality
 from tillbook.llm.chunk_encoding import decode_ids, encode_text
+from tillbook.llm.decontamination import benchmark_overlaps
 from tillbook.llm.language_id import identify_languages
 from tillbook.llm.near_duplicates import near_duplicate_classes
+from tillbook.llm.personal_data import KINDS, find_personal_data
 from tillbook.llm.quality import score_quality
+from tillbook.llm.repeated_passages import repeated_passages
 from tillbook.llm.sampling import bucket_of
+from tillbook.llm.sharding import ShardTree, assign_shards
 
 # Documents below this score count as bad.
 GOOD_SCORE = 0.3
@@ -47,3 +51,36 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_quality(docs.select("doc_id", "text"), quality.train(docs, labels))
     return scored.select("doc_id", (bucket_of("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard of every document in a tree of 5 regions, 2 racks and 4 shards, and its shard after one more is added."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    rows = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    tree = ShardTree.even(regions=5, racks=2, shards=4)
+    return assign_shards(rows, "doc_id", tree).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long"),
+        tree.with_region().shard_of(F.col("doc_id")).alias("grown_shard"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and the spans of known and of learned form."""
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+    names = F.array(*[F.lit(kind) for kind in KINDS])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["stop"])), ",")
+    count = lambda rank: F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long")
+    return found.select("doc_id", *[count(rank).alias(f"n_{kind}") for rank, kind in enumerate(KINDS)],
+                        F.sha2(written("base").cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, with the place and length of the overlap."""
+    found = benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with others."""
+    found = repeated_passages(_table(spark, tables_dir, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"})
