@@ -92,20 +92,45 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     and have no spans.  Repeated ids keep a row each; of their texts' discovered spans, each
     row gets those of its own text.
     """
+    found, added = _found_spans(docs, id_col, text_col, rounds, least_trust, least_seeds)
+    return found.join(added, "_text", "left").select(id_col, _bare(F.col("_known")).alias("base"), _all_spans().alias("spans"))
+
+
+def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
+                       rounds: int = 3, least_trust: float = 0.9, least_seeds: int = 5) -> DataFrame:
+    """``docs`` with each span that ``find_personal_data`` gives replaced by its kind in brackets.
+
+    Rows, columns and texts without personal data stay as they are; so do null texts.
+    """
+    found, added = _found_spans(docs, id_col, text_col, rounds, least_trust, least_seeds)
+    spans = (found.where((F.size("_known") > 0) | (F.size("_open") > 0)).join(added, "_text", "left")
+             .select("_text", _all_spans().alias("_spans")).where(F.size("_spans") > 0).dropDuplicates(["_text"]))
+    masked = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(mask_spans(F.col(text_col), F.col("_spans")))
+    return docs.withColumn("_text", F.xxhash64(text_col)).join(spans, "_text", "left").withColumn(text_col, masked).select(*docs.columns)
+
+
+def _bare(spans: Column) -> Column:
+    return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["rank"].alias("rank"), span["stop"].alias("stop")))
+
+
+def _all_spans() -> Column:
+    known = _bare(F.col("_known"))
+    return F.array_sort(F.concat(known, F.coalesce("_added", F.slice(known, 1, 0))))
+
+
+def _found_spans(docs: DataFrame, id_col: str, text_col: str, rounds: int, least_trust: float, least_seeds: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's spans of known form and its other groups of digits, and, by hash of the text, those that patterns add."""
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = (docs.select(F.col(id_col), F.xxhash64(text).alias("_text"), known_forms(text).alias("_known"), spans_of(text, CANDIDATE).alias("_open"))
              .select(id_col, "_text", "_known", F.filter("_open", lambda span: ~F.exists(
                  "_known", lambda known: (known["start"] < span["stop"]) & (span["start"] < known["stop"]))).alias("_open"))
              .checkpoint())
-    discovered = _discover(found, rounds, least_trust, least_seeds)
-    bare = lambda spans: F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["rank"].alias("rank"), span["stop"].alias("stop")))
+    patterns = _discover(found, rounds, least_trust, least_seeds)
     added = (found.where(F.size("_open") > 0).select("_text", F.explode("_open").alias("span")).distinct()
-             .join(discovered, [F.col("span.word") == F.col("word")])
+             .join(patterns, F.col("span.word") == F.col("word"))
              .groupBy("_text").agg(F.collect_set(F.struct("span.start", "rank", "span.stop")).alias("_added")))
-    return (found.join(added, "_text", "left")
-            .select(id_col, bare(F.col("_known")).alias("base"), "_added")
-            .select(id_col, "base", F.array_sort(F.concat("base", F.coalesce("_added", F.slice("base", 1, 0)))).alias("spans")))
+    return found, added
 
 
 def _discover(found: DataFrame, rounds: int, least_trust: float, least_seeds: int) -> DataFrame:

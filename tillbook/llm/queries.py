@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import language_id, quality
+from tillbook.llm.chat_format import format_conversations, read_back
 from tillbook.llm.chunk_encoding import decode_ids, encode_text
 from tillbook.llm.decontamination import benchmark_overlaps
 from tillbook.llm.language_id import identify_languages
 from tillbook.llm.near_duplicates import near_duplicate_classes
 from tillbook.llm.personal_data import KINDS, find_personal_data
+from tillbook.llm.posting_lists import nearest_neighbours
 from tillbook.llm.quality import score_quality
 from tillbook.llm.repeated_passages import repeated_passages
 from tillbook.llm.sampling import bucket_of
@@ -84,3 +86,18 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with others."""
     found = repeated_passages(_table(spark, tables_dir, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"})
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return nearest_neighbours(_table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and give digests of their turns and of the text under the loss mask."""
+    read = read_back(format_conversations(turns))
+    written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), digest(written).alias("turns_sha256"),
+                       F.length("loss_text").cast("long").alias("loss_chars"), digest(F.col("loss_text")).alias("loss_sha256"),
+                       F.length("formatted_text").cast("long").alias("formatted_chars"))
