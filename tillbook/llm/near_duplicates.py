@@ -165,8 +165,8 @@ def _cells(marked: DataFrame, classes: DataFrame) -> DataFrame:
     nodes = marked.join(classes.select("node"), marked["id"] == classes["node"]).select("node", "left_keys", "right_keys")
     table_keys = F.flatten(F.transform("left_keys", lambda a, i: F.transform("right_keys", lambda b, j: F.xxhash64(i, j, a, b))))
     keys = nodes.select("node", F.explode(table_keys).alias("key"))
-    shared = (keys.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low < high").select("key", "size"))
+    # A node has each key once, so a key that occurs twice has two nodes.
+    shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = keys.join(shared, "key").checkpoint()
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
     weighed = members.select("key", "node").join(weights, "node")
