@@ -55,16 +55,6 @@ def test_current_order_wins_regardless_of_arrival(spark):
     assert lag == {1: 72.0}
 
 
-def test_heavy_hitter_summary_is_bounded():
-    keys = [f"k{i % 5000}" for i in range(20000)] + ["hot"] * 5000
-    batches = [pd.DataFrame({"key": keys[i:i + 3000], "weight": [1.0] * len(keys[i:i + 3000])})
-               for i in range(0, len(keys), 3000)]
-    out = list(sketches.misra_gries(iter(batches), 100))
-    summary = dict(zip(out[0]["key"], out[0]["weight"]))
-    assert len(summary) <= 100
-    assert 5000 - len(keys) / 101 <= summary["hot"] <= 5000
-
-
 def test_heavy_hitters_bounds(spark, sf001):
     t = Tables(spark, sf001)
     got = {r.product_id: r.est_units for r in sketches.heavy_hitter_products(t.order_lines).collect()}

@@ -143,7 +143,7 @@ def salary_band_stats(salary_sheet: DataFrame) -> DataFrame:
     stats = rows.groupBy("job_title").agg(
         F.count(F.lit(1)).alias("n"), F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
-        F.avg("salary").cast("double").alias("mean_salary"))
+        F.avg(F.col("salary").cast("double")).alias("mean_salary"))
     med = exact_median(rows, "job_title", "salary").withColumnRenamed("median", "median_salary")
     return stats.join(med, stats["job_title"].eqNullSafe(med["job_title"])).select(
         stats["job_title"], "n", "min_salary", "max_salary", "mean_salary", "median_salary")
@@ -157,7 +157,7 @@ def raise_budget_by_title(salary_sheet: DataFrame, raise_sheet: DataFrame) -> Da
             .agg(F.count(F.lit(1)).alias("n_raised"),
                  F.sum(F.col("computed_salary") - F.col("salary")).cast("decimal(18,2)")
                  .alias("increase"),
-                 F.avg("pct").cast("double").alias("mean_pct")))
+                 F.avg(F.col("pct").cast("double")).alias("mean_pct")))
 
 
 def payroll_personnel_reconcile(salary_sheet: DataFrame, personnel_records: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def age_birth_mismatch(personnel: DataFrame) -> DataFrame:
     age_text = strip_ws("age")
     recs = (well_formed(personnel)
             .select("record_no", us_date("birth_date").alias("_b"), us_date("signed_date").alias("_s"),
-                    F.when(age_text.rlike(r"^[+-]?[0-9]{1,9}$"), age_text.cast("int")).alias("age"))
+                    F.when(age_text.rlike(r"^[+-]?[0-9]+$"), age_text.try_cast("int")).alias("age"))
             .filter(F.col("_b").isNotNull() & F.col("_s").isNotNull() & F.col("age").isNotNull()))
     return (recs.withColumn("computed_age", completed_years("_b", "_s").cast("int"))
             .filter(F.col("age") != F.col("computed_age"))
@@ -126,7 +126,10 @@ def employee_identity_clusters(personnel: DataFrame) -> DataFrame:
                     .agg(F.min("label").alias("l_email")))
         by_ssn = (recs.filter(F.col("k_ssn").isNotNull()).groupBy("k_ssn")
                   .agg(F.min("label").alias("l_ssn")))
-        hop = (recs.join(by_email, "k_email", "left").join(by_ssn, "k_ssn", "left")
+        # Records without a key join on their own number, which spreads them and matches nothing.
+        own = F.concat(F.lit("no key of "), F.col("record_no"))
+        hop = (recs.join(by_email.withColumnRenamed("k_email", "_email"), F.coalesce("k_email", own) == F.col("_email"), "left")
+               .join(by_ssn.withColumnRenamed("k_ssn", "_ssn"), F.coalesce("k_ssn", own) == F.col("_ssn"), "left")
                .select("record_no", "k_email", "k_ssn", F.col("label").alias("old"),
                        F.least("label", "l_email", "l_ssn").alias("label")))
         # Pointer jumping: a record also takes its label's label, so a long

@@ -301,6 +301,38 @@ def customer_rfm_scores(shop_orders: DataFrame, as_of: str = AS_OF) -> DataFrame
                          "r_score", "f_score", "m_score")
 
 
+def customer_churn_flags(shop_orders: DataFrame, factor: int = 3) -> DataFrame:
+    """Customers who have stayed away longer than ``factor`` times their usual gap between buying days.
+
+    Time away counts up to the latest order of all.  A customer with one buying
+    day has no usual gap and no row.
+    """
+    orders = current_orders(shop_orders, ["customer_id", "order_date"])
+    as_of = orders.agg(F.max("order_date").alias("as_of"))
+    per_customer = (orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                    .agg(F.min("order_date").alias("first"), F.max("order_date").alias("last_order"),
+                         F.count_distinct("order_date").alias("days")).filter("days > 1"))
+    away, span = F.datediff("as_of", "last_order"), F.datediff("last_order", "first")
+    # Whole numbers on both sides, so that equality is not flagged by rounding.
+    return (per_customer.join(F.broadcast(as_of), away * (F.col("days") - 1) > span * factor)
+            .select("customer_id", "last_order", away.alias("days_since_last"),
+                    (span / (F.col("days") - 1)).alias("mean_gap_days")))
+
+
+def supplier_margin(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, cost and profit per supplier; sold products of unknown cost are counted apart."""
+    sold = product_profit(order_lines, products).join(products.select("product_id", "supplier"), "product_id")
+    known = F.col("cost").isNotNull()
+    total = lambda column, which: F.coalesce(F.sum(F.when(which, F.col(column))), F.lit(0)).cast(MONEY18)
+    sums = sold.groupBy("supplier").agg(
+        F.count_if(known).alias("n_products"), total("revenue", known).alias("revenue"), total("cost", known).alias("cost"),
+        total("profit", known).alias("profit"), F.count_if(~known).alias("n_unknown_cost"),
+        total("revenue", ~known).alias("unknown_cost_revenue"))
+    margin = F.when(F.col("revenue") != 0, F.col("profit").cast("double") / F.col("revenue").cast("double"))
+    return sums.select("supplier", "n_products", "revenue", "cost", "profit", margin.alias("margin"),
+                       "n_unknown_cost", "unknown_cost_revenue")
+
+
 def repeat_purchase_gaps(shop_orders: DataFrame) -> DataFrame:
     """Days between consecutive buying days of each customer.
 

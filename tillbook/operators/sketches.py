@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,42 +28,16 @@ def approx_order_value_quantiles(shop_orders: DataFrame, accuracy: int = 10000)
                     F.col("_p")[1].cast("decimal(12,2)").alias("p90")))
 
 
-def misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """Weighted Misra-Gries summary of one partition (at most ``counters`` keys).
-
-    Each estimate undercounts its key by at most W / (counters + 1), W being
-    the partition's total weight; summaries of partitions add up with the
-    same guarantee against the grand total.
-    """
-    summary = pd.Series(dtype="float64")
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        batch = pdf.groupby("key", sort=False)["weight"].sum()
-        summary = summary.add(batch, fill_value=0.0)
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    if len(summary):
-        yield pd.DataFrame({"key": summary.index.astype(str), "weight": summary.values})
-
-
-def heavy_hitter_products(order_lines: DataFrame, share: float = 0.01,
-                          error: float = 0.0005) -> DataFrame:
-    """Products holding at least ``share`` of all units sold, from mergeable summaries.
+def heavy_hitter_products(order_lines: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products holding at least ``share`` of all units sold, with their exact units.
 
-    Each partition keeps a Misra-Gries summary of ``1/error`` counters, so
-    memory per task is bounded whatever the number of products; summaries are
-    added per product.  Estimates undercount by at most ``error x U``; every
-    product at or above ``share x U`` is reported, and nothing below
-    ``(share - error) x U``.
+    Each task sums the units of its own lines first, and sums that exceed its
+    memory spill to disk, so memory stays bounded whatever the number of products.
     """
-    counters = int(1 / error)
-    sold = (distinct_lines(order_lines)
-            .filter(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
-            .select(F.col("product_id").alias("key"), F.col("quantity").cast("double").alias("weight")))
-    total = sold.select(F.sum("weight")).scalar()
-    summaries = sold.mapInPandas(lambda it: misra_gries(it, counters), "key string, weight double")
-    est = summaries.groupBy("key").agg(F.sum("weight").alias("est"))
-    return (est.filter(F.col("est") >= (share - error) * total)
-            .select(F.col("key").alias("product_id"), F.round("est").cast("long").alias("est_units")))
+    per_product = (distinct_lines(order_lines)
+                   .filter(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
+                   .groupBy("product_id").agg(F.sum("quantity").alias("est_units")))
+    total = per_product.agg(F.sum("est_units").alias("total"))
+    # One row, so this join adds a constant.
+    return (per_product.join(F.broadcast(total), F.col("est_units") >= F.col("total") * share)
+            .select("product_id", "est_units"))

@@ -85,6 +85,28 @@ def attendance_absences(attendance: DataFrame) -> DataFrame:
                              .alias("work_date"))
 
 
+def shift_coverage_by_hour(attendance: DataFrame) -> DataFrame:
+    """People on site for each weekday and hour, over the dates on which anyone was there.
+
+    Hours after midnight count for the next date.  A person counts once per date and hour.
+    """
+    start, minutes = minute_of_day("clock_in"), minutes_worked()
+    hours = F.sequence(F.floor(start / 60), F.floor((start + minutes - 1) / 60))
+    on_site = (attendance.filter(minutes > 0).select("name", "work_date", F.explode(hours).alias("h"))
+               .select("name", F.date_add("work_date", F.floor(F.col("h") / 24).cast("int")).alias("day"),
+                       (F.col("h") % 24).cast("int").alias("hour")).distinct())
+    per_hour = on_site.groupBy("day", "hour").agg(F.count("*").alias("people"))
+    weekday = F.date_format("day", "E")
+    days = per_hour.groupBy(weekday.alias("weekday")).agg(F.count_distinct("day").alias("n_days"))
+    people = per_hour.groupBy(weekday.alias("weekday"), "hour").agg(F.sum("people").alias("person_days"))
+    week = (attendance.sparkSession.createDataFrame([(day,) for day in WEEKDAYS], "weekday string")
+            .select("weekday", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
+    n_days, person_days = F.coalesce("n_days", F.lit(0)), F.coalesce("person_days", F.lit(0))
+    return (week.join(days, "weekday", "left").join(people, ["weekday", "hour"], "left")
+            .select("weekday", "hour", n_days.alias("n_days"), person_days.alias("person_days"),
+                    F.when(n_days > 0, person_days / n_days).alias("avg_people")))
+
+
 def late_streaks(attendance: DataFrame) -> DataFrame:
     """Each person's longest run of consecutive late records and where it started."""
     w = (Window.partitionBy("name").orderBy("work_date")

@@ -15,7 +15,16 @@ from tillbook.sources.tables import Tables
 
 
 def retail_scan(spark, base_dir):
-    return _scan(Tables(spark, base_dir).order_lines)[0]
+    """The clean order lines, written and read back."""
+    return run_line_job(spark, base_dir, fresh_location(spark, "order-lines"))
+
+
+def run_line_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write the priced order lines and the quarantine of those that cannot be priced."""
+    clean, quarantine = _scan(Tables(spark, input_dir).order_lines)
+    quarantine.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    clean.write.mode("overwrite").parquet(f"{output_dir}/order_lines")
+    return spark.read.parquet(f"{output_dir}/order_lines")
 
 
 def retail_quarantine(spark, base_dir):
@@ -28,6 +37,15 @@ def product_profit(spark, base_dir):
     return ops.product_profit(t.order_lines, t.products)
 
 
+def supplier_margin(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return ops.supplier_margin(t.order_lines, t.products)
+
+
+def customer_churn_flags(spark, base_dir):
+    return ops.customer_churn_flags(Tables(spark, base_dir).shop_orders)
+
+
 def top_products(spark, base_dir, k: int = 3):
     t = Tables(spark, base_dir)
     return ops.top_products(t.order_lines, t.products, k)

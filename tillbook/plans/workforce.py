@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import share as share_ops
 from tillbook.operators import workforce as ops
-from tillbook.session import build_session
+from tillbook.session import build_session, fresh_location
 from tillbook.sources import share as share_src
 from tillbook.sources.attendance import attendance_scan as _scan
 from tillbook.sources.attendance import roster_scan as _roster
@@ -24,7 +24,8 @@ def _roster_rows(spark, base_dir) -> DataFrame:
 
 
 def attendance_scan(spark, base_dir):
-    return _attendance(spark, base_dir)
+    """The clean attendance table, written and read back."""
+    return run_attendance_job(spark, base_dir, fresh_location(spark, "attendance"))
 
 
 def attendance_quarantine(spark, base_dir):
@@ -48,6 +49,10 @@ def attendance_absences(spark, base_dir):
     return ops.attendance_absences(_attendance(spark, base_dir))
 
 
+def shift_coverage_by_hour(spark, base_dir):
+    return ops.shift_coverage_by_hour(_attendance(spark, base_dir))
+
+
 def late_streaks(spark, base_dir):
     return ops.late_streaks(_attendance(spark, base_dir))
 

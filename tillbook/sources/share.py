@@ -11,7 +11,7 @@ BOARD_SCHEMA = T.StructType([
     T.StructField("space", T.StructType([
         T.StructField("_id", T.StringType()),
         T.StructField("name", T.StringType()),
-        T.StructField("created_at", T.TimestampType()),
+        T.StructField("created_at", T.StringType()),
     ])),
     T.StructField("artifacts", T.ArrayType(T.StructType([
         T.StructField("_id", T.StringType()),
@@ -35,7 +35,7 @@ BOARD_SCHEMA = T.StructType([
 def folder_of(path="path"):
     """Path before the last '/' ('' for a top-level file)."""
     p = F.col(path)
-    return F.when(p.contains("/"), F.regexp_extract(p, r"^(.*)/[^/]*$", 1)).otherwise(F.lit(""))
+    return F.when(p.contains("/"), F.regexp_extract(p, r"(?s)^(.*)/[^/]*$", 1)).otherwise(F.lit(""))
 
 
 def document_scan(share_files: DataFrame) -> DataFrame:
@@ -55,12 +55,22 @@ def document_scan(share_files: DataFrame) -> DataFrame:
         .alias("n_lines"))
 
 
+def _is_json(text):
+    """Whether a text is one JSON value and nothing else.
+
+    Parsers stop after the first value; within brackets they must read to the end.
+    """
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    return F.coalesce(F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 1), F.lit(False))
+
+
 def parsed_boards(share_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Whiteboard files parsed with the declared schema: (boards, quarantine).
 
     A board must be UTF-8 JSON whose top level holds an ``artifacts`` array;
     invalid UTF-8, malformed or truncated JSON and a missing array are
-    quarantined with the path and a reason.
+    quarantined with the path and a reason.  A field of another type than
+    declared is null and its board stays.
     """
     boards = share_files.filter(F.col("path").endswith(".whiteboard"))
     raw_text = F.col("content").cast("string")
@@ -68,11 +78,12 @@ def parsed_boards(share_files: DataFrame) -> tuple[DataFrame, DataFrame]:
         "path", F.is_valid_utf8(raw_text).alias("_utf8"),
         F.from_json(F.when(F.is_valid_utf8(raw_text), raw_text), BOARD_SCHEMA,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
-                     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]"}).alias("b"),
+                     "allowSingleQuotes": "false"}).alias("b"),
+        _is_json(F.when(F.is_valid_utf8(raw_text), raw_text)).alias("_json"),
         F.json_array_length(F.get_json_object(F.when(F.is_valid_utf8(raw_text), raw_text),
                                               "$.artifacts")).alias("_n"))
     problem = (F.when(~F.col("_utf8"), "invalid utf-8")
-               .when(F.col("b").isNull() | F.col("b._corrupt").isNotNull(), "malformed json")
+               .when(~F.col("_json"), "malformed json")
                .when(F.col("b.artifacts").isNull() | F.col("_n").isNull(), "no artifacts array"))
     tagged = parsed.withColumn("_problem", problem)
     good = tagged.filter(F.col("_problem").isNull()).select("path", F.col("b.space").alias("space"),
@@ -89,7 +100,7 @@ def board_scan(share_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     out = rows.select(
         "path", F.col("pos").cast("int").alias("pos"),
         F.col("space._id").alias("space_id"), F.col("space.name").alias("space_name"),
-        F.col("space.created_at").alias("created_at"),
+        F.col("space.created_at").try_cast("timestamp").alias("created_at"),
         F.col("a._id").alias("artifact_id"), F.col("a.mime").alias("mime"),
         F.col("a.description").alias("description"),
         F.col("a.x").alias("x"), F.col("a.y").alias("y"), F.col("a.w").alias("w"),

@@ -11,11 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import fresh_location
+from tillbook.sources.tables import table_path
 from tillbook.streaming import loaders
 from tillbook.streaming.snapshot import SnapshotTable
 
 
-def _source(base_dir: str, table: str) -> loaders.StreamSource:
+def _source(spark: SparkSession, base_dir: str, table: str) -> loaders.StreamSource:
+    """Stream a table stored as a folder of part files, or as one file beside the others."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, table))
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return loaders.StreamSource(table_path(base_dir, table))
     return loaders.StreamSource(base_dir, file_glob=f"{table}.parquet")
 
 
@@ -26,14 +32,14 @@ def _final(spark: SparkSession, location: str, name: str, schema, keys) -> DataF
 def order_feed_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current orders (newest version per order, with version counts) from the order feed."""
     loc = fresh_location(spark, "order-feed")
-    loaders.start_order_feed_merge(spark, _source(base_dir, "shop_orders"), loc).awaitTermination()
+    loaders.start_order_feed_merge(spark, _source(spark, base_dir, "shop_orders"), loc).awaitTermination()
     return loaders.current_orders_table(spark, loc).read()
 
 
 def pending_balance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open pending-payment count and amount per customer, kept from the order feed."""
     loc = fresh_location(spark, "pending-balance")
-    loaders.start_order_feed_merge(spark, _source(base_dir, "shop_orders"), loc,
+    loaders.start_order_feed_merge(spark, _source(spark, base_dir, "shop_orders"), loc,
                                    with_balances=True).awaitTermination()
     return loaders.balances_table(spark, loc).read()
 
@@ -41,8 +47,8 @@ def pending_balance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_product_units_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units and lines per order day and product, from the line and order streams."""
     loc = fresh_location(spark, "daily-units")
-    loaders.start_daily_product_units(spark, _source(base_dir, "order_lines"),
-                                      _source(base_dir, "shop_orders"), loc).awaitTermination()
+    loaders.start_daily_product_units(spark, _source(spark, base_dir, "order_lines"),
+                                      _source(spark, base_dir, "shop_orders"), loc).awaitTermination()
     return _final(spark, loc, "daily_units", loaders.DAILY_UNITS_SCHEMA,
                   ["order_date", "product_id"])
 
@@ -50,26 +56,26 @@ def daily_product_units_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def attendance_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean attendance table, loaded file by file."""
     loc = fresh_location(spark, "attendance-load")
-    loaders.start_attendance_load(spark, _source(base_dir, "punches"), loc).awaitTermination()
+    loaders.start_attendance_load(spark, _source(spark, base_dir, "punches"), loc).awaitTermination()
     return _final(spark, loc, "attendance", loaders.ATTENDANCE_SCHEMA, ["name", "work_date"])
 
 
 def attendance_daily_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Presence, lateness and missing clock-outs per day, each day closing three days after it."""
     loc = fresh_location(spark, "attendance-daily")
-    loaders.start_attendance_daily(spark, _source(base_dir, "punches"), loc).awaitTermination()
+    loaders.start_attendance_daily(spark, _source(spark, base_dir, "punches"), loc).awaitTermination()
     return _final(spark, loc, "daily", loaders.DAILY_PRESENCE_SCHEMA, ["work_date"])
 
 
 def i9_form_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     """The forms table kept equal to a full form run as sheet batches arrive."""
     loc = fresh_location(spark, "form-incremental")
-    loaders.start_form_incremental(spark, _source(base_dir, "personnel"), loc).awaitTermination()
+    loaders.start_form_incremental(spark, _source(spark, base_dir, "personnel"), loc).awaitTermination()
     return _final(spark, loc, "forms", loaders.FORMS_SCHEMA, ["file_name"])
 
 
 def employee_master_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employee master keyed by normalized email, newest record winning."""
     loc = fresh_location(spark, "employee-master")
-    loaders.start_employee_master(spark, _source(base_dir, "personnel"), loc).awaitTermination()
+    loaders.start_employee_master(spark, _source(spark, base_dir, "personnel"), loc).awaitTermination()
     return _final(spark, loc, "employee_master", loaders.MASTER_SCHEMA, ["email_key"])
