@@ -64,7 +64,7 @@ class QualityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", *,
-          docs_per_label: int = 2500) -> QualityModel:
+          docs_per_label: int = 1500) -> QualityModel:
     """Fit on at most about ``docs_per_label`` labelled documents of each label (0 and 1).
 
     Rows without a label, or whose document is missing, are left out.  The driver holds the
@@ -79,16 +79,21 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     # The sample's size is bounded, so it can be sent to all tasks.
     rows = (docs.select(id_col, text_col).join(F.broadcast(sample), id_col)
-            .select(id_col, "label", count(F.col(text_col)).alias("counts")).collect())
-    if not rows:
+            .select(F.col(id_col).alias("id"), "label", count(F.col(text_col)).alias("counts")).toArrow())
+    if not rows.num_rows:
         raise ValueError("no document has a label")
-    rows.sort(key=lambda row: (row[0], row[1]))
-    counts = np.stack([np.frombuffer(row["counts"], dtype=np.float32) for row in rows])
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    terms = _unit_rows(np.sqrt(counts)) * weights
+    rows = rows.sort_by([("id", "ascending"), ("label", "ascending")])
+    # One matrix, changed in place, keeps the driver's memory low.
+    terms = np.empty((rows.num_rows, TERMS + 2), dtype=np.float32)
+    for row, counts in enumerate(rows["counts"]):
+        terms[row] = np.frombuffer(counts.as_buffer(), dtype=np.float32)
+    weights = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))).astype(np.float32) + 1
+    np.sqrt(terms, out=terms)
+    terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-12)
+    terms *= weights
     _, vectors = np.linalg.eigh(terms.T @ terms)
     axes = np.ascontiguousarray(vectors[:, ::-1][:, :AXES], dtype=np.float32)
-    return QualityModel(weights, axes, _unit_rows(terms @ axes), np.array([row["label"] for row in rows], dtype=np.float64))
+    return QualityModel(weights, axes, _unit_rows(terms @ axes), rows["label"].to_numpy().astype(np.float64))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", out_col: str = "score") -> DataFrame:
