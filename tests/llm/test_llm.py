@@ -131,6 +131,23 @@ def test_passages_shared_by_documents(spark):
     assert got == {0: (40, 110, 1), 1: (0, 70, 0)}
 
 
+def test_passages_around_common_words_against_brute_force(spark):
+    # All documents hold the same 40 words; few share enough of what stands before and after them.
+    common = words(40, 40)
+    texts = [[*words(30, 1000 + k % 150), *common, *words(30, 2000 + k)] for k in range(200)]
+    texts += [[*words(25, 3000 + k), *words(5, 4000 + k % 60), *common, *words(5, 5000 + k % 3), *words(25, 6000 + k)] for k in range(90)]
+    holders = {}
+    for k, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            holders.setdefault(tuple(text[at:at + 50]), set()).add(k)
+    expected = set().union(*(found for found in holders.values() if len(found) > 1))
+    got = repeated_passages(documents(spark, [" ".join(text) for text in texts])).collect()
+    assert {r.id for r in got} == expected and 100 < len(expected) < len(texts)
+    for r in got:
+        shared = texts[r.id][r.start:r.start + 50]
+        assert len(holders[tuple(shared)]) > 1 and r.other_id != r.id
+
+
 def test_conversations_read_back(spark):
     # Made-up turns, some of the template's own control strings.
     rows = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "[\\INST] <\\\\s> </s>"), (1, 2, "user", None), (1, 3, "assistant", " é "), (2, 5, None, "x"), (None, 0, "user", "y")]

@@ -6,6 +6,10 @@ window.  Equal passages have equal minimisers, so every shared passage of
 stand in one document only are dropped.  The rest are sorted, each is compared with its
 neighbours, and the match is extended from the minimiser to the right and to the left.
 Matches of neighbouring minimisers overlap and are merged, whatever the passage's length.
+
+Where many documents share the first words, a partner may stand further off than the neighbours that are
+compared.  Suffixes left without a match are therefore looked up exactly: each passage around
+their minimiser is hashed and counted over all documents that have the minimiser.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ GRAM_WORDS = 16
 # Suffixes of other documents on either side that each suffix is compared with.
 NEIGHBOURS = 4
 SUFFIX = pa.schema([("id", pa.int64()), ("at", pa.int64()), ("right", pa.binary()), ("left", pa.binary())])
+MATCH = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("other_id", pa.int64()), ("gram", pa.binary())])
 _PLACE_BITS = np.uint64((1 << 28) - 1)
 
 
@@ -132,8 +137,29 @@ def _matches(passage_words: int):
 
 
 def _passages(rows: Iterable[list], passage_words: int) -> pa.RecordBatch:
-    found = [(name, at - before, at + after, other) for name, at, _, _, before, after, other in rows if before + after >= passage_words]
-    return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in range(4)], names=["id", "start", "stop", "other_id"])
+    """The passages among the matches, and after them the first words of the suffixes without one."""
+    found, unmatched = [], set()
+    for name, at, right, _, before, after, other in rows:
+        if before + after >= passage_words:
+            found.append((name, at - before, at + after, other, None))
+        else:
+            unmatched.add(right[:2 * GRAM_WORDS])
+    found += [(None, None, None, None, gram) for gram in unmatched]
+    return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(MATCH.types)], schema=MATCH)
+
+
+def _looked_up(suffixes: DataFrame, grams: DataFrame, passage_words: int) -> DataFrame:
+    """Every passage of exactly ``passage_words`` words around a minimiser of ``grams`` that two documents have."""
+    before, size = F.col("before"), F.lit(2 * passage_words)
+    around = (suffixes.withColumn("gram", F.substring("right", 1, 2 * GRAM_WORDS)).join(grams, "gram", "left_semi")
+              .withColumn("before", F.explode(F.sequence(F.lit(0), (F.length("left") / 2).cast("int"))))
+              .where(F.length("right") >= size - 2 * before)
+              .select("id", (F.col("at") - before).alias("start"), F.xxhash64(
+                  before, F.substring("left", F.lit(1), 2 * before), F.substring("right", F.lit(1), size - 2 * before)).alias("passage"))
+              .checkpoint())
+    shared = around.groupBy("passage").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    return around.join(shared, "passage").select(
+        "id", "start", (F.col("start") + passage_words).alias("stop"), F.when(F.col("low") < F.col("id"), F.col("low")).otherwise(F.col("high")).alias("other_id"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, passage_words: int = 50) -> DataFrame:
@@ -157,8 +183,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 .repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint())
     # Neighbours on two sides of a border between partitions meet in a second, small table.
     borders = suffixes.mapInArrow(_edges, "id long, at long, right binary, left binary").coalesce(1).sortWithinPartitions(*order)
-    schema = "id long, start long, stop long, other_id long"
-    found = suffixes.mapInArrow(_matches(passage_words), schema).unionAll(borders.mapInArrow(_matches(passage_words), schema))
+    schema = "id long, start long, stop long, other_id long, gram binary"
+    compared = suffixes.mapInArrow(_matches(passage_words), schema).checkpoint()
+    across = borders.mapInArrow(_matches(passage_words), schema)
+    found = compared.unionAll(across).where("gram is null").drop("gram")
+    unmatched = compared.where("gram is not null").select("gram").distinct()
+    found = found.unionAll(_looked_up(suffixes, unmatched, passage_words))
     return _merged(found)
 
 
