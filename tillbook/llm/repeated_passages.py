@@ -29,7 +29,7 @@ GRAM_WORDS = 16
 # Suffixes of other documents on either side that each suffix is compared with.
 NEIGHBOURS = 4
 SUFFIX = pa.schema([("id", pa.int64()), ("at", pa.int64()), ("right", pa.binary()), ("left", pa.binary())])
-MATCH = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("other_id", pa.int64()), ("gram", pa.binary())])
+MATCH = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("other_id", pa.int64()), ("gram", pa.binary()), ("reach", pa.int64())])
 _PLACE_BITS = np.uint64((1 << 28) - 1)
 
 
@@ -111,48 +111,63 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _matches(passage_words: int):
-    """The longest match of each sorted suffix with its neighbours, if it is a passage."""
+    """The longest match of each sorted suffix with its neighbours, if it is a passage.
+
+    The last value of a row is its reach: no other document shares more words from the minimiser on.
+    In sorted order the next suffixes of other documents tell it; where one isn't seen, it has no bound.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near: deque[list] = deque()
         for batch in batches:
             done = []
             for name, at, right, left in zip(*(column.to_pylist() for column in batch.columns)):
-                row = [name, at, right, left, 0, 0, None]
+                row = [name, at, right, left, 0, 0, None, 0]
+                if all(other[0] == name for other in near):
+                    row[7] = passage_words
                 for other in near:
                     if other[0] == name:
                         continue
                     after, before = _common(right, other[2]), _common(left, other[3])
                     for mine, partner in ((row, other[0]), (other, name)):
+                        mine[7] = max(mine[7], after)
                         if after + before > mine[4] + mine[5]:
-                            mine[4:] = before, after, partner
+                            mine[4:7] = before, after, partner
                 if near and near[-1][0] == name:
+                    near[-1][7] = passage_words
                     done.append(near.pop())
                 near.append(row)
                 if len(near) > NEIGHBOURS:
                     done.append(near.popleft())
             yield _passages(done, passage_words)
+        for row in near:
+            row[7] = passage_words
         yield _passages(near, passage_words)
 
     return run
 
 
 def _passages(rows: Iterable[list], passage_words: int) -> pa.RecordBatch:
-    """The passages among the matches, and after them the first words of the suffixes without one."""
-    found, unmatched = [], set()
-    for name, at, right, _, before, after, other in rows:
+    """The passages among the matches, and after them the first words and the reach of the suffixes without one."""
+    found, unmatched = [], {}
+    for name, at, right, left, before, after, other, reach in rows:
         if before + after >= passage_words:
-            found.append((name, at - before, at + after, other, None))
-        else:
-            unmatched.add(right[:2 * GRAM_WORDS])
-    found += [(None, None, None, None, gram) for gram in unmatched]
+            found.append((name, at - before, at + after, other, None, None))
+        elif reach + len(left) // 2 >= passage_words:
+            gram = right[:2 * GRAM_WORDS]
+            unmatched[gram] = max(reach, unmatched.get(gram, 0))
+    found += [(None, None, None, None, gram, reach) for gram, reach in unmatched.items()]
     return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(MATCH.types)], schema=MATCH)
 
 
 def _looked_up(suffixes: DataFrame, grams: DataFrame, passage_words: int) -> DataFrame:
-    """Every passage of exactly ``passage_words`` words around a minimiser of ``grams`` that two documents have."""
+    """Every passage of exactly ``passage_words`` words around a minimiser of ``grams`` that two documents have.
+
+    Passages with more words from the minimiser on than the gram's ``reach`` stand in one document only.
+    """
     before, size = F.col("before"), F.lit(2 * passage_words)
-    around = (suffixes.withColumn("gram", F.substring("right", 1, 2 * GRAM_WORDS)).join(grams, "gram", "left_semi")
-              .withColumn("before", F.explode(F.sequence(F.lit(0), (F.length("left") / 2).cast("int"))))
+    least, most = (F.lit(passage_words) - F.col("reach")).cast("int"), (F.length("left") / 2).cast("int")
+    around = (suffixes.withColumn("gram", F.substring("right", 1, 2 * GRAM_WORDS)).join(grams, "gram").where(least <= most)
+              .withColumn("before", F.explode(F.sequence(least, most)))
               .where(F.length("right") >= size - 2 * before)
               .select("id", (F.col("at") - before).alias("start"), F.xxhash64(
                   before, F.substring("left", F.lit(1), 2 * before), F.substring("right", F.lit(1), size - 2 * before)).alias("passage"))
@@ -183,11 +198,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 .repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint())
     # Neighbours on two sides of a border between partitions meet in a second, small table.
     borders = suffixes.mapInArrow(_edges, "id long, at long, right binary, left binary").coalesce(1).sortWithinPartitions(*order)
-    schema = "id long, start long, stop long, other_id long, gram binary"
+    schema = "id long, start long, stop long, other_id long, gram binary, reach long"
     compared = suffixes.mapInArrow(_matches(passage_words), schema).checkpoint()
     across = borders.mapInArrow(_matches(passage_words), schema)
-    found = compared.unionAll(across).where("gram is null").drop("gram")
-    unmatched = compared.where("gram is not null").select("gram").distinct()
+    found = compared.unionAll(across).where("gram is null").drop("gram", "reach")
+    unmatched = compared.where("gram is not null").groupBy("gram").agg(F.max("reach").alias("reach"))
     found = found.unionAll(_looked_up(suffixes, unmatched, passage_words))
     return _merged(found)
 
