@@ -66,6 +66,30 @@ def test_retail_payroll_attendance_roster_and_tree(spark, scratch):
     assert [(r.path, bytes(r.content)) for r in tree] == [("site 1/R&D/a b.md", b"# hi\n")]
 
 
+def test_sheet_cells_with_line_breaks_and_many_cells(spark, scratch):
+    # Made-up sheet: one address over two lines, one record of 90 cells.
+    cells = ["v"] * 24
+    header = ",".join(f'"{h}"' for h in HEADER)
+    write(os.path.join(scratch, "hr", "sheet.csv"), "\n".join([header, ",".join(['"Ann\nLee, ""A"""', *cells]), "", ",".join(["w"] * 90), "alone"]) + "\n")
+    rows = {r.record_no: r for r in files.read_personnel_csv(spark, os.path.join(scratch, "hr")).collect()}
+    assert {n: (r.name, r.n_cells) for n, r in rows.items()} == {1: ('Ann\nLee, "A"', 25), 2: ("w", 90), 3: ("alone", 1)}
+    assert rows[3].gender is None
+
+
+def test_each_retail_export_is_bound_by_its_own_header(spark, scratch):
+    write(os.path.join(scratch, "p", "a.csv"), "product_id,unit_price,unit_cost\nP1,9.00,4.00\n")
+    write(os.path.join(scratch, "p", "b.csv"), "Unit_Cost,product_id,unit_price,name\n5.00,P2,8.00,\n")
+    for line_breaks in (True, False):
+        rows = files.read_retail_csv(spark, os.path.join(scratch, "p"), "products", line_breaks).collect()
+        assert sorted((r.product_id, float(r.unit_price), float(r.unit_cost), r.name) for r in rows) == [("P1", 9, 4, None), ("P2", 8, 5, None)]
+
+
+def test_payroll_rows_without_a_name_are_kept(spark, scratch):
+    write(os.path.join(scratch, "s", "salary.txt"), "Name,Salary,Email\n,Barista,50000,x@shop.example\nName,Manager,70000,n@shop.example\n")
+    rows = files.read_payroll_text(spark, os.path.join(scratch, "s")).collect()
+    assert sorted((r[0] or "", r[1]) for r in rows) == [("", "Barista"), ("Name", "Manager")]
+
+
 def test_form_job_from_sheet_csv(spark, scratch):
     from tillbook.plans.forms import run_form_job
     # Made-up employees.

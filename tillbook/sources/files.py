@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillbook.functions.text import strip_ws
 from tillbook.operators.common import sorted_positions
@@ -54,8 +53,8 @@ PERSONNEL_HEADERS = {
     "Today's Date (mm/dd/yyyy)": "signed_date",
 }
 
-# Widest sheet line read cell by cell; wider lines count as long rows anyway.
-MAX_CELLS = 64
+# One CSV cell after its comma: quoted, with doubled quotes inside, or plain.
+CELL = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def numbered_lines(spark: SparkSession, path: str, drop_blank: bool = True) -> DataFrame:
@@ -81,94 +80,93 @@ def numbered_lines(spark: SparkSession, path: str, drop_blank: bool = True) -> D
     return out
 
 
-def cell_count(line: Column) -> Column:
-    """Number of CSV cells on a line: commas outside double-quoted text, plus one."""
-    unquoted = F.regexp_replace(F.regexp_replace(line, r"[\r\n]+$", ""), r'"([^"]|"")*"', "")
-    return (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
+def csv_cells(record: Column) -> Column:
+    """The cells of one CSV record as text, however many there are; an empty cell is ''."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL), F.lit(1))
+    return F.transform(cells, lambda c: F.when(
+        c.startswith('"'), F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
 
 
-def _cells(line: Column) -> Column:
-    schema = ", ".join(f"c{i} STRING" for i in range(MAX_CELLS))
-    return F.from_csv(F.regexp_replace(line, r"[\r\n]+$", ""), F.lit(schema),
-                      {"escape": '"', "nullValue": "\u0001", "mode": "PERMISSIVE"})
+def csv_records(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """CSV records as (file_path, file_modified, at, cells), without blank lines.
+
+    ``at`` orders the records of a file.  With ``line_breaks``, quoted cells may
+    hold line breaks, and one task reads each file; without, large files are split.
+    """
+    # Against a single column, a record of several cells is malformed, and Spark hands over its raw text.
+    raw = (spark.read.schema("only STRING, record STRING").option("columnNameOfCorruptRecord", "record")
+           .option("multiLine", line_breaks).option("escape", '"').csv(path)
+           .select("only", "record", F.col("_metadata.file_path").alias("file_path"),
+                   F.col("_metadata.file_modification_time").alias("file_modified"),
+                   F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")).alias("at")))
+    cells = F.when(F.col("record").isNull(), F.array(F.coalesce("only", F.lit("")))).otherwise(csv_cells(F.col("record")))
+    return raw.select("file_path", "file_modified", "at", cells.alias("cells"))
+
+
+def _below_headers(records: DataFrame) -> DataFrame:
+    """Records after the first of each file, with that one's cells as ``header``."""
+    headers = records.groupBy("file_path").agg(F.min(F.struct("at", "cells")).alias("first"))
+    return (records.join(headers, "file_path").where(F.col("at") > F.col("first.at"))
+            .withColumn("header", F.transform("first.cells", lambda name: F.trim(name))).drop("first"))
 
 
 def read_personnel_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read HR sheet CSV files (UTF-8, one header line each) into the ``personnel`` shape.
+    """Read HR sheet CSV files (UTF-8, one header record each) into the ``personnel`` shape.
 
     Cells are bound to columns by each file's own header names, so column
-    order may differ between files.  ``n_cells`` is the number of cells on
-    the line, so short and long lines can be quarantined; ``record_no``
-    follows file order (files in path order).  Records may not contain line
-    breaks.
+    order may differ between files.  ``n_cells`` is the number of cells of
+    the record, so short and long ones can be quarantined; ``record_no``
+    follows file order (files in path order).  Quoted cells may hold line breaks.
     """
-    lines = numbered_lines(spark, path)
-    cells = F.array(*[F.col(f"c.c{i}") for i in range(MAX_CELLS)])
-    parsed = lines.select("file_path", "line_no", _cells(F.col("line")).alias("c"),
-                          cell_count(F.col("line")).alias("n_cells")).withColumn("cells", cells)
-    first = parsed.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
-    # One header row per file: bounded by the number of files.
-    headers = sized_broadcast(
-        parsed.join(first, ["file_path", "line_no"], "left_semi")
-        .select("file_path", F.transform("cells", lambda h: F.trim(h)).alias("_hdr")))
-    body = (parsed.join(first.withColumnRenamed("line_no", "_first"), "file_path")
-            .filter(F.col("line_no") > F.col("_first"))
-            .join(headers, "file_path"))
-    body = sorted_positions(body, [F.col("file_path"), F.col("line_no")], "record_no")
-    out = []
-    for header, name in PERSONNEL_HEADERS.items():
-        at = F.array_position(F.col("_hdr"), F.lit(header))
-        # A cell on the line but empty is '', a cell past the line's end is NULL.
-        out.append(F.when((at > 0) & (F.col("n_cells") >= at),
-                          F.coalesce(F.element_at("cells", at.cast("int")), F.lit("")))
-                   .alias(name))
-    return body.select(F.col("record_no").cast("long").alias("record_no"), *out,
-                       F.col("n_cells").cast("int").alias("n_cells"))
+    body = sorted_positions(_below_headers(csv_records(spark, path)), [F.col("file_path"), F.col("at")], "record_no")
+    # A cell that is there but empty is '', a cell past the record's end is NULL.
+    cells = [_cell_under(F.col("header"), header).alias(name) for header, name in PERSONNEL_HEADERS.items()]
+    return body.select(F.col("record_no").cast("long").alias("record_no"), *cells, F.size("cells").alias("n_cells"))
+
+
+def _cell_under(header: Column, name: str) -> Column:
+    """The record's cell in the column that ``header`` calls ``name``; NULL without one."""
+    at = F.array_position(header, F.lit(name)).cast("int")
+    return F.get("cells", at - 1)
 
 
-def read_retail_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a retail CSV export (header line, quoted commas) into ``table``'s typed shape.
+def read_retail_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = True) -> DataFrame:
+    """Read a retail CSV export (header record, quoted commas) into ``table``'s typed shape.
 
-    Columns are bound by header name (case-insensitive); values are cast with
+    Columns are bound by each file's own header names (case-insensitive); values are cast with
     ``try_cast`` so a bad cell becomes NULL instead of failing the job.  An
     export without ``updated_at`` (an order snapshot) takes the file's
     modification time; one without ``line_no`` numbers lines by file order
-    within each order.
+    within each order.  Pass ``line_breaks=False`` for large exports whose cells
+    hold no line breaks, so that many tasks share a file.
     """
-    raw = (spark.read.option("header", "true").option("multiLine", "true")
-           .option("escape", '"').option("encoding", "UTF-8").csv(path)
-           .withColumn("_file_modified", F.col("_metadata.file_modification_time"))
-           .withColumn("_mid", F.monotonically_increasing_id()))
-    lookup = {c.strip().lower(): c for c in raw.columns}
+    rows = _below_headers(csv_records(spark, path, line_breaks)).withColumn("header", F.transform("header", F.lower))
+    has = lambda name: F.array_contains("header", name)
     out = []
     for f in SCHEMAS[table].fields:
-        src = lookup.get(f.name)
-        if src is not None:
-            out.append(F.col(f"`{src}`").try_cast(f.dataType).alias(f.name))
-        elif f.name == "updated_at":
-            out.append(F.col("_file_modified").alias("updated_at"))
+        cell = F.nullif(_cell_under(F.col("header"), f.name), F.lit("")).try_cast(f.dataType)
+        if f.name == "updated_at":
+            cell = F.when(has("updated_at"), cell).otherwise(F.col("file_modified"))
         elif f.name == "line_no":
-            w = Window.partitionBy(F.col(f"`{lookup['order_id']}`")).orderBy("_mid")
-            out.append(F.row_number().over(w).cast("int").alias("line_no"))
-        else:
-            out.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*out)
+            order = Window.partitionBy(_cell_under(F.col("header"), "order_id")).orderBy("file_path", "at")
+            cell = F.when(has("line_no"), cell).otherwise(F.row_number().over(order))
+        out.append(cell.alias(f.name))
+    return rows.select(*out)
 
 
 def read_payroll_text(spark: SparkSession, path: str, layout: str = "salary_sheet") -> DataFrame:
     """Read a payroll text sheet into ``salary_sheet`` or ``raise_sheet``, by position.
 
     The payroll sheet's header names fewer columns than its rows hold, so
-    cells are bound by position.  Header and blank lines are skipped.
+    cells are bound by position.  A file's first record is its header if it begins
+    with "Name"; blank lines are skipped.
     """
-    schema = SCHEMAS[layout]
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = (spark.read.schema(text).option("header", "false").option("escape", '"')
-           .option("ignoreTrailingWhiteSpace", "true").csv(path))
-    first = F.col(schema.fields[0].name)
-    rows = raw.filter(first.isNotNull() & (F.lower(strip_ws(first)) != "name"))
-    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
-                         for f in schema.fields])
+    records = csv_records(spark, path)
+    first = records.groupBy("file_path").agg(F.min("at").alias("first"))
+    is_header = (F.col("at") == F.col("first")) & (F.lower(strip_ws(F.get("cells", F.lit(0)))) == "name")
+    rows = records.join(first, "file_path").where(~is_header)
+    cell = lambda at: F.nullif(F.rtrim(F.get("cells", F.lit(at))), F.lit(""))
+    return rows.select(*[cell(at).try_cast(f.dataType).alias(f.name) for at, f in enumerate(SCHEMAS[layout].fields)])
 
 
 def read_attendance_csv(spark: SparkSession, path: str) -> DataFrame:
