@@ -5,7 +5,7 @@ Conventions shared by every report:
 * lines are de-duplicated on ``(order_id, line_no)`` (repeated deliveries);
 * an order's state is its current version (greatest ``updated_at``);
 * the catalog (``products``) and ``stock_levels`` stop at a few thousand rows,
-  so they are broadcast behind a size check while the fact tables shuffle;
+  so the planner broadcasts them by their size while the fact tables shuffle;
 * aggregations run before joins wherever the join does not change the groups,
   so hot keys (the best seller, the walk-in account) collapse map-side.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_start
 from tillbook.functions.text import email_key, strip_ws
 from tillbook.operators.common import ntile_of, sorted_positions
-from tillbook.session import sized_broadcast
+from tillbook.session import ensure_checkpoint_dir
 from tillbook.sources.retail import (current_orders, distinct_lines, is_pending,
                                      known_order_ids, line_amount, order_span_days)
 
@@ -57,7 +57,7 @@ def product_profit(order_lines: DataFrame, products: DataFrame) -> DataFrame:
                    .groupBy("product_id")
                    .agg(F.sum("quantity").alias("units"),
                         F.sum(line_amount()).alias("revenue")))
-    catalog = sized_broadcast(products.select("product_id", "unit_cost"))
+    catalog = products.select("product_id", "unit_cost")
     joined = per_product.join(catalog, "product_id", "inner")
     cost = (F.col("units").cast("decimal(20,0)") * F.col("unit_cost"))
     return joined.select(
@@ -81,7 +81,7 @@ def top_products(order_lines: DataFrame, products: DataFrame, k: int = 3) -> Dat
 def category_top_products(order_lines: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most profitable products of every catalog category."""
     profit = product_profit(order_lines, products).filter(F.col("profit").isNotNull())
-    cats = sized_broadcast(products.select("product_id", catalog_category().alias("category")))
+    cats = products.select("product_id", catalog_category().alias("category"))
     w = Window.partitionBy("category").orderBy(F.col("profit").desc(), F.col("product_id").asc())
     return (profit.join(cats, "product_id")
             .withColumn("rank", F.row_number().over(w).cast("int"))
@@ -93,7 +93,7 @@ def below_cost_sales(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Products sold under catalog unit cost: lines, units and the loss."""
     lines = (distinct_lines(order_lines)
              .filter((F.col("quantity") > 0) & F.col("unit_price").isNotNull()))
-    costs = sized_broadcast(products.filter(F.col("unit_cost").isNotNull())
+    costs = (products.filter(F.col("unit_cost").isNotNull())
                             .select("product_id", "unit_cost"))
     loss = (F.col("unit_cost") - F.col("unit_price")) * F.col("quantity").cast("decimal(20,0)")
     return (lines.join(costs, "product_id")
@@ -105,7 +105,7 @@ def below_cost_sales(order_lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def price_drift_lines(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines whose price differs from the catalog price, with the relative difference."""
-    catalog = sized_broadcast(products
+    catalog = (products
                               .filter(F.col("unit_price").isNotNull() & (F.col("unit_price") > 0))
                               .select("product_id", F.col("unit_price").alias("catalog_price")))
     lines = distinct_lines(order_lines).filter(F.col("unit_price").isNotNull())
@@ -289,6 +289,9 @@ def customer_rfm_scores(shop_orders: DataFrame, as_of: str = AS_OF) -> DataFrame
         F.datediff(F.lit(as_of).cast("date"), F.col("last_order")).cast("int").alias("recency_days"),
         F.col("n_orders").alias("frequency"),
         F.col("total_spent").alias("monetary"))
+    # The count and the first sort read one result instead of aggregating the orders for each score.
+    ensure_checkpoint_dir(shop_orders.sparkSession)
+    clv = clv.checkpoint()
     total = clv.select(F.count(F.lit(1))).scalar()
     scored = clv
     for score, order in (("r_score", [F.col("recency_days").desc(), F.col("customer_id").asc()]),
@@ -369,20 +372,16 @@ def pending_amount_aging(shop_orders: DataFrame, as_of: str = AS_OF) -> DataFram
 def payment_lag(shop_orders: DataFrame) -> DataFrame:
     """Hours from an order's first pending version to its first later paid version."""
     status = F.upper(strip_ws(F.col("payment_status")))
+    # Distinct paid times are few, however often a version is repeated.
     per_order = (shop_orders.groupBy("order_id")
                  .agg(F.min(F.when(status == "PENDING", F.col("updated_at"))).alias("pending_at"),
-                      F.max_by("customer_id", "updated_at").alias("customer_id"))
-                 .filter(F.col("pending_at").isNotNull()))
-    # Copies of a version collapse before the join, so a repeated order is one row per version.
-    paid = (shop_orders.filter(status == "PAID")
-            .select("order_id", F.col("updated_at").alias("t")).distinct())
-    first_paid = (paid.join(per_order.select("order_id", "pending_at"), "order_id")
-                  .filter(F.col("t") > F.col("pending_at"))
-                  .groupBy("order_id").agg(F.min("t").alias("paid_at")))
+                      F.max_by("customer_id", "updated_at").alias("customer_id"),
+                      F.collect_set(F.when(status == "PAID", F.col("updated_at"))).alias("_paid"))
+                 .withColumn("paid_at", F.array_min(F.filter("_paid", lambda t: t > F.col("pending_at"))))
+                 .filter(F.col("paid_at").isNotNull()))
     lag = (F.unix_micros("paid_at") - F.unix_micros("pending_at")) / F.lit(3_600_000_000.0)
-    return (per_order.join(first_paid, "order_id")
-            .select("order_id", "customer_id", "pending_at",
-                    "paid_at", lag.cast("double").alias("lag_hours")))
+    return per_order.select("order_id", "customer_id", "pending_at",
+                            "paid_at", lag.cast("double").alias("lag_hours"))
 
 
 def cohort_retention(shop_orders: DataFrame) -> DataFrame:
@@ -407,7 +406,7 @@ def cohort_retention(shop_orders: DataFrame) -> DataFrame:
 
 def stock_valuation(stock_levels: DataFrame, products: DataFrame) -> DataFrame:
     """Stock on hand per category, valued at cost and at list price."""
-    catalog = sized_broadcast(products.select(
+    catalog = (products.select(
         "product_id", catalog_category().alias("category"), "unit_cost", "unit_price",
         F.lit(True).alias("_known")))
     q = F.col("quantity_in_stock").cast("decimal(20,0)")
@@ -426,7 +425,7 @@ def revenue_rollup(order_lines: DataFrame, shop_orders: DataFrame,
                    products: DataFrame) -> DataFrame:
     """Monthly revenue, units and orders per category, with month subtotals and a total."""
     lines = dated_lines(order_lines, shop_orders, require=("quantity", "unit_price"))
-    cats = sized_broadcast(products.select("product_id", catalog_category().alias("_cat"),
+    cats = (products.select("product_id", catalog_category().alias("_cat"),
                                            F.lit(True).alias("_known")))
     rows = (lines.join(cats, "product_id", "left")
             .select("order_id", "quantity", line_amount().alias("amount"),
@@ -480,8 +479,8 @@ def referential_orphans(order_lines: DataFrame, shop_orders: DataFrame,
     """Counts of broken references between lines, orders, customers, catalog and stock."""
     lines = distinct_lines(order_lines)
     orders = current_orders(shop_orders, ["customer_id"])
-    catalog_ids = sized_broadcast(products.select("product_id"))
-    stock_ids = sized_broadcast(stock_levels.select("product_id"))
+    catalog_ids = products.select("product_id")
+    stock_ids = stock_levels.select("product_id")
 
     def counted(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("check_name"), "n")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import hhmm, iso_date, minute_of_day, month_start, week_start
 from tillbook.functions.text import match_key
-from tillbook.session import sized_broadcast
 from tillbook.sources.attendance import WEEKDAYS
 
 DAY_START = "09:00"
@@ -114,18 +113,14 @@ def late_streaks(attendance: DataFrame) -> DataFrame:
     late = F.coalesce(late_flag(), F.lit(False))
     marked = attendance.select("name", "work_date", late.alias("_late")).withColumn(
         "_run", F.sum(F.when(F.col("_late"), 0).otherwise(1)).over(w))
-    runs = (marked.filter(F.col("_late"))
-            .groupBy("name", "_run")
-            .agg(F.count(F.lit(1)).alias("_len"), F.min("work_date").alias("_start")))
+    # A run without late records has length 0, so everyone keeps a row.
+    runs = marked.groupBy("name", "_run").agg(
+        F.count_if("_late").alias("_len"), F.min(F.when(F.col("_late"), F.col("work_date"))).alias("_start"))
     # Longest run first, then the earliest start.
     best = runs.groupBy("name").agg(
         F.max(F.struct(F.col("_len"), F.negative(F.unix_date("_start")).alias("_neg"))).alias("_b"))
-    best = best.select("name", F.col("_b._len").cast("int").alias("longest_streak"),
+    return best.select("name", F.col("_b._len").cast("int").alias("longest_streak"),
                        F.date_from_unix_date(F.negative(F.col("_b._neg"))).alias("streak_start"))
-    people = attendance.select("name").distinct()
-    return (people.join(best, "name", "left")
-            .select("name", F.coalesce("longest_streak", F.lit(0)).cast("int")
-                    .alias("longest_streak"), "streak_start"))
 
 
 def approx_shift_percentiles(attendance: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -187,7 +182,7 @@ def oncall_absent_days(roster: DataFrame, attendance: DataFrame) -> DataFrame:
     people = attendance.select("name").distinct()
     covers = (roster.select(match_key("name").alias("name"), "weekday").distinct()
               .join(people, "name", "left_semi"))
-    calendar = sized_broadcast(attendance.select("work_date").distinct()
+    calendar = (attendance.select("work_date").distinct()
                                .withColumn("weekday", F.date_format("work_date", "E")))
     due = covers.join(calendar, "weekday")
     return (due.join(attendance.select("name", "work_date"), ["name", "work_date"], "left_anti")

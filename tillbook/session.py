@@ -5,8 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock (timestamps in the tables are UTC
 # instants) and adaptive execution for runtime re-planning (coalescing small
@@ -19,9 +18,6 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
-# Largest side, in rows, that a job broadcasts after counting it.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def build_session(master: str | None = None, app_name: str = "tillbook",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -104,14 +100,3 @@ def cluster_settings(input_bytes: int, total_cores: int,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
     }
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it is proven small; otherwise leave it to a shuffle join.
-
-    The count is a separate (cheap, column-pruned) job.  Beyond the limit the
-    frame is returned unchanged and the planner picks a sort-merge or
-    shuffle-hash join, with AQE free to broadcast later from runtime sizes.
-    """
-    n = df.select(F.lit(1).alias("one")).limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import strip_ws
 from tillbook.operators.common import sorted_positions
-from tillbook.session import sized_broadcast
 from tillbook.sources.tables import SCHEMAS
 
 # Column headers of the HR sheet, in sheet order, and the names used here.
@@ -72,7 +71,7 @@ def numbered_lines(spark: SparkSession, path: str, drop_blank: bool = True) -> D
                    F.monotonically_increasing_id().alias("_mid")))
     pos = sorted_positions(raw, [F.col("file_path"), F.col("_start"), F.col("_mid")], "_pos")
     first = pos.groupBy("file_path").agg(F.min("_pos").alias("_first"))
-    out = (pos.join(sized_broadcast(first), "file_path")
+    out = (pos.join(first, "file_path")
            .withColumn("line_no", (F.col("_pos") - F.col("_first") + 1).cast("int"))
            .drop("_start", "_mid", "_pos", "_first"))
     if drop_blank:
@@ -179,7 +178,7 @@ def read_attendance_csv(spark: SparkSession, path: str) -> DataFrame:
     lines = numbered_lines(spark, path)
     firsts = lines.groupBy("file_path").agg(F.min("line_no").alias("_hdr"))
     schema = "name STRING, work_date STRING, clock_in STRING, clock_out STRING"
-    body = (lines.join(sized_broadcast(firsts), "file_path")
+    body = (lines.join(firsts, "file_path")
             .filter(F.col("line_no") > F.col("_hdr"))
             .select(F.from_csv(F.regexp_replace("line", r"[\r\n]+$", ""), F.lit(schema),
                                {"nullValue": "\u0001"}).alias("c"), "file_path", "file_modified"))

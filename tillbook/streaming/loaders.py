@@ -31,7 +31,6 @@ from tillbook.operators.forms import payload_column
 from tillbook.sources.attendance import clean_punch_columns, winner_struct
 from tillbook.sources.personnel import EXPECTED_CELLS, row_problem, well_formed, well_formed_stored
 from tillbook.sources.retail import ORDER_COLUMNS, distinct_lines, is_pending
-from tillbook.session import sized_broadcast
 from tillbook.sources.tables import SCHEMAS, read_stream
 from tillbook.streaming.snapshot import AppendLog, SnapshotTable
 
@@ -213,9 +212,15 @@ def start_daily_product_units(spark: SparkSession, lines_source: StreamSource,
         # Orders whose lines may change day: those with a new version or new lines.
         affected = (new_versions.select("order_id").unionByName(new_lines.select("order_id"))
                     .distinct().persist())
-        # Broadcast the batch's order ids when they are few; a large first
-        # batch falls back to a shuffle join.
-        affected = sized_broadcast(affected)
+        try:
+            fold_in(batch_id, old_lines, old_versions, new_lines, new_versions, affected)
+        finally:
+            new_lines.unpersist()
+            affected.unpersist()
+
+    def fold_in(batch_id: int, old_lines: DataFrame, old_versions: DataFrame, new_lines: DataFrame,
+                new_versions: DataFrame, affected: DataFrame) -> None:
+        """Store the batch and move the units of its orders from their old days to the new ones."""
         before = contribution(old_lines, latest_dates(old_versions, affected), affected)
         lines_t.append(new_lines, batch_id)
         dates_t.append(new_versions, batch_id)
@@ -232,7 +237,6 @@ def start_daily_product_units(spark: SparkSession, lines_source: StreamSource,
                   .agg(F.sum("units").alias("units"), F.sum("n_lines").alias("n_lines"))
                   .filter(F.col("n_lines") > 0))
         daily_t.upsert(merged, batch_id, touched=touched)
-        new_lines.unpersist()
 
     stream = lines_s.select(*common).unionByName(orders_s.select(*common))
     return _start(stream, location, handle, mode="append", available_now=available_now)
