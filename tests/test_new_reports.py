@@ -38,6 +38,15 @@ def test_coverage_by_hour_crosses_midnight(spark):
     assert got["Tue", 1] == (1, 0, 0.0) and got["Mon", 9] == (1, 0, 0.0) and got["Wed", 0] == (0, 0, None)
 
 
+def test_late_streaks_keep_people_who_are_never_late(spark):
+    # Ann: two late runs of two days; Bo: always early; Cy: no time at all.
+    days = [("Ann", n, "11:00" if n in (2, 3, 5, 6) else "06:00") for n in range(1, 8)] + [("Bo", 1, "06:00"), ("Cy", 1, None)]
+    rows = [(name, dt.date(2025, 1, day), clock_in, "17:00") for name, day, clock_in in days]
+    attendance = spark.createDataFrame(rows, "name string, work_date date, clock_in string, clock_out string")
+    got = {r.name: (r.longest_streak, r.streak_start) for r in workforce.late_streaks(attendance).collect()}
+    assert got == {"Ann": (2, dt.date(2025, 1, 2)), "Bo": (0, None), "Cy": (0, None)}
+
+
 def test_boards_with_odd_fields_stay_and_invalid_json_goes(spark):
     # Made-up whiteboards, some deliberately broken.
     texts = {
