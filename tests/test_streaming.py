@@ -5,8 +5,11 @@ the test; the loaders process one file per micro-batch.
 """
 
 import os
+import re
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compare import compare_rows
 from tillbook.operators import personnel_checks, forms as form_ops, retail
@@ -62,7 +65,6 @@ def test_order_feed_in_batches_with_restart(spark, sf001, scratch, monkeypatch):
     t = Tables(spark, sf001)
     got = loaders.current_orders_table(spark, loc).read()
     assert same(got, current_orders(t.shop_orders, with_versions=True)) is None
-    from pyspark.sql import functions as F
     from tillbook.sources.retail import is_pending
     expected = (current_orders(t.shop_orders).filter(is_pending() & F.col("customer_id").isNotNull())
                 .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_pending"),
@@ -82,7 +84,6 @@ def test_daily_units_lines_before_orders(spark, sf001, scratch):
     got = loaders.SnapshotTable(spark, f"{loc}/daily_units", loaders.DAILY_UNITS_SCHEMA,
                                 ["order_date", "product_id"]).read()
     t = Tables(spark, sf001)
-    from pyspark.sql import functions as F
     expected = (retail.dated_lines(t.order_lines, t.shop_orders)
                 .groupBy("order_date", "product_id")
                 .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("n_lines")))
@@ -143,29 +144,42 @@ def test_daily_presence_closes_days(spark, scratch):
 
 
 def test_snapshot_table_logs_compaction_and_deletes(spark, scratch):
-    from pyspark.sql import types as T
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
     table = loaders.SnapshotTable(spark, os.path.join(scratch, "t"), schema, ["k"], compact_every=2)
     expected = {}
     held = []
+
+    def change(b, *gone):
+        """Batch ``b`` sets three keys and deletes others."""
+        rows = [(k, f"b{b}") for k in range(b, b + 3)] + [(k, None) for k in gone]
+        table.upsert(spark.createDataFrame(rows, schema), b, deleted=F.col("v").isNull())
+        return rows
+
     for b in range(7):
         held.append((b, table.read(before=b)))
-        rows = [(k, f"b{b}") for k in range(b, b + 3)]
-        gone = [b - 1] if b >= 1 else []
-        table.upsert(spark.createDataFrame(rows, schema), b,
-                     touched=spark.createDataFrame([(k, None) for k in [r[0] for r in rows] + gone], schema))
-        for k in gone:
-            expected.pop(k, None)
-        expected.update(dict(rows))
+        for k, v in change(b, b - 1):
+            expected[k] = v
+        expected = {k: v for k, v in expected.items() if v}
         assert dict((r.k, r.v) for r in table.read().collect()) == expected
     # A view taken before the last batch is still readable after later compactions.
     b, view = held[-1]
     assert view.count() >= 1
     # Replaying a batch with the same input leaves the same table.
-    table.upsert(spark.createDataFrame([(6, "b6"), (7, "b6"), (8, "b6")], schema), 6,
-                 touched=spark.createDataFrame([(6, None), (7, None), (8, None), (5, None)], schema))
+    change(6, 5)
     assert dict((r.k, r.v) for r in table.read().collect()) == expected
     # Replaying a batch that compacts (5) rebuilds its base from the logs, not from itself.
-    table.upsert(spark.createDataFrame([(5, "b5"), (6, "b5"), (7, "b5")], schema), 5,
-                 touched=spark.createDataFrame([(5, None), (6, None), (7, None), (4, None)], schema))
+    change(5, 4)
     assert dict((r.k, r.v) for r in table.read(before=6).collect()) == {5: "b5", 6: "b5", 7: "b5"}
+
+
+def test_a_small_batch_reads_only_the_ranges_it_touches(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    table = loaders.SnapshotTable(spark, os.path.join(scratch, "t"), schema, ["k"], compact_every=3, key_range="k div 10")
+    for b in range(5):
+        table.upsert(spark.range(b * 10, b * 10 + 20).select(F.col("id").alias("k"), F.lit(f"b{b}").alias("v")), b)
+    table.upsert(spark.createDataFrame([(None, "none")], schema), 5)
+    read = table.read(touching=spark.createDataFrame([(31,), (None,)], "k long"))
+    assert {(r.k, r.v) for r in read.collect()} == {(k, "b3") for k in range(30, 40)} | {(None, "none")}
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    filters = re.findall(r"PartitionFilters: \[range#\d+L IN \(([-\d,]+)\)", plan)
+    assert len(filters) == plan.count("FileScan parquet") > 0 and all(set(f.split(",")) == {"3", "-1"} for f in filters)

@@ -10,7 +10,8 @@ Every job follows one pattern:
    late can never win;
 4. ``foreachBatch`` upserts the changed keys into a keyed table kept as a
    change log with compaction (``SnapshotTable``); each batch writes only
-   its changes, and a replayed micro-batch rewrites the same log.
+   its changes and reads only the key ranges it touches, and a replayed
+   micro-batch rewrites the same log.
 
 All state and tables live under one folder (``location``); restarting a job
 with the same location resumes where it stopped.
@@ -32,7 +33,7 @@ from tillbook.sources.attendance import clean_punch_columns, winner_struct
 from tillbook.sources.personnel import EXPECTED_CELLS, row_problem, well_formed, well_formed_stored
 from tillbook.sources.retail import ORDER_COLUMNS, distinct_lines, is_pending
 from tillbook.sources.tables import SCHEMAS, read_stream
-from tillbook.streaming.snapshot import AppendLog, SnapshotTable
+from tillbook.streaming.snapshot import SnapshotTable
 
 
 @dataclass
@@ -91,6 +92,37 @@ def _schema(*fields) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+# Ids that one partition of a keyed table holds; new orders have neighbouring ids.
+IDS_PER_RANGE = 1_000_000
+
+
+def _id_range(column: str) -> str:
+    return f"{column} div {IDS_PER_RANGE}"
+
+
+def _month(column: str) -> str:
+    return f"year({column}) * 12 + month({column})"
+
+
+def _add_sums(table: SnapshotTable, changes: DataFrame, batch_id: int, count: str) -> None:
+    """Add ``changes`` to the sums that a keyed table holds; rows whose ``count`` gets to zero are removed."""
+    sums = lambda rows: rows.groupBy(*table.keys).agg(
+        *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields if f.name not in table.keys],
+        F.bool_or("_changed").alias("_changed"))
+    changes = sums(changes.withColumn("_changed", F.lit(True))).persist()
+    try:
+        held = table.read(before=batch_id, touching=changes).withColumn("_changed", F.lit(False))
+        table.upsert(sums(held.unionByName(changes)).filter("_changed"), batch_id, deleted=F.col(count) == 0)
+    finally:
+        changes.unpersist()
+
+
+def _of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows of the given orders; a null order id is an id like any other."""
+    ids = orders.select(F.col("order_id").alias("_id")).distinct()
+    return rows.join(ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi")
+
+
 # ---------------------------------------------------------------- order feed
 
 CURRENT_ORDERS_SCHEMA = T.StructType(list(SCHEMAS["shop_orders"].fields)
@@ -111,40 +143,35 @@ def _order_versions(stream: DataFrame) -> DataFrame:
 
 
 def current_orders_table(spark: SparkSession, location: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{location}/current_orders", CURRENT_ORDERS_SCHEMA, ["order_id"])
+    return SnapshotTable(spark, f"{location}/current_orders", CURRENT_ORDERS_SCHEMA, ["order_id"],
+                         key_range=_id_range("order_id"))
 
 
 def balances_table(spark: SparkSession, location: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{location}/pending_balances", BALANCE_SCHEMA, ["customer_id"])
+    return SnapshotTable(spark, f"{location}/pending_balances", BALANCE_SCHEMA, ["customer_id"],
+                         key_range=_id_range("customer_id"))
 
 
 def start_order_feed_merge(spark: SparkSession, source: StreamSource, location: str,
                            with_balances: bool = False, available_now: bool = True) -> StreamingQuery:
     """Merge the order change feed into ``current_orders`` (and pending balances).
 
-    Balances are recomputed only for customers touched by the batch: those of
-    the changed orders before and after the change (an order may move).
+    Balances change by the difference that the batch makes: what its orders owed
+    before it is taken off, what they owe now is added.
     """
     orders = current_orders_table(spark, location)
     balances = balances_table(spark, location)
 
+    def owed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.filter(is_pending() & F.col("customer_id").isNotNull()).select(
+            "customer_id", F.lit(sign).alias("n_pending"),
+            (F.coalesce("total_amount", F.lit(0)) * sign).alias("pending_amount"))
+
     def handle(updated: DataFrame, batch_id: int) -> None:
-        before = orders.read(before=batch_id)
-        orders.upsert(updated, batch_id)
         if with_balances:
-            touched = (updated.select("order_id")
-                       .join(before.select("order_id", "customer_id"), "order_id")
-                       .select("customer_id")
-                       .unionByName(updated.select("customer_id"))
-                       .filter(F.col("customer_id").isNotNull()).distinct())
-            now = orders.read(before=batch_id + 1)
-            fresh = (now.filter(is_pending() & F.col("customer_id").isNotNull())
-                     .join(touched, "customer_id", "left_semi")
-                     .groupBy("customer_id")
-                     .agg(F.count(F.lit(1)).alias("n_pending"),
-                          F.coalesce(F.sum("total_amount"), F.lit(0))
-                          .cast("decimal(18,2)").alias("pending_amount")))
-            balances.upsert(fresh, batch_id, touched=touched)
+            before = _of_orders(orders.read(before=batch_id, touching=updated), updated)
+            _add_sums(balances, owed(updated, 1).unionByName(owed(before, -1)), batch_id, "n_pending")
+        orders.upsert(updated, batch_id)
 
     stream = source.read(spark, "shop_orders")
     return _start(_order_versions(stream), location, handle, available_now=available_now)
@@ -165,15 +192,17 @@ def start_daily_product_units(spark: SparkSession, lines_source: StreamSource,
     """Units per (order_date, product) kept current from two streams: lines and orders.
 
     Lines wait (in the ``lines`` table) until their order arrives; a new order
-    version may move its lines to another day.  Each batch computes, for the
-    affected orders only, their contribution before and after the batch and
-    adds the difference to the daily table: an incremental view, never a full
-    recount.
+    version may move its lines to another day.  Each batch takes the lines of the
+    affected orders off the day they had before and adds them to the day they have
+    now: an incremental view, never a full recount.
     """
-    lines_t = AppendLog(spark, f"{location}/lines", LINES_SCHEMA)
-    dates_t = AppendLog(spark, f"{location}/order_versions", ORDER_DATES_SCHEMA)
+    # Copies of a line agree in every column, so all of them are the key.
+    lines_t = SnapshotTable(spark, f"{location}/lines", LINES_SCHEMA, LINES_SCHEMA.fieldNames(),
+                            key_range=_id_range("order_id"))
+    dates_t = SnapshotTable(spark, f"{location}/order_dates", ORDER_DATES_SCHEMA, ["order_id"],
+                            key_range=_id_range("order_id"))
     daily_t = SnapshotTable(spark, f"{location}/daily_units", DAILY_UNITS_SCHEMA,
-                            ["order_date", "product_id"])
+                            ["order_date", "product_id"], key_range=_month("order_date"))
 
     common = ["kind", "order_id", "line_no", "product_id", "quantity", "unit_price",
               "updated_at", "order_date"]
@@ -186,57 +215,34 @@ def start_daily_product_units(spark: SparkSession, lines_source: StreamSource,
         F.lit(None).cast("string").alias("product_id"), F.lit(None).cast("long").alias("quantity"),
         F.lit(None).cast("decimal(12,2)").alias("unit_price"), "updated_at", "order_date")
 
-    def latest_dates(versions: DataFrame, affected: DataFrame) -> DataFrame:
-        """Current (greatest updated_at) order_date of the affected orders."""
-        return (versions.join(affected, "order_id", "left_semi")
-                .groupBy("order_id")
-                .agg(F.max(F.struct("updated_at", "order_date")).alias("_v"))
-                .select("order_id", F.col("_v.updated_at").alias("updated_at"),
-                        F.col("_v.order_date").alias("order_date")))
-
-    def contribution(lines: DataFrame, dates: DataFrame, affected: DataFrame) -> DataFrame:
-        return (lines.join(affected, "order_id", "left_semi")
-                .filter(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
-                .join(dates.select("order_id", "order_date"), "order_id")
-                .groupBy("order_date", "product_id")
-                .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("n_lines")))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        old_lines, old_versions = lines_t.read(before=batch_id), dates_t.read(before=batch_id)
-        batch_lines = distinct_lines(batch.filter(F.col("kind") == "line")
-                                     .select(*LINES_SCHEMA.fieldNames()))
-        new_lines = batch_lines.join(old_lines.select("order_id", "line_no"),
-                                     ["order_id", "line_no"], "left_anti").persist()
-        new_versions = (batch.filter(F.col("kind") == "order")
-                        .select("order_id", "updated_at", "order_date").distinct())
-        # Orders whose lines may change day: those with a new version or new lines.
-        affected = (new_versions.select("order_id").unionByName(new_lines.select("order_id"))
-                    .distinct().persist())
+        lines = distinct_lines(batch.filter("kind = 'line'"))
+        versions = batch.filter("kind = 'order'").select("order_id", "updated_at", "order_date")
+        old_lines = _of_orders(lines_t.read(before=batch_id, touching=batch), batch)
+        old_dates = _of_orders(dates_t.read(before=batch_id, touching=batch), batch)
+        # Each order's date as it was and as it is now.
+        old = F.col("_old")
+        dates = (old_dates.withColumn("_old", F.lit(True)).unionByName(versions.withColumn("_old", F.lit(False)))
+                 .groupBy("order_id")
+                 .agg(F.max(F.struct("updated_at", "order_date")).alias("_now"),
+                      F.max(F.when(old, F.struct("updated_at", "order_date"))).alias("_before"))
+                 .persist())
+        # Lines that the batch repeats were counted before and still are.
+        counted = (old_lines.withColumn("_old", F.lit(True)).unionByName(lines.withColumn("_old", F.lit(False)))
+                   .filter("product_id is not null and quantity is not null")
+                   .groupBy(*LINES_SCHEMA.fieldNames()).agg(F.bool_or("_old").alias("_old")).join(dates, "order_id"))
+
+        def units(rows: DataFrame, version: str, sign: int) -> DataFrame:
+            return rows.select(F.col(f"{version}.order_date").alias("order_date"), "product_id",
+                               (F.col("quantity") * sign).alias("units"), F.lit(sign).alias("n_lines"))
+
         try:
-            fold_in(batch_id, old_lines, old_versions, new_lines, new_versions, affected)
+            before = units(counted.filter("_old and _before is not null"), "_before", -1)
+            _add_sums(daily_t, units(counted, "_now", 1).unionByName(before), batch_id, "n_lines")
+            lines_t.upsert(lines, batch_id)
+            dates_t.upsert(dates.select("order_id", "_now.updated_at", "_now.order_date"), batch_id)
         finally:
-            new_lines.unpersist()
-            affected.unpersist()
-
-    def fold_in(batch_id: int, old_lines: DataFrame, old_versions: DataFrame, new_lines: DataFrame,
-                new_versions: DataFrame, affected: DataFrame) -> None:
-        """Store the batch and move the units of its orders from their old days to the new ones."""
-        before = contribution(old_lines, latest_dates(old_versions, affected), affected)
-        lines_t.append(new_lines, batch_id)
-        dates_t.append(new_versions, batch_id)
-        cur_lines, cur_versions = lines_t.read(before=batch_id + 1), dates_t.read(before=batch_id + 1)
-        after = contribution(cur_lines, latest_dates(cur_versions, affected), affected)
-        delta = (after.unionByName(before.select(
-            "order_date", "product_id", (-F.col("units")).alias("units"),
-            (-F.col("n_lines")).alias("n_lines"))))
-        old_daily = daily_t.read(before=batch_id)
-        touched = delta.select("order_date", "product_id").distinct()
-        merged = (old_daily.join(touched, ["order_date", "product_id"], "left_semi")
-                  .unionByName(delta)
-                  .groupBy("order_date", "product_id")
-                  .agg(F.sum("units").alias("units"), F.sum("n_lines").alias("n_lines"))
-                  .filter(F.col("n_lines") > 0))
-        daily_t.upsert(merged, batch_id, touched=touched)
+            dates.unpersist()
 
     stream = lines_s.select(*common).unionByName(orders_s.select(*common))
     return _start(stream, location, handle, mode="append", available_now=available_now)
@@ -296,7 +302,7 @@ def start_attendance_daily(spark: SparkSession, source: StreamSource, location:
     are dropped, so late backfills and corrections never change a closed day.
     """
     persons = SnapshotTable(spark, f"{location}/person_days", ATTENDANCE_SCHEMA,
-                            ["name", "work_date"])
+                            ["name", "work_date"], key_range=_month("work_date"))
     daily = SnapshotTable(spark, f"{location}/daily", DAILY_PRESENCE_SCHEMA, ["work_date"])
     cleaned = clean_punch_columns(source.read(spark, "punches")).filter(
         F.col("work_date").isNotNull()).drop("_raw_date")
@@ -307,13 +313,13 @@ def start_attendance_daily(spark: SparkSession, source: StreamSource, location:
     def handle(updated: DataFrame, batch_id: int) -> None:
         persons.upsert(updated, batch_id)
         days = updated.select("work_date").distinct()
-        now = persons.read(before=batch_id + 1).join(days, "work_date", "left_semi")
+        now = persons.read(before=batch_id + 1, touching=days).join(days, "work_date", "left_semi")
         counts = (now.groupBy("work_date")
                   .agg(F.count_distinct("name").alias("present"),
                        F.count_if(F.coalesce(F.col("clock_in") > F.lit(start), F.lit(False)))
                        .alias("late"),
                        F.count_if(F.col("clock_out").isNull()).alias("missing_out")))
-        daily.upsert(counts, batch_id, touched=days)
+        daily.upsert(counts, batch_id)
 
     return _start(winners, location, handle, available_now=available_now)
 
@@ -323,8 +329,6 @@ def start_attendance_daily(spark: SparkSession, source: StreamSource, location:
 FORMS_SCHEMA = _schema(("file_name", T.StringType()), ("row_id", T.LongType()),
                        ("n_records", T.LongType()), ("status_code", T.StringType()),
                        ("status_matched", T.BooleanType()), ("payload", T.StringType()))
-OUTCOMES_SCHEMA = _schema(("record_no", T.LongType()), ("ok", T.BooleanType()),
-                          ("reason", T.StringType()))
 PROGRESS_SCHEMA = _schema(("stream", T.StringType()), ("last_record_no", T.LongType()))
 MASTER_SCHEMA = _schema(("email_key", T.StringType()), ("record_no", T.LongType()),
                         ("first_name", T.StringType()), ("last_name", T.StringType()),
@@ -341,8 +345,8 @@ def start_form_incremental(spark: SparkSession, source: StreamSource, location:
     count and, being newer, replace its form; outcomes of new records are
     appended.
     """
-    forms = SnapshotTable(spark, f"{location}/forms", FORMS_SCHEMA, ["file_name"])
-    outcomes = AppendLog(spark, f"{location}/outcomes", OUTCOMES_SCHEMA)
+    forms = SnapshotTable(spark, f"{location}/forms", FORMS_SCHEMA, ["file_name"],
+                          key_range="pmod(xxhash64(file_name), 16)")
     progress = SnapshotTable(spark, f"{location}/progress", PROGRESS_SCHEMA, ["stream"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -350,9 +354,9 @@ def start_form_incremental(spark: SparkSession, source: StreamSource, location:
         fresh = batch if last is None else batch.filter(F.col("record_no") > F.lit(last))
         fresh = fresh.persist()
         try:
-            outcomes.append(fresh.select("record_no",
-                                         (F.col("n_cells") == EXPECTED_CELLS).alias("ok"),
-                                         row_problem().alias("reason")), batch_id)
+            outcomes = fresh.select("record_no", (F.col("n_cells") == EXPECTED_CELLS).alias("ok"),
+                                    row_problem().alias("reason"))
+            outcomes.write.mode("overwrite").parquet(f"{location}/outcomes/batch={batch_id}")
             recs = well_formed(fresh).withColumn("file_name", form_file_name())
             per_name = recs.groupBy("file_name").agg(F.max("record_no").alias("row_id"),
                                                      F.count(F.lit(1)).alias("_new"))
@@ -362,7 +366,7 @@ def start_form_incremental(spark: SparkSession, source: StreamSource, location:
                               F.col("_code").alias("status_code"),
                               status_matched("status").alias("status_matched"),
                               payload_column().alias("payload")))
-            old = forms.read(before=batch_id).select("file_name", F.col("n_records").alias("_old"))
+            old = forms.read(before=batch_id, touching=per_name).select("file_name", F.col("n_records").alias("_old"))
             rows = (newest.join(old, "file_name", "left")
                     .withColumn("n_records", F.col("_new") + F.coalesce(F.col("_old"), F.lit(0)))
                     .drop("_new", "_old"))

@@ -3,125 +3,114 @@
 Plain Parquet has no MERGE, so a keyed table is kept as a change log with
 periodic compaction:
 
-* micro-batch ``b`` writes only its changes, ``log-<b>``: the new rows of the
-  keys it touched, and a tombstone for each touched key that no longer has a
-  row;
-* the table as of batch ``b`` is the newest ``base-<c>`` (a compacted copy,
-  ``c <= b``) overlaid with the logs after ``c``: per key, the row of the
-  latest batch, tombstones removed;
+* micro-batch ``b`` writes only its changes, ``log/batch=<b>``: the new rows of
+  the keys it touched, with a mark on those that are deleted;
+* the table as of batch ``b`` is the newest ``base/batch=<c>`` (a compacted
+  copy, ``c <= b``) overlaid with the logs after ``c``: per key, the row of the
+  latest batch, deleted ones removed;
 * every ``compact_every`` batches the table is written out as a new base, so
   reads never replay more than that many logs.
 
-Writing a batch therefore costs the batch, not the table.  A batch that is
-run again after a failure (Structured Streaming replays uncommitted batches
-with the same id and data) rewrites its own log from the same input, so the
-result is identical: no lost and no doubled updates.  A part counts once
-Spark's ``_SUCCESS`` marker is in it.
+Bases and logs can be partitioned by a range of the keys.  A batch that needs the
+old rows of its keys then reads only the ranges they lie in, so its cost follows
+the batch and not the history.
+
+A batch that is run again after a failure (Structured Streaming replays
+uncommitted batches with the same id and data) rewrites its own log from the
+same input, so the result is identical: no lost and no doubled updates.  A part
+counts once Spark's ``_SUCCESS`` marker is in it.  Parts that an earlier run of
+the job wrote are never removed; only the run that wrote them does that.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PART = re.compile(r"^(base|log)-(\d{12})$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
 
 class SnapshotTable:
-    """A keyed table kept as compacted bases plus per-batch change logs under ``path``."""
+    """A keyed table kept as compacted bases plus per-batch change logs under ``path``.
+
+    ``key_range`` is a SQL expression over the keys that gives a row's range, a
+    whole number.
+    """
 
     # Batches between compactions unless a table says otherwise.
     COMPACT_EVERY = 20
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
-                 compact_every: int | None = None):
+                 compact_every: int | None = None, key_range: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = keys
         self.compact_every = compact_every or self.COMPACT_EVERY
-        self._written: list[str] = []
-
-    def _parts(self) -> list[tuple[str, int]]:
-        fs, root = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        out = []
-        for status in fs.listStatus(root):
-            m = _PART.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append((m.group(1), int(m.group(2))))
-        return sorted(out, key=lambda p: (p[1], p[0] == "base"))
-
-    def _part_path(self, kind: str, batch_id: int) -> str:
-        return f"{self.path}/{kind}-{batch_id:012d}"
-
-    def read(self, before: int | None = None, skip_base: int | None = None) -> DataFrame:
+        self.range = F.coalesce(F.expr(key_range).cast("long"), F.lit(-1)) if key_range else None
+        self._written: list[tuple[str, int]] = []
+
+    def _part(self, kind: str, batch_id: int) -> str:
+        return f"{self.path}/{kind}/batch={batch_id}"
+
+    def _hadoop(self, path: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _batches(self, kind: str) -> list[int]:
+        """Batches with a complete part of this kind, oldest first."""
+        fs, root = self._hadoop(f"{self.path}/{kind}")
+        names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+        found = sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
+        return [b for b in found if fs.exists(self._hadoop(f"{self._part(kind, b)}/_SUCCESS")[1])]
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        if self.range is None:
+            writer = rows.write
+        else:
+            writer = rows.withColumn("range", self.range).hint("rebalance", "range").write.partitionBy("range")
+        writer.mode("overwrite").parquet(self._part(kind, batch_id))
+        if (kind, batch_id) not in self._written:
+            self._written.append((kind, batch_id))
+
+    def _read(self, kind: str, batches: list[int]) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("_deleted", T.BooleanType()),
+                               T.StructField("batch", T.LongType()), T.StructField("range", T.LongType())])
+        if not batches:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
+                .parquet(*[self._part(kind, b) for b in batches]))
+
+    def read(self, before: int | None = None, touching: DataFrame | None = None,
+             skip_base: int | None = None) -> DataFrame:
         """The table as of the newest complete batch older than ``before`` (all if None).
 
-        ``skip_base`` ignores the base of that batch (compaction rewriting it).
-        """
-        parts = [p for p in self._parts() if (before is None or p[1] < before)
-                 and not (p[0] == "base" and p[1] == skip_base)]
-        bases = [b for kind, b in parts if kind == "base"]
-        start = bases[-1] if bases else None
-        logs = [b for kind, b in parts if kind == "log" and (start is None or b > start)]
-        cols = [f.name for f in self.schema.fields]
-        base = (self.spark.read.schema(self.schema).parquet(self._part_path("base", start))
-                if start is not None else None)
-        if not logs:
-            return base if base is not None else self.spark.createDataFrame([], self.schema)
-        log_schema = T.StructType(list(self.schema.fields) + [
-            T.StructField("_batch", T.LongType()), T.StructField("_deleted", T.BooleanType())])
-        changes = self.spark.read.schema(log_schema).parquet(
-            *[self._part_path("log", b) for b in logs])
-        if base is not None:
-            changes = base.select(*cols, F.lit(start).cast("long").alias("_batch"),
-                                  F.lit(False).alias("_deleted")).unionByName(changes)
-        # Per key, every column from the row of the latest batch touching it.
-        values = [c for c in cols + ["_deleted"] if c not in self.keys]
-        latest = (changes.groupBy(*self.keys)
-                  .agg(*[F.max_by(c, "_batch").alias(c) for c in values]))
-        return latest.filter(~F.col("_deleted")).select(*cols)
-
-    def upsert(self, rows: DataFrame, batch_id: int, touched: DataFrame | None = None) -> None:
-        """Replace every key in ``touched`` (default: the keys of ``rows``) by ``rows``.
-
-        Keys in ``touched`` without a row in ``rows`` are deleted.
+        With ``touching``, a frame that has the keys, only the ranges of its rows
+        are read: all rows of these keys, and others.  ``skip_base`` ignores the base of
+        that batch (compaction rewriting it).
         """
-        cols = [f.name for f in self.schema.fields]
-        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        change = typed.withColumn("_deleted", F.lit(False))
-        if touched is not None:
-            gone = (touched.select(*self.keys).distinct()
-                    .join(typed.select(*self.keys), self.keys, "left_anti"))
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields
-                     if f.name not in self.keys]
-            change = change.unionByName(gone.select(*self.keys, *nulls)
-                                        .withColumn("_deleted", F.lit(True)).select(*cols, "_deleted"))
-        path = self._part_path("log", batch_id)
-        change.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
-        self._written.append(path)
+        earlier = lambda b: before is None or b < before
+        bases = [b for b in self._batches("base") if earlier(b) and b != skip_base][-1:]
+        logs = [b for b in self._batches("log") if earlier(b) and (not bases or b > bases[0])]
+        # Base rows have no mark, and an older batch than any log.
+        parts = self._read("base", bases) if bases and not logs else self._read("log", logs)
+        if bases and logs:
+            parts = parts.unionByName(self._read("base", bases))
+        if touching is not None and self.range is not None:
+            ranges = [row[0] for row in touching.select(self.range).distinct().collect()]
+            parts = parts.filter(F.col("range").isin(ranges))
+        if logs:
+            values = [c for c in [*self.schema.fieldNames(), "_deleted"] if c not in self.keys]
+            parts = parts.groupBy(*self.keys).agg(*[F.max_by(c, "batch").alias(c) for c in values])
+        return parts.filter(~F.coalesce("_deleted", F.lit(False))).select(*self.schema.fieldNames())
+
+    def upsert(self, rows: DataFrame, batch_id: int, deleted: Column | None = None) -> None:
+        """Replace the rows of the keys in ``rows``; those for which ``deleted`` holds are removed."""
+        mark = F.lit(False) if deleted is None else deleted
+        self._write(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
+                                mark.alias("_deleted")), "log", batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace the whole table as of ``batch_id``."""
-        path = self._part_path("base", batch_id)
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("overwrite").parquet(path)
-        self._written.append(path)
-
     def compact(self, batch_id: int) -> None:
         """Write the table as of ``batch_id`` as a base and drop parts no read can need.
 
@@ -129,55 +118,9 @@ class SnapshotTable:
         after it, so only parts this object wrote before the previous base
         are removed.
         """
-        previous = [b for kind, b in self._parts() if kind == "base" and b < batch_id]
-        view = self.read(before=batch_id + 1, skip_base=batch_id)
-        path = self._part_path("base", batch_id)
-        view.write.mode("overwrite").parquet(path)
-        keep_from = previous[-1] if previous else None
-        kept = []
-        for old in self._written:
-            m = _PART.match(old.rsplit("/", 1)[-1])
-            if keep_from is not None and m and int(m.group(2)) < keep_from:
-                fs, jp = _fs(self.spark, old)
-                if fs.exists(jp):
-                    fs.delete(jp, True)
-            else:
-                kept.append(old)
-        self._written = kept + ([path] if path not in kept else [])
-
-
-class AppendLog:
-    """An append-only table: micro-batch ``b`` adds folder ``b<batch id>``.
-
-    Writing costs only the batch; a replayed batch overwrites its own folder.
-    Reading takes every complete folder older than a given batch.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _parts(self, before: int | None) -> list[str]:
-        fs, root = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if (name.startswith("b") and name[1:].isdigit()
-                    and (before is None or int(name[1:]) < before)
-                    and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-                out.append(f"{self.path}/{name}")
-        return sorted(out)
-
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("overwrite").parquet(f"{self.path}/b{batch_id:012d}")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        parts = self._parts(before)
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts)
+        previous = [b for b in self._batches("base") if b < batch_id][-1:]
+        self._write(self.read(before=batch_id + 1, skip_base=batch_id), "base", batch_id)
+        for kind, old in [part for part in self._written if previous and part[1] < previous[0]]:
+            fs, path = self._hadoop(self._part(kind, old))
+            fs.delete(path, True)
+            self._written.remove((kind, old))
