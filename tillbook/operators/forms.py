@@ -128,17 +128,12 @@ def form_field_rows(personnel: DataFrame) -> DataFrame:
 def payload_column() -> Column:
     """The form-data document of a record (needs ``_code``).
 
-    A flat concatenation of one conditional piece per field: no arrays, no
-    higher-order functions, so it stays in generated code.
+    The non-empty fields are gathered first, so each value is computed once.
     """
-    pieces = [F.lit(FDF_HEADER)]
-    for f in _field_structs():
-        value = f["value"]
-        pieces.append(F.when(value != "", F.concat(F.lit("<< /T ("), f["field"], F.lit(") /V ("),
-                                                    fdf_escape(value), F.lit(") >>\n")))
-                      .otherwise(F.lit("")))
-    pieces.append(F.lit(FDF_TRAILER))
-    return F.concat(*pieces)
+    fields = F.filter(F.array(*_field_structs()), lambda f: f["value"] != "")
+    lines = F.transform(fields, lambda f: F.concat(F.lit("<< /T ("), f["field"], F.lit(") /V ("),
+                                                   fdf_escape(f["value"]), F.lit(") >>\n")))
+    return F.concat(F.lit(FDF_HEADER), F.array_join(lines, ""), F.lit(FDF_TRAILER))
 
 
 def form_payloads(personnel: DataFrame) -> DataFrame:
