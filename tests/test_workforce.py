@@ -76,3 +76,41 @@ def test_boards_and_documents(spark):
     assert docs["top.txt"].folder == "" and docs["top.txt"].size == 0
     dup = {r.path: r.first_path for r in share_ops.share_duplicate_content(files).collect()}
     assert dup == {"site/x/notes.MD": "site/copy.md", "site/copy.md": "site/copy.md"}
+
+
+def test_attendance_reports_on_counted_rows(spark):
+    loaded = "2024-04-02 06:00:00"
+    long_days = [("Ann", f"2024-03-{day:02d}", "08:00", "18:00", "a.csv", loaded) for day in (6, 7, 8)]
+    clean, _ = attendance_scan(punches(spark, [
+        ("Ann", "2024-03-04", "09:00", "19:00", "a.csv", loaded),  # on time to the minute
+        ("Ann", "2024-03-05", "09:01", "17:29", "a.csv", loaded),  # late and early by a minute
+        *long_days,
+        ("Ann", "2024-03-31", "09:30", "", "a.csv", loaded),  # Sunday, no clock-out
+        ("Ann", "2024-04-01", "22:00", "06:00", "a.csv", loaded),  # past midnight
+        ("Bo", "2024-03-05", "08:00", None, "a.csv", loaded),
+    ]))
+    clean = clean.persist()
+    months = {(r.name, r.month.isoformat()): tuple(r)[2:] for r in ops.attendance_summary(clean).collect()}
+    assert months == {("ann", "2024-03-01"): (6, 2908, 2, 1), ("ann", "2024-04-01"): (1, 480, 1, 1), ("bo", "2024-03-01"): (1, 0, 0, 0)}
+    weeks = {(r.name, r.week_start.isoformat()): tuple(r)[2:] for r in ops.weekly_overtime(clean).collect()}
+    assert weeks == {("ann", "2024-03-04"): (5, 2908, 508), ("ann", "2024-03-25"): (1, 0, 0),
+                     ("ann", "2024-04-01"): (1, 480, 0), ("bo", "2024-03-04"): (1, 0, 0)}
+    shifts = ops.approx_shift_percentiles(clean).collect()
+    assert [(r.name, r.n, r.p90) for r in shifts] == [("ann", 6, 600)] and shifts[0].p50 in (508, 600)
+    roster = spark.createDataFrame([(" ANN", "Tue"), ("Ann", "Tue"), ("Ann", "Mon"), ("bo", "Mon"), ("Bo", "Fri"), ("Zed", "Mon")],
+                                   "name string, weekday string")
+    absent = sorted((r.name, r.work_date.isoformat(), r.weekday) for r in ops.oncall_absent_days(roster, clean).collect())
+    assert absent == [("bo", "2024-03-04", "Mon"), ("bo", "2024-03-08", "Fri"), ("bo", "2024-04-01", "Mon")]
+    clean.unpersist()
+
+
+def test_file_audit_counts_repeats_and_unreadable_cells(spark):
+    early, late = "2024-03-05 06:00:00", "2024-03-06 06:00:00"
+    audit = ops.attendance_file_audit(punches(spark, [
+        ("Ann  Lee", "2024-03-04", "09:00", "17:00", "f", early),
+        ("Ann  Lee", "2024-03-04", "09:00", "17:00", "f", early),
+        ("ann lee", " 2024-03-05 ", "9:00", "17:00", "f", late),
+        ("Bo", "2024-02-30", "09:00", None, "f", late),
+        ("Bo", None, "09:00", "17:00", "f", late),
+    ])).select("source_file", "n_rows", "n_repeated", "bad_dates", "bad_times", "n_people", "first_loaded", "last_loaded").collect()
+    assert [tuple(r) for r in audit] == [("f", 5, 1, 2, 2, 2, dt.datetime.fromisoformat(early), dt.datetime.fromisoformat(late))]
