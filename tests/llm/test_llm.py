@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillbook.llm import chat_format, language_id, quality
+from tillbook.llm import chat_format, language_id, posting_lists, quality
 from tillbook.llm.chunk_encoding import ChunkEncoder, decode_ids, encode_text, load_encoding
 from tillbook.llm.components import connected
 from tillbook.llm.decontamination import benchmark_overlaps
@@ -174,6 +174,17 @@ def test_neighbours_against_brute_force(spark):
     assert got.query_id.nunique() == 60 and hits >= 0.9 * 300
 
 
+def test_neighbours_over_many_lists(spark, monkeypatch):
+    # Vectors without clusters, whose neighbours are spread over many lists.
+    monkeypatch.setattr(posting_lists, "LIST_SIZE", 8)
+    vectors = np.random.default_rng(4).normal(size=(8000, 48))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(rows, "vec_id % 50 = 0").toPandas()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = sum(len(set(np.argsort(-(unit @ unit[query]))[1:6]) & set(part.vec_id)) for query, part in got.groupby("query_id"))
+    assert got.query_id.nunique() == 160 and hits >= 0.95 * 800
+
+
 def test_classifiers_on_held_out_rows(spark, data_root):
     tables = lambda name: spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0

@@ -2,9 +2,10 @@
 
 A bounded sample gives the centroids.  Every vector goes to the list of its nearest
 centroid, and also to those that are nearly as near, so vectors on a border are found
-from both sides.  Centroids are searched through a neighbour graph in memory.  A query
-reads the lists whose centroid is within a ratio of the nearest one's distance, and
-vectors in them are compared exactly.  Long lists are split into blocks for several tasks.
+from both sides, by a search through a neighbour graph of the centroids in memory.  A query
+reads the lists of its nearest centroids, and vectors in them are compared exactly.  How
+many lists that takes depends on the table's size and clusters, so it is measured: some queries are first
+compared with all vectors.  Long lists are split into blocks for several tasks.
 
 Equal vectors are indexed once, with the smallest ids that a result can hold, so a
 vector that fills a third of the table makes no long list.
@@ -24,9 +25,10 @@ from tillbook.session import ensure_checkpoint_dir
 
 LIST_SIZE, MOST_LISTS, BLOCK = 256, 16_384, 2048
 GRAPH_LINKS, BEAM = 24, 96
-# How far, against the nearest centroid, a vector's and a query's lists may be, and how many there may be.
+# How far, against the nearest centroid, a vector's lists may be, and how many there may be.
 STORE_RATIO, STORE_LISTS = 1.08, 4
-SEARCH_RATIO, SEARCH_LISTS = 1.35, 64
+# The fewest lists that a query reads, and the queries that tell whether it takes more.
+LEAST_LISTS, PROBES = 64, 256
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -79,20 +81,37 @@ class Centroids:
                 return found, np.sqrt(np.maximum(0, 2 - 2 * values))
             beam, best = found, values
 
+    def nearest(self, rows: np.ndarray, most: int) -> np.ndarray:
+        """The ``most`` nearest centroids of each row, nearest first, from a comparison with all."""
+        return np.argsort(-(rows @ self.points.T), axis=1, kind="stable")[:, :most]
 
-def _lists_of(shared, ratio: float, most: int):
-    """(list, node, vector) for each list that a vector is stored in or searched in."""
+
+def _stored_in(shared):
+    """(list, node, vector) for each list that a vector is stored in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 lists, far = shared.value.search(_unit(_matrix(part.column(1))))
-                row, column = np.nonzero((far <= far[:, :1] * ratio + 1e-12)[:, :most])
+                row, column = np.nonzero((far <= far[:, :1] * STORE_RATIO + 1e-12)[:, :STORE_LISTS])
                 yield pa.RecordBatch.from_arrays([pa.array(lists[row, column], pa.int64()), *part.take(pa.array(row)).columns], names=["list", "node", "vector"])
 
     return run
 
 
+def _searched_in(shared, most: int):
+    """(list, node, vector) for each list that a query reads."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 128):
+                part = batch.slice(at, 128)
+                lists = shared.value.nearest(_unit(_matrix(part.column(1))), most)
+                row = np.repeat(np.arange(len(lists)), lists.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(lists.ravel(), pa.int64()), *part.take(pa.array(row)).columns], names=["list", "node", "vector"])
+
+    return run
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
@@ -119,12 +138,36 @@ def _nearest_in_block(most: int):
     return run
 
 
+def _lists_to_search(points: DataFrame, stored: DataFrame, asking: DataFrame, centroids: Centroids, neighbours: int, recall: float) -> int:
+    """How many lists a query must read to find the share ``recall`` of its true neighbours, measured on some queries."""
+    if len(centroids.points) <= LEAST_LISTS:
+        return LEAST_LISTS
+    probes = asking.select("node", "vector").dropDuplicates(["node"]).orderBy(F.xxhash64("node")).limit(PROBES).toArrow()
+    compare = _nearest_in_block(neighbours + 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from compare(probes, pa.Table.from_batches([batch])).to_batches()
+
+    by_query = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    true = (points.mapInArrow(run, "query long, node long, score double").where("query != node")
+            .withColumn("n", F.row_number().over(by_query)).where(F.col("n") <= neighbours))
+    held = true.join(stored.select("node", "list"), "node").groupBy("query", "node").agg(F.collect_list("list").alias("lists")).toArrow()
+    if not held.num_rows:
+        return LEAST_LISTS
+    order = centroids.nearest(_unit(_matrix(probes["vector"].combine_chunks())), len(centroids.points))
+    places = dict(zip(probes["node"].to_pylist(), np.argsort(order, axis=1)))
+    needed = [places[query][lists].min() + 1 for query, lists in zip(held["query"].to_pylist(), held["lists"].to_pylist())]
+    return max(LEAST_LISTS, int(np.quantile(needed, recall, method="higher")))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vector_col: str = "embedding", *,
-                       neighbours: int = 5, sample_rows: int = 40_000) -> DataFrame:
+                       neighbours: int = 5, sample_rows: int = 40_000, recall: float = 0.99) -> DataFrame:
     """(query_id, rank, ``id_col``, score): the nearest other rows of each row for which ``is_query`` holds.
 
     Nearness is the cosine in double precision, ties go to the smaller id.  All rows are
-    indexed; centroids are fitted on about ``sample_rows`` different vectors.  Vectors that are null or zero, or
+    indexed; centroids are fitted on about ``sample_rows`` different vectors.  About the share ``recall`` of the
+    true neighbours is found, whatever the table's size.  Vectors that are null or zero, or
     hold a null or non-finite number, take no part, nor do those of another length than most have.  A query has
     fewer results if there are fewer candidates; rows that repeat an id count once.
     """
@@ -147,12 +190,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, id_col: str = "vec_id"
     share = min(1.0, sample_rows / count)
     sample = points.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))).select("vector").toArrow()
     matrix = _matrix(sample["vector"].combine_chunks()) if sample.num_rows else _matrix(points.select("vector").limit(1).toArrow()["vector"].combine_chunks())
-    shared = spark.sparkContext.broadcast(Centroids.fit(matrix, min(count // LIST_SIZE + 1, MOST_LISTS)))
+    centroids = Centroids.fit(matrix, min(count // LIST_SIZE + 1, MOST_LISTS))
+    shared = spark.sparkContext.broadcast(centroids)
 
     kind = f"list long, node long, vector {dict(points.dtypes)['vector']}"
     asking = rows.where("asks").select("id", "vector").join(points, "vector").select("id", "node", "vector").checkpoint()
-    stored = points.mapInArrow(_lists_of(shared, STORE_RATIO, STORE_LISTS), kind).checkpoint()
-    asked = asking.select("node", "vector").dropDuplicates(["node"]).mapInArrow(_lists_of(shared, SEARCH_RATIO, SEARCH_LISTS), kind)
+    stored = points.mapInArrow(_stored_in(shared), kind).checkpoint()
+    most = _lists_to_search(points, stored, asking, centroids, neighbours, recall)
+    asked = asking.select("node", "vector").dropDuplicates(["node"]).mapInArrow(_searched_in(shared, most), kind)
     blocks = stored.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     stored = stored.join(blocks, "list").select("list", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), "node", "vector")
     asked = asked.join(blocks, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "node", "vector")
