@@ -123,6 +123,19 @@ def test_overlaps_bear_replaced_words(spark):
     assert benchmark_overlaps(documents(spark, texts), items.limit(0)).count() == 0
 
 
+def test_short_items_with_replaced_words_are_found(spark):
+    # Of each item, one to four words are replaced, at most one in five.
+    pick = random.Random(25)
+    sizes = [13, 15, 15, 15, 18, 20, 20, 25] * 6
+    items, texts = [words(size, 700 + k) for k, size in enumerate(sizes)], []
+    for k, item in enumerate(items):
+        changed = {3} if k == 1 else set(pick.sample(range(1, len(item) - 1), pick.randint(1, len(item) // 5)))
+        texts.append(" ".join([*words(30, 800 + k), *(f"new{at}" if at in changed else w for at, w in enumerate(item)), *words(30, 900 + k)]))
+        items[k] = (k, " ".join(item), len(item), len(item) - len(changed))
+    got = benchmark_overlaps(documents(spark, texts), spark.createDataFrame([i[:2] for i in items], "item_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == [(k, k, 30, size, same) for k, _, size, same in items]
+
+
 def test_passages_shared_by_documents(spark):
     passage = words(70, 30)
     texts = [" ".join([*words(40, 31), *passage, *words(20, 32)]), " ".join([*passage, *words(90, 33)]), " ".join(words(30, 34) * 9),

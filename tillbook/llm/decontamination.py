@@ -1,9 +1,9 @@
 """Benchmark passages in training documents, found by spaced seeds.
 
-A seed is a fixed mask over ten words that ignores some of them, so a passage is found even
+A seed is a fixed mask over up to 13 words that ignores some of them, so a passage is found even
 where words were replaced.  Seed hashes of the benchmark and of the documents are joined, and
-around each hit the benchmark item is laid over the document: the overlap is the
-stretch in which at least about four of five words agree.
+around each hit the benchmark item is laid over the document: the overlap is the longest
+stretch in which at least four of five words agree.
 
 A bit filter of fixed size, sent to all tasks, holds the benchmark's seeds.  Documents
 drop the seeds that it lacks before the join, which decides.
@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from tillbook.llm.words import SPACES_AND_MARKS, run_hashes, word_hashes
 from tillbook.session import ensure_checkpoint_dir
 
-MASKS = ("1101100111", "1110011011", "1011110101")
-SEEDS = [[at for at, bit in enumerate(mask) if bit == "1"] + [len(mask) - 1] * (mask[-1] == "0") for mask in MASKS]
+# Wherever up to one in five of 13 to 25 words are replaced, one of these still fits.  A longer stretch holds such a one.
+MASKS = ("1111011", "110100010011", "1001010010011", "111111")
+SEEDS = [[at for at, bit in enumerate(mask) if bit == "1"] for mask in MASKS]
 FILTER_BITS = 27
 # Words kept on both sides of a hit; hits nearer than that share their surroundings.
 REACH = 64
-# Each replaced word takes away what this many equal words give.
+# Each replaced word takes away what this many equal words give: a balance of 0 means that four of five agree.
 MISMATCH = 4
 
 
@@ -89,7 +90,7 @@ def _surroundings(shared):
                     first = max(0, int(at[part[0]]) - REACH)
                     ids.append(name)
                     starts.append(first)
-                    words.append(own[first:int(at[part[-1]]) + len(MASKS[0]) + REACH])
+                    words.append(own[first:int(at[part[-1]]) + max(map(len, MASKS)) + REACH])
                     seeds.append(hits[part])
                     places.append((at[part] - first).astype(np.uint64))
             yield pa.RecordBatch.from_arrays([pa.array(ids, batch.column(0).type), pa.array(starts, pa.int64()), _longs(words), _longs(seeds), _longs(places)],
@@ -98,12 +99,21 @@ def _surroundings(shared):
     return run
 
 
-def _best_stretch(same: np.ndarray) -> tuple[int, int, int]:
-    """Start, end and number of equal words of the stretch with the best balance."""
+def _longest_stretch(same: np.ndarray, least_words: int, whole: bool) -> tuple[int, int, int]:
+    """Start, end and number of equal words of the longest stretch between equal words in which four of five agree.
+
+    If it is too short, a ``whole`` item may still count with replaced words at its ends.
+    """
+    if not same.any():
+        return 0, 0, 0
     total = np.concatenate([[0], np.cumsum(np.where(same, 1, -MISMATCH))])
-    lowest = np.minimum.accumulate(total)
-    end = int((total - lowest).argmax())
-    start = int(total[:end + 1].argmin())
+    lowest = np.minimum.accumulate(np.where(same, total[:-1], len(same) + 1))
+    ends = np.flatnonzero(same) + 1
+    starts = np.searchsorted(-lowest, -total[ends])
+    longest = int((ends - starts).argmax())
+    start, end = int(starts[longest]), int(ends[longest])
+    if end - start < least_words and whole and total[-1] >= 0:
+        start, end = 0, len(same)
     return start, end, int(same[start:end].sum())
 
 
@@ -114,7 +124,7 @@ def _overlaps(least_words: int):
             for row, (start, words, item, shift) in enumerate(zip(*(batch.column(k) for k in (2, 3, 4, 5)))):
                 words, item, shift = words.values.to_numpy(), item.values.to_numpy(), shift.as_py()
                 low, high = max(0, -shift), min(len(item), len(words) - shift)
-                begin, end, same = _best_stretch(item[low:high] == words[low + shift:high + shift])
+                begin, end, same = _longest_stretch(item[low:high] == words[low + shift:high + shift], least_words, high - low == len(item))
                 if end - begin >= least_words:
                     keep.append(row)
                     starts.append(start.as_py() + low + shift + begin)
