@@ -161,6 +161,27 @@ def test_passages_around_common_words_against_brute_force(spark):
         assert len(holders[tuple(shared)]) > 1 and r.other_id != r.id
 
 
+def test_covered_words_against_brute_force(spark):
+    # Documents share stretches of different extent around the same words with different documents.
+    pick = random.Random(41)
+    bases = [words(160, 7000 + k) for k in range(6)]
+    texts = []
+    for k in range(240):
+        text = words(pick.randint(0, 30), 8000 + k)
+        for part in range(2):
+            base, first = pick.choice(bases[:1 + k % 6]), pick.randrange(100)
+            text += [*base[first:first + pick.randint(40, 75)], *words(pick.randint(1, 30), 9000 + 2 * k + part)]
+        texts.append(text)
+    holders = {}
+    for k, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            holders.setdefault(tuple(text[at:at + 50]), set()).add(k)
+    expected = {(k, at + step) for k, text in enumerate(texts) for at in range(len(text) - 49)
+                if len(holders[tuple(text[at:at + 50])]) > 1 for step in range(50)}
+    got = repeated_passages(documents(spark, [" ".join(text) for text in texts])).collect()
+    assert {(r.id, at) for r in got for at in range(r.start, r.stop)} == expected
+
+
 def test_conversations_read_back(spark):
     # Made-up turns, some of the template's own control strings.
     rows = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "[\\INST] <\\\\s> </s>"), (1, 2, "user", None), (1, 3, "assistant", " é "), (2, 5, None, "x"), (None, 0, "user", "y")]

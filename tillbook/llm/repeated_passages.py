@@ -8,14 +8,15 @@ neighbours, and the match is extended from the minimiser to the right and to the
 Matches of neighbouring minimisers overlap and are merged, whatever the passage's length.
 
 Where many documents share the first words, a partner may stand further off than the neighbours that are
-compared.  Suffixes left without a match are therefore looked up exactly: each passage around
-their minimiser is hashed and counted over all documents that have the minimiser.
+compared.  Suffixes that may share further words with such a partner are therefore looked up exactly: each
+passage around their minimiser is hashed and counted over all documents that have the minimiser.
 """
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -110,59 +111,84 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([*first, *last], schema=SUFFIX)
 
 
+@dataclass(slots=True)
+class _Suffix:
+    """A sorted suffix, the extent of its passages around the minimiser, and what suffixes not compared with it may share.
+
+    No such suffix before it shares more than ``earlier`` words from the minimiser on, and none after it more than ``later``.
+    """
+
+    id: int
+    at: int
+    right: bytes
+    left: bytes
+    earlier: int
+    later: int
+    before: int = 0
+    after: int = 0
+    partner: int | None = None
+    # It took the place of a suffix of the same document, which later ones aren't compared with.
+    hides: bool = False
+
+    def add(self, before: int, after: int, partner: int) -> None:
+        self.before, self.after = max(self.before, before), max(self.after, after)
+        self.partner = partner if self.partner is None else min(self.partner, partner)
+
+
 def _matches(passage_words: int):
-    """The longest match of each sorted suffix with its neighbours, if it is a passage.
+    """The passages that each sorted suffix shares with its neighbours, as one stretch around the minimiser.
 
-    The last value of a row is its reach: no other document shares more words from the minimiser on.
-    In sorted order the next suffixes of other documents tell it; where one isn't seen, it has no bound.
+    Rows with a gram ask for a look-up of passages with up to ``reach`` words from the minimiser on.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        near: deque[list] = deque()
+        near: deque[_Suffix] = deque()
         for batch in batches:
             done = []
             for name, at, right, left in zip(*(column.to_pylist() for column in batch.columns)):
-                row = [name, at, right, left, 0, 0, None, 0]
-                if all(other[0] == name for other in near):
-                    row[7] = passage_words
-                for other in near:
-                    if other[0] == name:
-                        continue
-                    after, before = _common(right, other[2]), _common(left, other[3])
-                    for mine, partner in ((row, other[0]), (other, name)):
-                        mine[7] = max(mine[7], after)
-                        if after + before > mine[4] + mine[5]:
-                            mine[4:7] = before, after, partner
-                if near and near[-1][0] == name:
-                    near[-1][7] = passage_words
+                row = _Suffix(name, at, right, left, 0 if near else passage_words, passage_words)
+                for place, other in enumerate(near):
+                    # In sorted order, suffixes further off share no more than this.
+                    other.later = after = _common(right, other.right)
+                    if not place or other.hides:
+                        row.earlier = max(row.earlier, after)
+                    if other.id != name and after + len(left) // 2 >= passage_words:
+                        before = _common(left, other.left)
+                        if before + after >= passage_words:
+                            row.add(before, after, other.id)
+                            other.add(before, after, name)
+                if near and near[-1].id == name:
                     done.append(near.pop())
+                    row.hides = True
                 near.append(row)
                 if len(near) > NEIGHBOURS:
                     done.append(near.popleft())
             yield _passages(done, passage_words)
-        for row in near:
-            row[7] = passage_words
         yield _passages(near, passage_words)
 
     return run
 
 
-def _passages(rows: Iterable[list], passage_words: int) -> pa.RecordBatch:
-    """The passages among the matches, and after them the first words and the reach of the suffixes without one."""
-    found, unmatched = [], {}
-    for name, at, right, left, before, after, other, reach in rows:
-        if before + after >= passage_words:
-            found.append((name, at - before, at + after, other, None, None))
-        elif reach + len(left) // 2 >= passage_words:
-            gram = right[:2 * GRAM_WORDS]
-            unmatched[gram] = max(reach, unmatched.get(gram, 0))
-    found += [(None, None, None, None, gram, reach) for gram, reach in unmatched.items()]
+def _passages(rows: Iterable[_Suffix], passage_words: int) -> pa.RecordBatch:
+    """The passages found, and after them the first words and the reach of the suffixes that may have more."""
+    found, open_grams = [], {}
+    for row in rows:
+        if row.partner is not None:
+            found.append((row.id, row.at - row.before, row.at + row.after, row.partner, None, None))
+        reach = max(row.earlier, row.later)
+        if reach <= row.after:
+            # Only passages that begin before the stretch would add words.
+            reach = min(reach, passage_words - row.before - 1)
+        if reach + len(row.left) // 2 >= passage_words:
+            gram = row.right[:2 * GRAM_WORDS]
+            open_grams[gram] = max(reach, open_grams.get(gram, 0))
+    found += [(None, None, None, None, gram, reach) for gram, reach in open_grams.items()]
     return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(MATCH.types)], schema=MATCH)
 
 
 def _looked_up(suffixes: DataFrame, grams: DataFrame, passage_words: int) -> DataFrame:
     """Every passage of exactly ``passage_words`` words around a minimiser of ``grams`` that two documents have.
 
-    Passages with more words from the minimiser on than the gram's ``reach`` stand in one document only.
+    Passages with more words from the minimiser on than the gram's ``reach`` are known already or stand in one document only.
     """
     before, size = F.col("before"), F.lit(2 * passage_words)
     least, most = (F.lit(passage_words) - F.col("reach")).cast("int"), (F.length("left") / 2).cast("int")
@@ -202,8 +228,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     compared = suffixes.mapInArrow(_matches(passage_words), schema).checkpoint()
     across = borders.mapInArrow(_matches(passage_words), schema)
     found = compared.unionAll(across).where("gram is null").drop("gram", "reach")
-    unmatched = compared.where("gram is not null").groupBy("gram").agg(F.max("reach").alias("reach"))
-    found = found.unionAll(_looked_up(suffixes, unmatched, passage_words))
+    open_grams = compared.where("gram is not null").groupBy("gram").agg(F.max("reach").alias("reach"))
+    found = found.unionAll(_looked_up(suffixes, open_grams, passage_words))
     return _merged(found)
 
 
