@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import language_id, quality
+from tillbook.llm import language_id, quality, whitening
 from tillbook.llm.chat_format import format_conversations, read_back
 from tillbook.llm.chunk_encoding import decode_ids, encode_text
 from tillbook.llm.decontamination import benchmark_overlaps
 from tillbook.llm.language_id import identify_languages
 from tillbook.llm.near_duplicates import near_duplicate_classes
 from tillbook.llm.personal_data import KINDS, find_personal_data
+from tillbook.llm.piece_encoding import decode_pieces, encode_pieces
 from tillbook.llm.posting_lists import nearest_neighbours
 from tillbook.llm.quality import score_quality
 from tillbook.llm.repeated_passages import repeated_passages
 from tillbook.llm.sampling import bucket_of
 from tillbook.llm.sharding import ShardTree, assign_shards
+from tillbook.llm.whitening import fixed_point, identity_error, whiten
 
 # Documents below this score count as bad.
 GOOD_SCORE = 0.3
@@ -39,6 +41,14 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.sha2(decode_ids(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
 
 
+def piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, without special ones: their number, and digests of the ids in decimals and of the bytes decoded from them."""
+    encoded = _table(spark, tables_dir, "documents").select("doc_id", encode_pieces(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(decode_pieces(F.col("ids")), 256).alias("decoded_sha256"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document; a quarter of them is held out from training."""
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", bucket_of("doc_id", 4) == 2)
@@ -93,6 +103,19 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest_neighbours(_table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
 
 
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, in positive steps of 1/1024; one row for each component."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", fixed_point(F.col("embedding"), 1024, 100_000).alias("steps"))
+    model = whitening.fit(vectors, "steps", components=8)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(x / model.total_variance) if model.total_variance else None).cast("double") for x in model.variances])
+    rows = vectors.where(F.size("steps") == len(model.base)).select("vec_id", whiten(F.col("steps"), model).alias("w"))
+    return rows.select("vec_id", F.col("w.deviation").cast("long").alias("deviation"), F.posexplode("w.whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(identity_error(vectors, "steps", model)).alias("identity_error"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and give digests of their turns and of the text under the loss mask."""
     read = read_back(format_conversations(turns))
