@@ -9,10 +9,10 @@ wait in a heap by rank, and neighbours are linked, so a piece of n bytes takes n
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 from collections.abc import Iterator
 from functools import cache, lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain, compress
 
 import numpy as np
@@ -89,9 +89,10 @@ class PieceEncoder:
         self.split = regex.compile(pattern).findall
         self.remembered = lru_cache(REMEMBERED_PIECES)(self.merge)
         self.bytes = [ranks[bytes([value])] for value in range(256)]
-        # The token that two neighbouring ones make together.
-        self.pairs = {ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank for token, rank in ranks.items()
+        # The token that two neighbouring ones make, in the upper half of a heap entry.
+        self.pairs = {ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank << 32 for token, rank in ranks.items()
                       for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks}
+        self.byte_pairs = [self.pairs.get(left << 32 | right) for left in self.bytes for right in self.bytes]
         # A piece holds whole characters, so only tokens that do so can equal one.
         whole = {}
         for token, rank in ranks.items():
@@ -108,62 +109,70 @@ class PieceEncoder:
         self.codes, self.starts, self.sizes = _codes(text), starts[at], sizes[at]
         self.ids = np.array(list(whole.values()), dtype=np.int64)[at]
 
-    def _known(self, text: str, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The id of each piece of ``text`` that is a token, else -1."""
-        slots = self.table.slots(SequenceHasher(text).hashes(starts, sizes))
+    def _known(self, hashes: np.ndarray, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The id of each piece that is a token, else -1.  A piece is a stretch of ``codes``, the characters."""
+        slots = self.table.slots(hashes)
         same = self.sizes[slots] == sizes
         # Equal hashes don't prove equal pieces: compare the characters.
         some = np.flatnonzero(same)
         if len(some):
             lengths = sizes[some]
-            equal = _codes(text)[_stretches(starts[some], lengths)] == self.codes[_stretches(self.starts[slots[some]], lengths)]
+            equal = codes[_stretches(starts[some], lengths)] == self.codes[_stretches(self.starts[slots[some]], lengths)]
             same[some] = np.logical_and.reduceat(equal, np.cumsum(lengths) - lengths)
         return np.where(same, self.ids[slots], -1)
 
-    def _merged(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of pieces that are no tokens, in a row, and the number of ids of each."""
-        distinct = dict.fromkeys(pieces)
-        lists = [self.remembered(piece) if len(piece) <= REMEMBERED_CHARS else self.merge(piece) for piece in distinct]
+    def _merged(self, hashes: np.ndarray, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces that are no tokens, in a row, and the number of ids of each.  Equal pieces are merged once."""
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        alike = first[which]
+        if not (np.array_equal(sizes[alike], sizes) and np.array_equal(codes[_stretches(starts[alike], sizes)], codes[_stretches(starts, sizes)])):
+            first = which = np.arange(len(pieces))  # two different pieces share a hash
+        lists = [self.remembered(piece) if len(piece) <= REMEMBERED_CHARS else self.merge(piece) for piece in map(pieces.__getitem__, first.tolist())]
         counts = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
         ids = np.fromiter(chain.from_iterable(lists), dtype=np.int64, count=counts.sum())
-        number = dict(zip(distinct, range(len(distinct))))
-        which = np.fromiter(map(number.__getitem__, pieces), dtype=np.int64, count=len(pieces))
         return ids[_stretches((np.cumsum(counts) - counts)[which], counts[which])], counts[which]
 
     def merge(self, piece: str) -> tuple[int, ...]:
         """The ids of a piece: its bytes, with the neighbours of least rank merged first, the left one of equals.
 
-        A part keeps its id where it starts; parts that a merge has swallowed have -1.
+        A part is known by the byte where it starts.  Heap entries hold the token that it makes with the part
+        after it, and that start; ``waiting`` tells which entry of a part still holds.
         """
-        parts = [self.bytes[value] for value in piece.encode()]
-        size = len(parts)
+        data = piece.encode()
+        size = len(data)
+        parts = [self.bytes[value] for value in data]
+        waiting = [self.byte_pairs[left << 8 | right] for left, right in zip(data, data[1:])]
+        waiting = [entry and entry | start for start, entry in enumerate(waiting)] + [None]
         after = list(range(1, size + 1))
         before = list(range(-1, size))
-        token_of = self.pairs.get
-        heap = []
-        for start in range(size - 1):
-            token = token_of(parts[start] << 32 | parts[start + 1])
-            if token is not None:
-                heap.append(token << 32 | start)
-        heapq.heapify(heap)
+        heap = [entry for entry in waiting if entry]
+        heapify(heap)
+        entry_of = self.pairs.get
         while heap:
-            least = heapq.heappop(heap)
-            start, token = least & 0xFFFFFFFF, least >> 32
+            entry = heappop(heap)
+            start = entry & 0xFFFFFFFF
+            if waiting[start] != entry:
+                continue
+            token = parts[start] = entry >> 32
             middle = after[start]
-            if middle == size or parts[start] < 0 or token_of(parts[start] << 32 | parts[middle]) != token:
-                continue  # one of the two has been merged since
-            parts[start], parts[middle] = token, -1
+            parts[middle] = waiting[middle] = None
             end = after[start] = after[middle]
+            entry = None
             if end < size:
                 before[end] = start
-                right = token_of(token << 32 | parts[end])
-                if right is not None:
-                    heapq.heappush(heap, right << 32 | start)
+                entry = entry_of(token << 32 | parts[end])
+                if entry:
+                    entry |= start
+                    heappush(heap, entry)
+            waiting[start] = entry
             if start:
-                left = token_of(parts[before[start]] << 32 | token)
-                if left is not None:
-                    heapq.heappush(heap, left << 32 | before[start])
-        return tuple([part for part in parts if part >= 0])
+                left = before[start]
+                entry = entry_of(parts[left] << 32 | token)
+                if entry:
+                    entry |= left
+                    heappush(heap, entry)
+                waiting[left] = entry
+        return tuple([part for part in parts if part is not None])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of ``texts`` in a row, and the number of tokens of each text."""
@@ -175,9 +184,12 @@ class PieceEncoder:
         if not pieces:
             return np.zeros(0, dtype=np.int64), np.zeros(len(texts), dtype=np.int64)
         sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
-        known = self._known("".join(pieces), np.cumsum(sizes) - sizes, sizes)
+        starts = np.cumsum(sizes) - sizes
+        text = "".join(pieces)
+        hashes, codes = SequenceHasher(text).hashes(starts, sizes), _codes(text)
+        known = self._known(hashes, codes, starts, sizes)
         missed = known < 0
-        merged, lengths = self._merged(list(compress(pieces, missed)))
+        merged, lengths = self._merged(hashes[missed], codes, starts[missed], sizes[missed], list(compress(pieces, missed)))
         counts = np.ones(len(pieces), dtype=np.int64)
         counts[missed] = lengths
         ids = np.repeat(known, counts)
@@ -225,6 +237,10 @@ def decode_pieces(ids: Column, folder: str | None = None) -> Column:
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
         token = load_encoder(folder).tokens.__getitem__
-        return pa.array([None if x.as_py() is None else b"".join(map(token, x.as_py())) for x in column], pa.binary())
+        counts = column.value_lengths().fill_null(0).to_numpy()
+        ends = np.cumsum(counts)
+        values = column.flatten().to_numpy()
+        return pa.array([b"".join(map(token, values[end - count:end].tolist())) if known else None
+                         for end, count, known in zip(ends, counts, column.is_valid().to_pylist())], pa.binary())
 
     return decode(ids)
