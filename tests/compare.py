@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["products", "stock_levels", "shop_customers", "shop_orders", "order_lines", "personnel",
-          "salary_sheet", "raise_sheet", "punches", "roster_lines", "share_files"]
+          "salary_sheet", "raise_sheet", "punches", "roster_lines", "share_files", "order_refunds", "shift_plans", "sheet_files"]
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -21,7 +21,8 @@ def test_query_matches_sql(spark, sf001, name):
 ODD = ["i9_form_run", "form_payloads", "attendance_scan", "order_total_check", "salary_raise",
        "payroll_raise_run", "basket_pairs", "customer_rfm_scores", "revenue_rollup",
        "oncall_absent_days", "share_duplicate_content", "daily_product_units_stream",
-       "pending_balance_stream", "employee_master_upsert"]
+       "pending_balance_stream", "employee_master_upsert", "receivables_history", "refund_reconcile",
+       "forecast_backtest", "schedule_adherence", "employee_directory", "form_completeness_check"]
 
 
 @pytest.mark.parametrize("name", ODD)

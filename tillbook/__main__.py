@@ -12,17 +12,18 @@ import inspect
 
 from tillbook.operators import forms as form_ops
 from tillbook.operators import payroll as payroll_ops
-from tillbook.operators import personnel_checks, share, sketches
+from tillbook.operators import directory, forecasts, personnel_checks, receivables, schedules, share, sketches
 from tillbook.operators import retail as retail_ops
 from tillbook.operators import workforce as workforce_ops
-from tillbook.plans import forms, payroll, retail, workforce
+from tillbook.plans import forms, payroll, retail, sheets, workforce
 from tillbook.session import build_session
 from tillbook.sources import attendance, personnel, share as share_src
 from tillbook.sources import retail as retail_src
 from tillbook.streaming import jobs
 
-_MODULES = (forms, payroll, retail, workforce, jobs)
+_MODULES = (forms, payroll, retail, sheets, workforce, jobs)
 _DESCRIBED = (form_ops, payroll_ops, personnel_checks, share, sketches, retail_ops, workforce_ops,
+              directory, forecasts, receivables, schedules,
               attendance, personnel, share_src, retail_src)
 
 

@@ -146,3 +146,24 @@ def employee_identity_clusters(personnel: DataFrame) -> DataFrame:
     sizes = recs.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return recs.join(sizes, "label").select("record_no", F.col("label").alias("cluster_id"),
                                             "cluster_size")
+
+
+# Entries that every employment form needs, in the order in which they are reported.
+REQUIRED_ENTRIES = ["last_name", "first_name", "street", "city", "state", "zip", "birth_date", "status", "signature", "signed_date"]
+
+
+def form_completeness_check(personnel: DataFrame) -> DataFrame:
+    """Forms that lack required entries, by the record that each form was made from.
+
+    A status that matched no rule counts as missing, because its checkbox was then only assumed.  Permanent residents
+    also need their A-number, and workers authorized until a date one document of three.
+    """
+    missing = lambda name: F.coalesce(strip_ws(name), F.lit("")) == ""
+    code = status_code("status")
+    lacking = [F.when(missing(name) | (~status_matched("status") if name == "status" else F.lit(False)), name) for name in REQUIRED_ENTRIES]
+    lacking.append(F.when((code == "CB_3") & missing("a_number"), "a_number"))
+    no_document = missing("a_number") & missing("i94_number") & (missing("passport") | missing("country"))
+    lacking.append(F.when((code == "CB_4") & no_document, "document"))
+    return (kept_records(personnel).select("file_name", F.col("record_no").alias("row_id"), code.alias("status_code"), F.array_compact(F.array(*lacking)).alias("lacking"))
+            .where(F.size("lacking") > 0)
+            .select("file_name", "row_id", "status_code", F.size("lacking").alias("n_missing"), F.array_join("lacking", ", ").alias("missing")))

@@ -135,6 +135,10 @@ def personnel_quality_report(spark, base_dir):
     return checks.personnel_quality_report(_personnel(spark, base_dir))
 
 
+def form_completeness_check(spark, base_dir):
+    return checks.form_completeness_check(_personnel(spark, base_dir))
+
+
 def headcount_by_state_status(spark, base_dir):
     return checks.headcount_by_state_status(_personnel(spark, base_dir))
 

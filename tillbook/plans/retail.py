@@ -7,8 +7,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators import forecasts, receivables, sketches
 from tillbook.operators import retail as ops
-from tillbook.operators import sketches
 from tillbook.session import build_session, fresh_location
 from tillbook.sources.retail import retail_scan as _scan
 from tillbook.sources.tables import Tables
@@ -96,6 +96,20 @@ def reorder_with_trend(spark, base_dir):
     return ops.reorder_with_trend(t.stock_levels, t.order_lines, t.shop_orders)
 
 
+def forecast_backtest(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return forecasts.forecast_backtest(t.order_lines, t.shop_orders)
+
+
+def receivables_history(spark, base_dir):
+    return receivables.receivables_history(Tables(spark, base_dir).shop_orders)
+
+
+def refund_reconcile(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return receivables.refund_reconcile(t.order_refunds, t.order_lines)
+
+
 def pending_customers(spark, base_dir):
     t = Tables(spark, base_dir)
     return ops.pending_customers(t.shop_customers, t.shop_orders)

@@ -6,6 +6,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators import directory, schedules
 from tillbook.operators import share as share_ops
 from tillbook.operators import workforce as ops
 from tillbook.session import build_session, fresh_location
@@ -86,6 +87,15 @@ def oncall_absent_days(spark, base_dir):
     return ops.oncall_absent_days(_roster_rows(spark, base_dir), _attendance(spark, base_dir))
 
 
+def schedule_adherence(spark, base_dir):
+    return schedules.schedule_adherence(Tables(spark, base_dir).shift_plans, _attendance(spark, base_dir))
+
+
+def employee_directory(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return directory.employee_directory(t.salary_sheet, t.personnel, _attendance(spark, base_dir), _roster_rows(spark, base_dir))
+
+
 def document_scan(spark, base_dir):
     return share_src.document_scan(Tables(spark, base_dir).share_files)
 

@@ -43,6 +43,8 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("payment_status", _S), ("total_amount", MONEY), ("updated_at", _TS)),
     "order_lines": _schema(("order_id", _L), ("line_no", _I), ("product_id", _S),
                            ("quantity", _L), ("unit_price", MONEY)),
+    "order_refunds": _schema(("refund_id", _L), ("order_id", _L), ("line_no", _I), ("quantity", _L),
+                             ("amount", MONEY), ("refunded_at", _TS)),
     "personnel": _schema(("record_no", _L), *[(c, _S) for c in PERSONNEL_TEXT_COLUMNS],
                          ("n_cells", _I)),
     "salary_sheet": _schema(("name", _S), ("job_title", _S), ("salary", MONEY), ("email", _S)),
@@ -50,8 +52,11 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("new_salary", MONEY), ("email", _S)),
     "punches": _schema(("name", _S), ("work_date", _S), ("clock_in", _S), ("clock_out", _S),
                        ("source_file", _S), ("loaded_at", _TS)),
+    "shift_plans": _schema(("plan_id", _L), ("name", _S), ("valid_from", _D),
+                           ("days", T.ArrayType(_schema(("weekday", _S), ("start_time", _S), ("end_time", _S))))),
     "roster_lines": _schema(("source_file", _S), ("line_no", _I), ("line", _S)),
     "share_files": _schema(("path", _S), ("modified_at", _TS), ("content", T.BinaryType())),
+    "sheet_files": _schema(("path", _S), ("loaded_at", _TS), ("content", T.BinaryType())),
 }
 
 
