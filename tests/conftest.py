@@ -13,8 +13,6 @@ def spark():
     from tillbook.session import build_session
     session = build_session(master="local[4]", app_name="tillbook-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillbook-test-"))
     yield session
     session.stop()
 

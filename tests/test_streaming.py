@@ -5,16 +5,14 @@ the test; the loaders process one file per micro-batch.
 """
 
 import os
-import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from compare import compare_rows
 from tillbook.operators import personnel_checks, forms as form_ops, retail
 from tillbook.sources.attendance import attendance_scan
-from tillbook.sources.retail import current_orders
+from tillbook.sources.retail import current_orders, is_pending
 from tillbook.sources.tables import Tables
 from tillbook.streaming import loaders
 
@@ -33,9 +31,8 @@ def land(src_dir, table, dest, parts, order_by=None, replay=None):
         pq.write_table(t.slice(replay * step, step), os.path.join(dest, f"{table}-replay.parquet"))
 
 
-def run(start, *args, **kw):
-    q = start(*args, **kw)
-    q.awaitTermination()
+def run(start, *args):
+    start(*args).awaitTermination()
 
 
 def same(df_a, df_b):
@@ -46,75 +43,74 @@ def source(folder):
     return loaders.StreamSource(folder, max_files_per_trigger=1)
 
 
-def test_order_feed_in_batches_with_restart(spark, sf001, scratch, monkeypatch):
-    # Compact every second batch so that restarts and replays cross compactions.
-    monkeypatch.setattr(loaders.SnapshotTable, "COMPACT_EVERY", 2)
-    landing = os.path.join(scratch, "landing")
-    loc = os.path.join(scratch, "state")
-    land(sf001, "shop_orders", landing, 6, replay=2)
+def test_order_feed_in_batches_with_restart(spark, sf001, scratch):
+    landing, location = os.path.join(scratch, "landing"), os.path.join(scratch, "shop")
+    later = os.path.join(scratch, "later")
+    land(sf001, "shop_orders", later, 6, replay=2)
+    os.makedirs(landing)
+    files = sorted(os.listdir(later))
     # First run sees only part of the files, the restart picks up the rest.
-    keep = sorted(os.listdir(landing))
-    hidden = os.path.join(scratch, "later")
-    os.makedirs(hidden)
-    for f in keep[3:]:
-        os.replace(os.path.join(landing, f), os.path.join(hidden, f))
-    run(loaders.start_order_feed_merge, spark, source(landing), loc, with_balances=True)
-    for f in keep[3:]:
-        os.replace(os.path.join(hidden, f), os.path.join(landing, f))
-    run(loaders.start_order_feed_merge, spark, source(landing), loc, with_balances=True)
-    t = Tables(spark, sf001)
-    got = loaders.current_orders_table(spark, loc).read()
-    assert same(got, current_orders(t.shop_orders, with_versions=True)) is None
-    from tillbook.sources.retail import is_pending
-    expected = (current_orders(t.shop_orders).filter(is_pending() & F.col("customer_id").isNotNull())
+    for part in (files[:3], files[3:]):
+        for name in part:
+            os.replace(os.path.join(later, name), os.path.join(landing, name))
+        run(loaders.start_orders, spark, source(landing), location)
+    orders = Tables(spark, sf001).shop_orders
+    assert same(loaders.merged_orders(spark, location), current_orders(orders, with_versions=True)) is None
+    expected = (current_orders(orders).filter(is_pending() & F.col("customer_id").isNotNull())
                 .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_pending"),
-                                            F.coalesce(F.sum("total_amount"), F.lit(0))
-                                            .cast("decimal(18,2)").alias("pending_amount")))
-    assert same(loaders.balances_table(spark, loc).read(), expected) is None
+                                            F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(18,2)").alias("pending_amount")))
+    assert same(loaders.balances(spark, location), expected) is None
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, sf001, scratch):
+    landing, location = os.path.join(scratch, "landing"), os.path.join(scratch, "shop")
+    land(sf001, "shop_orders", landing, 3)
+    run(loaders.start_orders, spark, source(landing), location)
+    before = loaders.merged_orders(spark, location).collect()
+    # Without its commit mark, the last micro-batch counts as failed and is run again.
+    commits = os.path.join(location, "_progress", "orders", "commits")
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(commits, name))
+    run(loaders.start_orders, spark, source(landing), location)
+    assert sorted(loaders.merged_orders(spark, location).collect()) == sorted(before)
+    assert sorted(name for name in os.listdir(os.path.join(location, "orders"))) == ["batch=-1", "batch=0", "batch=1", "batch=2"]
 
 
 def test_daily_units_lines_before_orders(spark, sf001, scratch):
-    landing = os.path.join(scratch, "landing")
     # Lines land first, in several files; their orders arrive afterwards, newest first.
-    land(sf001, "order_lines", os.path.join(landing, "a"), 3)
-    land(sf001, "shop_orders", os.path.join(landing, "b"), 3, order_by=[("updated_at", "descending")])
-    loc = os.path.join(scratch, "state")
-    run(loaders.start_daily_product_units, spark, source(os.path.join(landing, "a")),
-        source(os.path.join(landing, "b")), loc)
-    got = loaders.SnapshotTable(spark, f"{loc}/daily_units", loaders.DAILY_UNITS_SCHEMA,
-                                ["order_date", "product_id"]).read()
+    land(sf001, "order_lines", os.path.join(scratch, "a"), 3, replay=1)
+    land(sf001, "shop_orders", os.path.join(scratch, "b"), 3, order_by=[("updated_at", "descending")])
+    location = os.path.join(scratch, "shop")
+    os.makedirs(os.path.join(scratch, "none"))
+    run(loaders.start_lines, spark, source(os.path.join(scratch, "a")), location)
+    run(loaders.start_orders, spark, source(os.path.join(scratch, "none")), location)
+    assert loaders.daily_units(spark, location).count() == 0
+    run(loaders.start_orders, spark, source(os.path.join(scratch, "b")), os.path.join(scratch, "shop"))
     t = Tables(spark, sf001)
-    expected = (retail.dated_lines(t.order_lines, t.shop_orders)
-                .groupBy("order_date", "product_id")
-                .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("n_lines")))
-    assert same(got, expected) is None
+    assert same(loaders.daily_units(spark, location), retail.daily_product_units(t.order_lines, t.shop_orders)) is None
 
 
 def test_attendance_load_and_master_replays(spark, sf001, scratch):
     land(sf001, "punches", os.path.join(scratch, "p"), 5, replay=1)
-    run(loaders.start_attendance_load, spark, source(os.path.join(scratch, "p")),
-        os.path.join(scratch, "att"))
-    got = loaders.SnapshotTable(spark, os.path.join(scratch, "att", "attendance"),
-                                loaders.ATTENDANCE_SCHEMA, ["name", "work_date"]).read()
-    assert same(got, attendance_scan(Tables(spark, sf001).punches)[0]) is None
+    location = os.path.join(scratch, "people")
+    run(loaders.start_attendance, spark, source(os.path.join(scratch, "p")), location)
+    clean, quarantine = attendance_scan(Tables(spark, sf001).punches)
+    assert same(loaders.attendance(spark, location), clean) is None
+    found = spark.read.parquet(f"{location}/quarantine").drop("batch").distinct()
+    assert same(found, quarantine.distinct()) is None
 
-    land(sf001, "personnel", os.path.join(scratch, "m"), 4, order_by=[("record_no", "descending")],
-         replay=0)
-    run(loaders.start_employee_master, spark, source(os.path.join(scratch, "m")),
-        os.path.join(scratch, "master"))
-    got = loaders.SnapshotTable(spark, os.path.join(scratch, "master", "employee_master"),
-                                loaders.MASTER_SCHEMA, ["email_key"]).read()
-    assert same(got, personnel_checks.employee_master(Tables(spark, sf001).personnel)) is None
+    land(sf001, "personnel", os.path.join(scratch, "m"), 4, order_by=[("record_no", "descending")], replay=0)
+    run(loaders.start_master, spark, source(os.path.join(scratch, "m")), location)
+    assert same(loaders.master(spark, location), personnel_checks.employee_master(Tables(spark, sf001).personnel)) is None
 
 
 def test_forms_incremental_equals_full_run(spark, sf001, scratch):
-    land(sf001, "personnel", os.path.join(scratch, "in"), 4, order_by=[("record_no", "ascending")],
-         replay=1)
-    loc = os.path.join(scratch, "forms")
-    run(loaders.start_form_incremental, spark, source(os.path.join(scratch, "in")), loc)
-    got = loaders.SnapshotTable(spark, os.path.join(loc, "forms"), loaders.FORMS_SCHEMA,
-                                ["file_name"]).read()
-    assert same(got, form_ops.form_run(Tables(spark, sf001).personnel)) is None
+    land(sf001, "personnel", os.path.join(scratch, "in"), 4, order_by=[("record_no", "ascending")], replay=1)
+    location = os.path.join(scratch, "people")
+    run(loaders.start_forms, spark, source(os.path.join(scratch, "in")), location)
+    personnel = Tables(spark, sf001).personnel
+    assert same(loaders.forms(spark, location), form_ops.form_run(personnel)) is None
+    assert same(spark.read.parquet(f"{location}/outcomes").drop("batch"), form_ops.form_outcomes(personnel)) is None
 
 
 def test_daily_presence_closes_days(spark, scratch):
@@ -136,50 +132,7 @@ def test_daily_presence_closes_days(spark, scratch):
         spark.createDataFrame(rows, SCHEMAS["punches"]).coalesce(1).write.parquet(
             os.path.join(landing, f"punches-{i}"))
     loc = os.path.join(scratch, "state")
-    run(loaders.start_attendance_daily, spark, source(landing), loc)
+    run(loaders.start_presence, spark, source(landing), loc)
     got = {r.work_date.isoformat(): (r.present, r.late, r.missing_out)
-           for r in loaders.SnapshotTable(spark, os.path.join(loc, "daily"),
-                                          loaders.DAILY_PRESENCE_SCHEMA, ["work_date"]).read().collect()}
+           for r in loaders.presence(spark, loc).collect()}
     assert got == {"2024-03-04": (2, 2, 1), "2024-03-05": (1, 0, 0)}
-
-
-def test_snapshot_table_logs_compaction_and_deletes(spark, scratch):
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
-    table = loaders.SnapshotTable(spark, os.path.join(scratch, "t"), schema, ["k"], compact_every=2)
-    expected = {}
-    held = []
-
-    def change(b, *gone):
-        """Batch ``b`` sets three keys and deletes others."""
-        rows = [(k, f"b{b}") for k in range(b, b + 3)] + [(k, None) for k in gone]
-        table.upsert(spark.createDataFrame(rows, schema), b, deleted=F.col("v").isNull())
-        return rows
-
-    for b in range(7):
-        held.append((b, table.read(before=b)))
-        for k, v in change(b, b - 1):
-            expected[k] = v
-        expected = {k: v for k, v in expected.items() if v}
-        assert dict((r.k, r.v) for r in table.read().collect()) == expected
-    # A view taken before the last batch is still readable after later compactions.
-    b, view = held[-1]
-    assert view.count() >= 1
-    # Replaying a batch with the same input leaves the same table.
-    change(6, 5)
-    assert dict((r.k, r.v) for r in table.read().collect()) == expected
-    # Replaying a batch that compacts (5) rebuilds its base from the logs, not from itself.
-    change(5, 4)
-    assert dict((r.k, r.v) for r in table.read(before=6).collect()) == {5: "b5", 6: "b5", 7: "b5"}
-
-
-def test_a_small_batch_reads_only_the_ranges_it_touches(spark, scratch):
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
-    table = loaders.SnapshotTable(spark, os.path.join(scratch, "t"), schema, ["k"], compact_every=3, key_range="k div 10")
-    for b in range(5):
-        table.upsert(spark.range(b * 10, b * 10 + 20).select(F.col("id").alias("k"), F.lit(f"b{b}").alias("v")), b)
-    table.upsert(spark.createDataFrame([(None, "none")], schema), 5)
-    read = table.read(touching=spark.createDataFrame([(31,), (None,)], "k long"))
-    assert {(r.k, r.v) for r in read.collect()} == {(k, "b3") for k in range(30, 40)} | {(None, "none")}
-    plan = read._jdf.queryExecution().executedPlan().toString()
-    filters = re.findall(r"PartitionFilters: \[range#\d+L IN \(([-\d,]+)\)", plan)
-    assert len(filters) == plan.count("FileScan parquet") > 0 and all(set(f.split(",")) == {"3", "-1"} for f in filters)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.sources.retail import distinct_lines, is_pending, line_amount
+from tillbook.sources.retail import current_orders, distinct_lines, is_pending, line_amount
 
 MONEY18 = "decimal(18,2)"
 _DAY_MICROS = 86_400_000_000
@@ -16,6 +16,13 @@ def month_of(instant: str) -> Column:
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(instant) / _DAY_MICROS).cast("int")), "month")
 
 
+def pending_balances(shop_orders: DataFrame) -> DataFrame:
+    """Number and amount of the orders that each customer still has to pay."""
+    owed = current_orders(shop_orders, {"customer_id": F.col("customer_id"), "total_amount": F.col("total_amount"), "pending": is_pending()})
+    return owed.where("pending AND customer_id IS NOT NULL").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_pending"), F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY18).alias("pending_amount"))
+
+
 def receivables_history(shop_orders: DataFrame) -> DataFrame:
     """Orders awaiting payment at the end of each month, by the versions written until then.
 

@@ -165,6 +165,12 @@ def days_of_cover(stock_levels: DataFrame, order_lines: DataFrame,
         .cast("double").alias("days_to_reorder"))
 
 
+def daily_product_units(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Units and lines per order day and product."""
+    return (dated_lines(order_lines, shop_orders).groupBy("order_date", "product_id")
+            .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("n_lines")))
+
+
 def product_running_units(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Daily units per product and the running total to date.
 

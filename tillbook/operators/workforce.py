@@ -55,6 +55,13 @@ def attendance_summary(attendance: DataFrame) -> DataFrame:
                  F.count_if(F.coalesce(early_flag(), F.lit(False))).alias("early_days")))
 
 
+def daily_presence(attendance: DataFrame) -> DataFrame:
+    """People present, late and without clock-out on each day."""
+    return attendance.groupBy("work_date").agg(
+        F.count(F.lit(1)).alias("present"), F.count_if(F.coalesce(late_flag(), F.lit(False))).alias("late"),
+        F.count_if(F.col("clock_out").isNull()).alias("missing_out"))
+
+
 def weekly_overtime(attendance: DataFrame) -> DataFrame:
     """Minutes per person and week (Monday start) and the minutes above forty hours."""
     weekly = (attendance.groupBy("name", week_start("work_date").alias("week_start"))

@@ -50,9 +50,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder where jobs cut lineage and keep streaming state.
 
     This is ``spark.checkpoint.dir`` as the cluster names it.  Only a local
-    session (a laptop or a test) without one gets a fresh folder, which is
-    then registered as its checkpoint folder; on a cluster a machine-local
-    folder would be lost with its executor, so the setting is required.
+    session (a laptop or a test) without one gets a fresh folder, which then
+    is its checkpoint folder; on a cluster a machine-local folder would be
+    lost with its executor, so the setting is required.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -62,10 +62,8 @@ def shared_dir(spark: SparkSession) -> str:
         return sc_dir.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    made = tempfile.mkdtemp(prefix="tillbook-")
-    spark.sparkContext.setCheckpointDir(made)
-    spark.conf.set("spark.checkpoint.dir", made)
-    return made
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_location(spark: SparkSession, purpose: str) -> str:

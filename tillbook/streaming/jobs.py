@@ -2,7 +2,7 @@
 
 Each function starts its streaming loader on the table files of ``base_dir``
 with an ``availableNow`` trigger (everything present is processed, then the
-query stops), waits for it and returns the maintained table.  State and
+query stops), waits for it and returns the table read from what was taken in.  State and
 output go to a fresh folder under the session's shared checkpoint folder.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.session import fresh_location
 from tillbook.sources.tables import table_path
 from tillbook.streaming import loaders
-from tillbook.streaming.snapshot import SnapshotTable
 
 
 def _source(spark: SparkSession, base_dir: str, table: str) -> loaders.StreamSource:
@@ -25,57 +24,53 @@ def _source(spark: SparkSession, base_dir: str, table: str) -> loaders.StreamSou
     return loaders.StreamSource(base_dir, file_glob=f"{table}.parquet")
 
 
-def _final(spark: SparkSession, location: str, name: str, schema, keys) -> DataFrame:
-    return SnapshotTable(spark, f"{location}/{name}", schema, keys).read()
-
-
 def order_feed_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current orders (newest version per order, with version counts) from the order feed."""
-    loc = fresh_location(spark, "order-feed")
-    loaders.start_order_feed_merge(spark, _source(spark, base_dir, "shop_orders"), loc).awaitTermination()
-    return loaders.current_orders_table(spark, loc).read()
+    location = fresh_location(spark, "order-feed")
+    loaders.start_orders(spark, _source(spark, base_dir, "shop_orders"), location).awaitTermination()
+    return loaders.merged_orders(spark, location)
 
 
 def pending_balance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open pending-payment count and amount per customer, kept from the order feed."""
-    loc = fresh_location(spark, "pending-balance")
-    loaders.start_order_feed_merge(spark, _source(spark, base_dir, "shop_orders"), loc,
-                                   with_balances=True).awaitTermination()
-    return loaders.balances_table(spark, loc).read()
+    location = fresh_location(spark, "pending-balance")
+    loaders.start_orders(spark, _source(spark, base_dir, "shop_orders"), location).awaitTermination()
+    return loaders.balances(spark, location)
 
 
 def daily_product_units_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units and lines per order day and product, from the line and order streams."""
-    loc = fresh_location(spark, "daily-units")
-    loaders.start_daily_product_units(spark, _source(spark, base_dir, "order_lines"),
-                                      _source(spark, base_dir, "shop_orders"), loc).awaitTermination()
-    return _final(spark, loc, "daily_units", loaders.DAILY_UNITS_SCHEMA,
-                  ["order_date", "product_id"])
+    location = fresh_location(spark, "daily-units")
+    running = [loaders.start_lines(spark, _source(spark, base_dir, "order_lines"), location),
+               loaders.start_orders(spark, _source(spark, base_dir, "shop_orders"), location)]
+    for query in running:
+        query.awaitTermination()
+    return loaders.daily_units(spark, location)
 
 
 def attendance_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean attendance table, loaded file by file."""
-    loc = fresh_location(spark, "attendance-load")
-    loaders.start_attendance_load(spark, _source(spark, base_dir, "punches"), loc).awaitTermination()
-    return _final(spark, loc, "attendance", loaders.ATTENDANCE_SCHEMA, ["name", "work_date"])
+    location = fresh_location(spark, "attendance-load")
+    loaders.start_attendance(spark, _source(spark, base_dir, "punches"), location).awaitTermination()
+    return loaders.attendance(spark, location)
 
 
 def attendance_daily_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Presence, lateness and missing clock-outs per day, each day closing three days after it."""
-    loc = fresh_location(spark, "attendance-daily")
-    loaders.start_attendance_daily(spark, _source(spark, base_dir, "punches"), loc).awaitTermination()
-    return _final(spark, loc, "daily", loaders.DAILY_PRESENCE_SCHEMA, ["work_date"])
+    location = fresh_location(spark, "attendance-daily")
+    loaders.start_presence(spark, _source(spark, base_dir, "punches"), location).awaitTermination()
+    return loaders.presence(spark, location)
 
 
 def i9_form_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     """The forms table kept equal to a full form run as sheet batches arrive."""
-    loc = fresh_location(spark, "form-incremental")
-    loaders.start_form_incremental(spark, _source(spark, base_dir, "personnel"), loc).awaitTermination()
-    return _final(spark, loc, "forms", loaders.FORMS_SCHEMA, ["file_name"])
+    location = fresh_location(spark, "form-incremental")
+    loaders.start_forms(spark, _source(spark, base_dir, "personnel"), location).awaitTermination()
+    return loaders.forms(spark, location)
 
 
 def employee_master_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employee master keyed by normalized email, newest record winning."""
-    loc = fresh_location(spark, "employee-master")
-    loaders.start_employee_master(spark, _source(spark, base_dir, "personnel"), loc).awaitTermination()
-    return _final(spark, loc, "employee_master", loaders.MASTER_SCHEMA, ["email_key"])
+    location = fresh_location(spark, "employee-master")
+    loaders.start_master(spark, _source(spark, base_dir, "personnel"), location).awaitTermination()
+    return loaders.master(spark, location)

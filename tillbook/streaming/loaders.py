@@ -1,24 +1,18 @@
-"""Structured Streaming jobs that keep back-office tables current as files land.
-
-Every job follows one pattern:
-
-1. ``readStream`` picks up each new Parquet file of a landing folder exactly
-   once (progress lives in the query checkpoint);
-2. rows are cleaned with the same column expressions as the batch jobs;
-3. a stateful streaming operator (de-duplication, ``max(struct)`` per key)
-   absorbs repeats and out-of-order versions, so an older version arriving
-   late can never win;
-4. ``foreachBatch`` upserts the changed keys into a keyed table kept as a
-   change log with compaction (``SnapshotTable``); each batch writes only
-   its changes and reads only the key ranges it touches, and a replayed
-   micro-batch rewrites the same log.
-
-All state and tables live under one folder (``location``); restarting a job
-with the same location resumes where it stopped.
+"""Structured Streaming jobs that take in back-office files as they land.
+
+Every loader follows one pattern.  ``readStream`` picks up each new Parquet file of a landing folder exactly
+once; progress lives in the query's checkpoint.  Each micro-batch is cleaned, reduced to one row per key where
+that loses nothing, and appended as plain Parquet under ``<location>/<table>/batch=<id>``.  A batch that
+is run again after a failure replaces its own folder with the same rows.
+
+The tables are read by the functions named like them.  They take the newest row per key with the aggregations
+of the batch jobs, by the rows' own times and numbers.  So files may arrive in any order and more than
+once, and no state grows in the stream.  A loader that starts again with the same location resumes where it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.dates import iso_date
 from tillbook.functions.status import status_code, status_matched
-from tillbook.functions.text import email_key, form_file_name
-from tillbook.operators.forms import payload_column
-from tillbook.sources.attendance import clean_punch_columns, winner_struct
-from tillbook.sources.personnel import EXPECTED_CELLS, row_problem, well_formed, well_formed_stored
-from tillbook.sources.retail import ORDER_COLUMNS, distinct_lines, is_pending
+from tillbook.functions.text import form_file_name
+from tillbook.operators import personnel_checks
+from tillbook.operators.forms import form_outcomes, payload_column, with_status
+from tillbook.operators.receivables import pending_balances
+from tillbook.operators.retail import daily_product_units
+from tillbook.operators.workforce import daily_presence
+from tillbook.sources.attendance import attendance_scan, latest_per_person_day
+from tillbook.sources.personnel import well_formed
+from tillbook.sources.retail import current_orders, distinct_lines
 from tillbook.sources.tables import SCHEMAS, read_stream
-from tillbook.streaming.snapshot import SnapshotTable
+
+# A day's attendance is closed so many days after it.
+CLOSE_AFTER_DAYS = 3
 
 
 @dataclass
@@ -47,363 +48,130 @@ class StreamSource:
         return read_stream(spark, self.folder, table, self.file_glob, self.max_files_per_trigger)
 
 
-def _start(df: DataFrame, location: str, handler, mode: str = "update",
-           available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Run ``handler(batch, batch_id)`` on every micro-batch, staged as a plain table."""
-
-    def staged(batch: DataFrame, batch_id: int) -> None:
-        handler(_stage(batch, location, batch_id), batch_id)
-        _unstage(batch.sparkSession, location, batch_id)
-
-    writer = (df.writeStream.outputMode(mode).foreachBatch(staged)
-              .option("checkpointLocation", f"{location}/_checkpoint"))
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds")
-    return writer.start()
-
-
-def _staging_path(location: str, batch_id: int) -> str:
-    return f"{location}/_staging/b{batch_id:012d}"
-
-
-def _stage(batch: DataFrame, location: str, batch_id: int) -> DataFrame:
-    """Write a micro-batch to ``<location>/_staging`` and read it back.
-
-    The staged copy is a plain batch table, safe to join with itself and to
-    read several times; a replayed batch overwrites its own staging folder.
-    """
-    path = _staging_path(location, batch_id)
-    batch.write.mode("overwrite").parquet(path)
-    return batch.sparkSession.read.schema(batch.schema).parquet(path)
-
-
-def _unstage(spark: SparkSession, location: str, batch_id: int) -> None:
-    """Remove the staging folder this run wrote for a batch whose outputs are written."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(_staging_path(location, batch_id))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
-        fs.delete(path, True)
-
-
 def _schema(*fields) -> T.StructType:
-    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+    return T.StructType([T.StructField(name, kind, True) for name, kind in fields])
 
 
-# Ids that one partition of a keyed table holds; new orders have neighbouring ids.
-IDS_PER_RANGE = 1_000_000
+_STRING, _LONG, _DATE = T.StringType(), T.LongType(), T.DateType()
+ATTENDANCE = _schema(("name", _STRING), ("work_date", _DATE), ("clock_in", _STRING), ("clock_out", _STRING),
+                     ("source_file", _STRING), ("loaded_at", T.TimestampType()))
+FORMS = _schema(("file_name", _STRING), ("row_id", _LONG), ("n_records", _LONG), ("status_code", _STRING),
+                ("status_matched", T.BooleanType()), ("payload", _STRING))
+RECORDS = _schema(("record_no", _LONG), ("first_name", _STRING), ("last_name", _STRING), ("email", _STRING), ("status", _STRING), ("n_cells", T.IntegerType()))
+OUTCOMES = _schema(("record_no", _LONG), ("ok", T.BooleanType()), ("reason", _STRING))
 
 
-def _id_range(column: str) -> str:
-    return f"{column} div {IDS_PER_RANGE}"
+def _appended(spark: SparkSession, location: str, table: str, schema: T.StructType) -> DataFrame:
+    """All rows appended to a table so far, with the ``batch`` that brought them."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", _LONG)])).parquet(f"{location}/{table}")
 
 
-def _month(column: str) -> str:
-    return f"year({column}) * 12 + month({column})"
+def _start(stream: DataFrame, location: str, name: str, tables: dict[str, T.StructType],
+           rows_of: Callable[[DataFrame, int], dict[str, DataFrame]], available_now: bool) -> StreamingQuery:
+    """Append what ``rows_of`` makes of each micro-batch to ``tables`` under ``location``."""
+    for table, schema in tables.items():  # a table can be read before anything has landed
+        stream.sparkSession.createDataFrame([], schema).write.mode("overwrite").parquet(f"{location}/{table}/batch=-1")
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        for table, rows in rows_of(batch, batch_id).items():
+            rows.write.mode("overwrite").parquet(f"{location}/{table}/batch={batch_id}")
 
-def _add_sums(table: SnapshotTable, changes: DataFrame, batch_id: int, count: str) -> None:
-    """Add ``changes`` to the sums that a keyed table holds; rows whose ``count`` gets to zero are removed."""
-    sums = lambda rows: rows.groupBy(*table.keys).agg(
-        *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in table.schema.fields if f.name not in table.keys],
-        F.bool_or("_changed").alias("_changed"))
-    changes = sums(changes.withColumn("_changed", F.lit(True))).persist()
-    try:
-        held = table.read(before=batch_id, touching=changes).withColumn("_changed", F.lit(False))
-        table.upsert(sums(held.unionByName(changes)).filter("_changed"), batch_id, deleted=F.col(count) == 0)
-    finally:
-        changes.unpersist()
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", f"{location}/_progress/{name}")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
-def _of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """The rows of the given orders; a null order id is an id like any other."""
-    ids = orders.select(F.col("order_id").alias("_id")).distinct()
-    return rows.join(ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi")
+# ---------------------------------------------------------------- orders and lines
 
 
-# ---------------------------------------------------------------- order feed
+def start_orders(spark: SparkSession, source: StreamSource, location: str, available_now: bool = True) -> StreamingQuery:
+    """Take in the order change feed; exact repeats within a micro-batch are dropped."""
+    return _start(source.read(spark, "shop_orders"), location, "orders", {"orders": SCHEMAS["shop_orders"]},
+                  lambda batch, _: {"orders": batch.distinct()}, available_now)
 
-CURRENT_ORDERS_SCHEMA = T.StructType(list(SCHEMAS["shop_orders"].fields)
-                                     + [T.StructField("n_versions", T.LongType())])
-BALANCE_SCHEMA = _schema(("customer_id", T.LongType()), ("n_pending", T.LongType()),
-                         ("pending_amount", T.DecimalType(18, 2)))
 
+def start_lines(spark: SparkSession, source: StreamSource, location: str, available_now: bool = True) -> StreamingQuery:
+    """Take in order lines, which may arrive before their orders."""
+    return _start(source.read(spark, "order_lines"), location, "lines", {"lines": SCHEMAS["order_lines"]},
+                  lambda batch, _: {"lines": distinct_lines(batch)}, available_now)
 
-def _order_versions(stream: DataFrame) -> DataFrame:
-    """Per order: the newest version seen so far and how many distinct versions."""
-    rest = [c for c in ORDER_COLUMNS if c not in ("order_id", "updated_at")]
-    return (stream.dropDuplicates(["order_id", "updated_at"])
-            .groupBy("order_id")
-            .agg(F.max(F.struct("updated_at", *rest)).alias("_v"),
-                 F.count(F.lit(1)).alias("n_versions"))
-            .select("order_id", *[F.col(f"_v.{c}").alias(c) for c in ORDER_COLUMNS[1:]],
-                    "n_versions"))
 
+def merged_orders(spark: SparkSession, location: str) -> DataFrame:
+    """The newest version of every order taken in, and how many versions there were."""
+    return current_orders(_appended(spark, location, "orders", SCHEMAS["shop_orders"]), with_versions=True)
 
-def current_orders_table(spark: SparkSession, location: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{location}/current_orders", CURRENT_ORDERS_SCHEMA, ["order_id"],
-                         key_range=_id_range("order_id"))
 
+def balances(spark: SparkSession, location: str) -> DataFrame:
+    """Open pending payments per customer, by the newest version of each order."""
+    return pending_balances(_appended(spark, location, "orders", SCHEMAS["shop_orders"]))
 
-def balances_table(spark: SparkSession, location: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{location}/pending_balances", BALANCE_SCHEMA, ["customer_id"],
-                         key_range=_id_range("customer_id"))
 
+def daily_units(spark: SparkSession, location: str) -> DataFrame:
+    """Units and lines per order day and product; a line counts once its order is there."""
+    return daily_product_units(_appended(spark, location, "lines", SCHEMAS["order_lines"]), _appended(spark, location, "orders", SCHEMAS["shop_orders"]))
 
-def start_order_feed_merge(spark: SparkSession, source: StreamSource, location: str,
-                           with_balances: bool = False, available_now: bool = True) -> StreamingQuery:
-    """Merge the order change feed into ``current_orders`` (and pending balances).
-
-    Balances change by the difference that the batch makes: what its orders owed
-    before it is taken off, what they owe now is added.
-    """
-    orders = current_orders_table(spark, location)
-    balances = balances_table(spark, location)
-
-    def owed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.filter(is_pending() & F.col("customer_id").isNotNull()).select(
-            "customer_id", F.lit(sign).alias("n_pending"),
-            (F.coalesce("total_amount", F.lit(0)) * sign).alias("pending_amount"))
-
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        if with_balances:
-            before = _of_orders(orders.read(before=batch_id, touching=updated), updated)
-            _add_sums(balances, owed(updated, 1).unionByName(owed(before, -1)), batch_id, "n_pending")
-        orders.upsert(updated, batch_id)
-
-    stream = source.read(spark, "shop_orders")
-    return _start(_order_versions(stream), location, handle, available_now=available_now)
 
+# ---------------------------------------------------------------- attendance
 
-# ---------------------------------------------------------------- daily units per product
 
-LINES_SCHEMA = SCHEMAS["order_lines"]
-ORDER_DATES_SCHEMA = _schema(("order_id", T.LongType()), ("updated_at", T.TimestampType()),
-                             ("order_date", T.DateType()))
-DAILY_UNITS_SCHEMA = _schema(("order_date", T.DateType()), ("product_id", T.StringType()),
-                             ("units", T.LongType()), ("n_lines", T.LongType()))
+def start_attendance(spark: SparkSession, source: StreamSource, location: str, available_now: bool = True) -> StreamingQuery:
+    """Take in attendance files: one row per person and day of a micro-batch; impossible dates go to a quarantine."""
+    quarantine = _schema(("source_file", _STRING), ("work_date", _STRING), ("name", _STRING), ("reason", _STRING))
+    return _start(source.read(spark, "punches"), location, "attendance", {"attendance": ATTENDANCE, "quarantine": quarantine},
+                  lambda batch, _: dict(zip(("attendance", "quarantine"), attendance_scan(batch))), available_now)
 
 
-def start_daily_product_units(spark: SparkSession, lines_source: StreamSource,
-                              orders_source: StreamSource, location: str,
-                              available_now: bool = True) -> StreamingQuery:
-    """Units per (order_date, product) kept current from two streams: lines and orders.
+def attendance(spark: SparkSession, location: str) -> DataFrame:
+    """The clean attendance table: late files and corrections replace earlier rows, whenever they arrive."""
+    return latest_per_person_day(_appended(spark, location, "attendance", ATTENDANCE))
 
-    Lines wait (in the ``lines`` table) until their order arrives; a new order
-    version may move its lines to another day.  Each batch takes the lines of the
-    affected orders off the day they had before and adds them to the day they have
-    now: an incremental view, never a full recount.
-    """
-    # Copies of a line agree in every column, so all of them are the key.
-    lines_t = SnapshotTable(spark, f"{location}/lines", LINES_SCHEMA, LINES_SCHEMA.fieldNames(),
-                            key_range=_id_range("order_id"))
-    dates_t = SnapshotTable(spark, f"{location}/order_dates", ORDER_DATES_SCHEMA, ["order_id"],
-                            key_range=_id_range("order_id"))
-    daily_t = SnapshotTable(spark, f"{location}/daily_units", DAILY_UNITS_SCHEMA,
-                            ["order_date", "product_id"], key_range=_month("order_date"))
-
-    common = ["kind", "order_id", "line_no", "product_id", "quantity", "unit_price",
-              "updated_at", "order_date"]
-    lines_s = lines_source.read(spark, "order_lines").select(
-        F.lit("line").alias("kind"), "order_id", "line_no", "product_id", "quantity",
-        "unit_price", F.lit(None).cast("timestamp").alias("updated_at"),
-        F.lit(None).cast("date").alias("order_date"))
-    orders_s = orders_source.read(spark, "shop_orders").select(
-        F.lit("order").alias("kind"), "order_id", F.lit(None).cast("int").alias("line_no"),
-        F.lit(None).cast("string").alias("product_id"), F.lit(None).cast("long").alias("quantity"),
-        F.lit(None).cast("decimal(12,2)").alias("unit_price"), "updated_at", "order_date")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = distinct_lines(batch.filter("kind = 'line'"))
-        versions = batch.filter("kind = 'order'").select("order_id", "updated_at", "order_date")
-        old_lines = _of_orders(lines_t.read(before=batch_id, touching=batch), batch)
-        old_dates = _of_orders(dates_t.read(before=batch_id, touching=batch), batch)
-        # Each order's date as it was and as it is now.
-        old = F.col("_old")
-        dates = (old_dates.withColumn("_old", F.lit(True)).unionByName(versions.withColumn("_old", F.lit(False)))
-                 .groupBy("order_id")
-                 .agg(F.max(F.struct("updated_at", "order_date")).alias("_now"),
-                      F.max(F.when(old, F.struct("updated_at", "order_date"))).alias("_before"))
-                 .persist())
-        # Lines that the batch repeats were counted before and still are.
-        counted = (old_lines.withColumn("_old", F.lit(True)).unionByName(lines.withColumn("_old", F.lit(False)))
-                   .filter("product_id is not null and quantity is not null")
-                   .groupBy(*LINES_SCHEMA.fieldNames()).agg(F.bool_or("_old").alias("_old")).join(dates, "order_id"))
-
-        def units(rows: DataFrame, version: str, sign: int) -> DataFrame:
-            return rows.select(F.col(f"{version}.order_date").alias("order_date"), "product_id",
-                               (F.col("quantity") * sign).alias("units"), F.lit(sign).alias("n_lines"))
-
-        try:
-            before = units(counted.filter("_old and _before is not null"), "_before", -1)
-            _add_sums(daily_t, units(counted, "_now", 1).unionByName(before), batch_id, "n_lines")
-            lines_t.upsert(lines, batch_id)
-            dates_t.upsert(dates.select("order_id", "_now.updated_at", "_now.order_date"), batch_id)
-        finally:
-            dates.unpersist()
-
-    stream = lines_s.select(*common).unionByName(orders_s.select(*common))
-    return _start(stream, location, handle, mode="append", available_now=available_now)
 
+def start_presence(spark: SparkSession, source: StreamSource, location: str, available_now: bool = True) -> StreamingQuery:
+    """Take in attendance rows that were loaded before their day closed, midnight UTC three days after it; others are dropped."""
+    closes = F.timestamp_seconds((F.unix_date(iso_date("work_date")) + CLOSE_AFTER_DAYS).cast("long") * 86400)
+    in_time = lambda batch, _: {"presence": attendance_scan(batch.where(F.col("loaded_at") < closes))[0]}
+    return _start(source.read(spark, "punches"), location, "presence", {"presence": ATTENDANCE}, in_time, available_now)
 
-# ---------------------------------------------------------------- attendance
 
-ATTENDANCE_SCHEMA = _schema(("name", T.StringType()), ("work_date", T.DateType()),
-                            ("clock_in", T.StringType()), ("clock_out", T.StringType()),
-                            ("source_file", T.StringType()), ("loaded_at", T.TimestampType()))
-DAILY_PRESENCE_SCHEMA = _schema(("work_date", T.DateType()), ("present", T.LongType()),
-                                ("late", T.LongType()), ("missing_out", T.LongType()))
+def presence(spark: SparkSession, location: str) -> DataFrame:
+    """People present, late and without clock-out on each day."""
+    return daily_presence(latest_per_person_day(_appended(spark, location, "presence", ATTENDANCE)))
 
 
-def _person_day_winners(cleaned: DataFrame) -> DataFrame:
-    return (cleaned.groupBy("name", "work_date").agg(F.max(winner_struct()).alias("_w"))
-            .select("name", "work_date", F.col("_w.clock_in").alias("clock_in"),
-                    F.col("_w.clock_out").alias("clock_out"),
-                    F.col("_w.source_file").alias("source_file"),
-                    F.col("_w.loaded_at").alias("loaded_at")))
+# ---------------------------------------------------------------- personnel
 
 
-def start_attendance_load(spark: SparkSession, source: StreamSource, location: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Keep the clean attendance table current; impossible dates go to a quarantine.
+def start_forms(spark: SparkSession, source: StreamSource, location: str, available_now: bool = True) -> StreamingQuery:
+    """Make employment forms of personnel records as they arrive, numbered above all earlier ones.
 
-    The streaming state holds the winning row of every person-day, so a late
-    backfill or correction replaces the earlier row while an older row
-    arriving later never does.
+    Records up to the greatest number seen in earlier micro-batches have been handled and are skipped.  For each
+    file name a micro-batch appends the form of its last record, and how many records had that name.
     """
-    table = SnapshotTable(spark, f"{location}/attendance", ATTENDANCE_SCHEMA, ["name", "work_date"])
-    cleaned = clean_punch_columns(source.read(spark, "punches"))
-    winners = _person_day_winners(cleaned.filter(F.col("work_date").isNotNull()).drop("_raw_date"))
-
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        table.upsert(updated, batch_id)
-
-    q = _start(winners, location, handle, available_now=available_now)
-    bad = (cleaned.filter(F.col("work_date").isNull())
-           .select("source_file", F.col("_raw_date").alias("work_date"), "name",
-                   F.lit("impossible date").alias("reason")))
-    bad_writer = (bad.writeStream.format("parquet").option("path", f"{location}/quarantine")
-                  .option("checkpointLocation", f"{location}/_checkpoint_quarantine"))
-    if available_now:
-        bad_writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        bad_writer.start()
-    return q
-
-
-def start_attendance_daily(spark: SparkSession, source: StreamSource, location: str,
-                           close_after_days: int = 3, start: str = "09:00",
-                           available_now: bool = True) -> StreamingQuery:
-    """Per-day presence, lateness and missing clock-outs; a day closes three days after it.
-
-    Rows loaded at or after midnight UTC of ``work_date + close_after_days``
-    are dropped, so late backfills and corrections never change a closed day.
-    """
-    persons = SnapshotTable(spark, f"{location}/person_days", ATTENDANCE_SCHEMA,
-                            ["name", "work_date"], key_range=_month("work_date"))
-    daily = SnapshotTable(spark, f"{location}/daily", DAILY_PRESENCE_SCHEMA, ["work_date"])
-    cleaned = clean_punch_columns(source.read(spark, "punches")).filter(
-        F.col("work_date").isNotNull()).drop("_raw_date")
-    # Midnight UTC at the start of work_date + close_after_days, whatever the session zone.
-    closes = F.timestamp_seconds((F.unix_date("work_date") + close_after_days).cast("long") * 86400)
-    winners = _person_day_winners(cleaned.filter(F.col("loaded_at") < closes))
-
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        persons.upsert(updated, batch_id)
-        days = updated.select("work_date").distinct()
-        now = persons.read(before=batch_id + 1, touching=days).join(days, "work_date", "left_semi")
-        counts = (now.groupBy("work_date")
-                  .agg(F.count_distinct("name").alias("present"),
-                       F.count_if(F.coalesce(F.col("clock_in") > F.lit(start), F.lit(False)))
-                       .alias("late"),
-                       F.count_if(F.col("clock_out").isNull()).alias("missing_out")))
-        daily.upsert(counts, batch_id)
-
-    return _start(winners, location, handle, available_now=available_now)
+    def rows_of(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        seen = _appended(spark, location, "outcomes", OUTCOMES).where(F.col("batch") < batch_id).agg(F.max("record_no")).first()[0]
+        fresh = batch if seen is None else batch.where(F.col("record_no") > seen)
+        records = well_formed(fresh).withColumn("file_name", form_file_name())
+        names = records.groupBy("file_name").agg(F.max("record_no").alias("row_id"), F.count(F.lit(1)).alias("n_records"))
+        last = records.withColumnRenamed("record_no", "row_id").join(names, ["file_name", "row_id"])
+        forms = with_status(last).select("file_name", "row_id", "n_records", F.col("_code").alias("status_code"),
+                                         status_matched("status").alias("status_matched"), payload_column().alias("payload"))
+        return {"forms": forms, "outcomes": form_outcomes(fresh)}
 
+    return _start(source.read(spark, "personnel"), location, "forms", {"forms": FORMS, "outcomes": OUTCOMES}, rows_of, available_now)
 
-# ---------------------------------------------------------------- personnel
 
-FORMS_SCHEMA = _schema(("file_name", T.StringType()), ("row_id", T.LongType()),
-                       ("n_records", T.LongType()), ("status_code", T.StringType()),
-                       ("status_matched", T.BooleanType()), ("payload", T.StringType()))
-PROGRESS_SCHEMA = _schema(("stream", T.StringType()), ("last_record_no", T.LongType()))
-MASTER_SCHEMA = _schema(("email_key", T.StringType()), ("record_no", T.LongType()),
-                        ("first_name", T.StringType()), ("last_name", T.StringType()),
-                        ("status", T.StringType()), ("n_versions", T.LongType()))
+def forms(spark: SparkSession, location: str) -> DataFrame:
+    """One form per file name, of its last record, with the number of records that had the name."""
+    kept = [F.max_by(name, "row_id").alias(name) for name in ("status_code", "status_matched", "payload")]
+    return (_appended(spark, location, "forms", FORMS).groupBy("file_name")
+            .agg(F.max("row_id").alias("row_id"), F.sum("n_records").alias("n_records"), *kept))
 
 
-def start_form_incremental(spark: SparkSession, source: StreamSource, location: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Keep the forms table equal to a full form run as personnel batches arrive.
+def start_master(spark: SparkSession, source: StreamSource, location: str, available_now: bool = True) -> StreamingQuery:
+    """Take in personnel records for the employee master, in any order."""
+    return _start(source.read(spark, "personnel"), location, "master", {"records": RECORDS},
+                  lambda batch, _: {"records": batch.select(*RECORDS.fieldNames())}, available_now)
 
-    Batches hold records numbered above every earlier batch.  The last
-    processed ``record_no`` is kept in a progress table; records at or below it
-    (a replayed batch) are skipped.  New records add to their file name's
-    count and, being newer, replace its form; outcomes of new records are
-    appended.
-    """
-    forms = SnapshotTable(spark, f"{location}/forms", FORMS_SCHEMA, ["file_name"],
-                          key_range="pmod(xxhash64(file_name), 16)")
-    progress = SnapshotTable(spark, f"{location}/progress", PROGRESS_SCHEMA, ["stream"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        last = progress.read(before=batch_id).select(F.max("last_record_no")).first()[0]
-        fresh = batch if last is None else batch.filter(F.col("record_no") > F.lit(last))
-        fresh = fresh.persist()
-        try:
-            outcomes = fresh.select("record_no", (F.col("n_cells") == EXPECTED_CELLS).alias("ok"),
-                                    row_problem().alias("reason"))
-            outcomes.write.mode("overwrite").parquet(f"{location}/outcomes/batch={batch_id}")
-            recs = well_formed(fresh).withColumn("file_name", form_file_name())
-            per_name = recs.groupBy("file_name").agg(F.max("record_no").alias("row_id"),
-                                                     F.count(F.lit(1)).alias("_new"))
-            newest = (recs.join(per_name, recs["record_no"] == per_name["row_id"])
-                      .drop(recs["file_name"]).withColumn("_code", status_code("status"))
-                      .select("file_name", "row_id", "_new",
-                              F.col("_code").alias("status_code"),
-                              status_matched("status").alias("status_matched"),
-                              payload_column().alias("payload")))
-            old = forms.read(before=batch_id, touching=per_name).select("file_name", F.col("n_records").alias("_old"))
-            rows = (newest.join(old, "file_name", "left")
-                    .withColumn("n_records", F.col("_new") + F.coalesce(F.col("_old"), F.lit(0)))
-                    .drop("_new", "_old"))
-            forms.upsert(rows, batch_id)
-            top = fresh.select(F.max("record_no")).first()[0]
-            if top is not None:
-                progress.upsert(spark.createDataFrame([("personnel", int(top))], PROGRESS_SCHEMA),
-                                batch_id)
-        finally:
-            fresh.unpersist()
-
-    stream = source.read(spark, "personnel")
-    return _start(stream, location, handle, mode="append", available_now=available_now)
-
-
-def start_employee_master(spark: SparkSession, source: StreamSource, location: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Employee master keyed by normalized email; later sheet records replace earlier ones.
-
-    Records are de-duplicated on ``record_no`` in streaming state, so batches
-    may arrive in any order or twice; the newest record per key wins by
-    ``max(struct(record_no, ...))`` and ``n_versions`` counts distinct records.
-    """
-    master = SnapshotTable(spark, f"{location}/employee_master", MASTER_SCHEMA, ["email_key"])
-    recs = (well_formed_stored(source.read(spark, "personnel"))
-            .withColumn("email_key", email_key("email"))
-            .filter(F.col("email_key") != "")
-            .dropDuplicates(["record_no"]))
-    agg = (recs.groupBy("email_key")
-           .agg(F.max(F.struct("record_no", "first_name", "last_name", "status")).alias("_l"),
-                F.count(F.lit(1)).alias("n_versions"))
-           .select("email_key", F.col("_l.record_no").alias("record_no"),
-                   F.col("_l.first_name").alias("first_name"),
-                   F.col("_l.last_name").alias("last_name"), F.col("_l.status").alias("status"),
-                   "n_versions"))
-
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        master.upsert(updated, batch_id)
-
-    return _start(agg, location, handle, available_now=available_now)
+
+def master(spark: SparkSession, location: str) -> DataFrame:
+    """The employee master: the newest record of each email address, and how many there were."""
+    return personnel_checks.employee_master(_appended(spark, location, "records", RECORDS).drop("batch").distinct())

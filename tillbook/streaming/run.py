@@ -1,11 +1,11 @@
 """Command line for the streaming loaders.
 
-    python -m tillbook.streaming.run orders   --landing /landing/orders --state /shared/orders [--balances]
-    python -m tillbook.streaming.run units    --landing /landing/lines --orders-landing /landing/orders --state ...
-    python -m tillbook.streaming.run attendance --landing /landing/punches --state ...
-    python -m tillbook.streaming.run presence --landing /landing/punches --state ...
-    python -m tillbook.streaming.run forms    --landing /landing/personnel --state ...
-    python -m tillbook.streaming.run master   --landing /landing/personnel --state ...
+    python -m tillbook.streaming.run orders     --landing /landing/orders    --location /shared/shop
+    python -m tillbook.streaming.run lines      --landing /landing/lines     --location /shared/shop
+    python -m tillbook.streaming.run attendance --landing /landing/punches   --location /shared/people
+    python -m tillbook.streaming.run presence   --landing /landing/punches   --location /shared/people
+    python -m tillbook.streaming.run forms      --landing /landing/personnel --location /shared/people
+    python -m tillbook.streaming.run master     --landing /landing/personnel --location /shared/people
 
 ``--once`` processes what has landed and stops; otherwise the loader keeps
 running and picks up new files every thirty seconds.
@@ -18,35 +18,20 @@ import argparse
 from tillbook.session import build_session
 from tillbook.streaming import loaders
 
+LOADERS = {"orders": loaders.start_orders, "lines": loaders.start_lines, "attendance": loaders.start_attendance,
+           "presence": loaders.start_presence, "forms": loaders.start_forms, "master": loaders.start_master}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run a streaming loader.")
-    parser.add_argument("job", choices=["orders", "units", "attendance", "presence", "forms", "master"])
+    parser.add_argument("job", choices=list(LOADERS))
     parser.add_argument("--landing", required=True, help="folder where new files land")
-    parser.add_argument("--orders-landing", help="order files for the units job")
-    parser.add_argument("--state", required=True, help="shared folder for state and tables")
-    parser.add_argument("--balances", action="store_true", help="also keep pending balances")
+    parser.add_argument("--location", required=True, help="shared folder for progress and tables")
     parser.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     parser.add_argument("--once", action="store_true", help="process what landed, then stop")
     args = parser.parse_args(argv)
-
-    spark = build_session()
-    src = loaders.StreamSource(args.landing, max_files_per_trigger=args.max_files)
-    kw = {"available_now": args.once}
-    if args.job == "orders":
-        q = loaders.start_order_feed_merge(spark, src, args.state, with_balances=args.balances, **kw)
-    elif args.job == "units":
-        orders = loaders.StreamSource(args.orders_landing, max_files_per_trigger=args.max_files)
-        q = loaders.start_daily_product_units(spark, src, orders, args.state, **kw)
-    elif args.job == "attendance":
-        q = loaders.start_attendance_load(spark, src, args.state, **kw)
-    elif args.job == "presence":
-        q = loaders.start_attendance_daily(spark, src, args.state, **kw)
-    elif args.job == "forms":
-        q = loaders.start_form_incremental(spark, src, args.state, **kw)
-    else:
-        q = loaders.start_employee_master(spark, src, args.state, **kw)
-    q.awaitTermination()
+    source = loaders.StreamSource(args.landing, max_files_per_trigger=args.max_files)
+    LOADERS[args.job](build_session(), source, args.location, available_now=args.once).awaitTermination()
 
 
 if __name__ == "__main__":
