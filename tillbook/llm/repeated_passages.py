@@ -15,7 +15,7 @@ passage around their minimiser is hashed and counted over all documents that hav
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +29,11 @@ from tillbook.session import ensure_checkpoint_dir
 GRAM_WORDS = 16
 # Suffixes of other documents on either side that each suffix is compared with.
 NEIGHBOURS = 4
-SUFFIX = pa.schema([("id", pa.int64()), ("at", pa.int64()), ("right", pa.binary()), ("left", pa.binary())])
-MATCH = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("other_id", pa.int64()), ("gram", pa.binary()), ("reach", pa.int64())])
+# A suffix with the words known to be shared before and after its minimiser, and the smallest id found to share them.
+# ``reach``: it may share other passages, with up to so many words from the minimiser on.  ``border``: one at the end of a partition.
+SUFFIX = "id long, at long, right binary, left binary"
+COMPARED = f"{SUFFIX}, before int, after int, other_id long, reach int, border boolean"
+COMPARED_TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.bool_()]
 _PLACE_BITS = np.uint64((1 << 28) - 1)
 
 
@@ -97,20 +100,6 @@ def _common(one: bytes, other: bytes) -> int:
     return low
 
 
-def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first and the last suffixes of a sorted partition, each of another document than the one before it."""
-    first: list[dict] = []
-    last: deque[dict] = deque(maxlen=NEIGHBOURS)
-    for batch in batches:
-        for row in batch.to_pylist():
-            if not last or last[-1]["id"] != row["id"]:
-                last.append(row)
-                if len(first) < NEIGHBOURS:
-                    first.append(row)
-    if first:
-        yield pa.RecordBatch.from_pylist([*first, *last], schema=SUFFIX)
-
-
 @dataclass(slots=True)
 class _Suffix:
     """A sorted suffix, the extent of its passages around the minimiser, and what suffixes not compared with it may share.
@@ -135,13 +124,29 @@ class _Suffix:
         self.partner = partner if self.partner is None else min(self.partner, partner)
 
 
-def _matches(passage_words: int):
-    """The passages that each sorted suffix shares with its neighbours, as one stretch around the minimiser.
+    def row(self, passage_words: int, border: bool = False) -> tuple:
+        reach = max(self.earlier, self.later)
+        if reach <= self.after:
+            # Only passages that begin before the stretch would add words.
+            reach = min(reach, passage_words - self.before - 1)
+        if border or reach + len(self.left) // 2 < passage_words:
+            reach = None
+        return self.id, self.at, self.right, self.left, self.before, self.after, self.partner, reach, border
+
+
+def _compared(passage_words: int):
+    """Sorted suffixes with the stretch around the minimiser that each shares with its neighbours.
 
-    Rows with a gram ask for a look-up of passages with up to ``reach`` words from the minimiser on.
+    The first and the last suffixes of the partition, each of another document than the one before it, come a second time as its borders.
     """
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        names = [field.split()[0] for field in COMPARED.split(", ")]
+        return pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(COMPARED_TYPES)], names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near: deque[_Suffix] = deque()
+        first: list[_Suffix] = []
+        last: deque[_Suffix] = deque(maxlen=NEIGHBOURS)
         for batch in batches:
             done = []
             for name, at, right, left in zip(*(column.to_pylist() for column in batch.columns)):
@@ -156,50 +161,41 @@ def _matches(passage_words: int):
                         if before + after >= passage_words:
                             row.add(before, after, other.id)
                             other.add(before, after, name)
+                if not last or last[-1].id != name:
+                    last.append(row)
+                    if len(first) < NEIGHBOURS:
+                        first.append(row)
                 if near and near[-1].id == name:
                     done.append(near.pop())
                     row.hides = True
                 near.append(row)
                 if len(near) > NEIGHBOURS:
                     done.append(near.popleft())
-            yield _passages(done, passage_words)
-        yield _passages(near, passage_words)
+            yield batch_of([row.row(passage_words) for row in done])
+        yield batch_of([row.row(passage_words) for row in near] + [row.row(passage_words, border=True) for row in [*first, *last]])
 
     return run
 
 
-def _passages(rows: Iterable[_Suffix], passage_words: int) -> pa.RecordBatch:
-    """The passages found, and after them the first words and the reach of the suffixes that may have more."""
-    found, open_grams = [], {}
-    for row in rows:
-        if row.partner is not None:
-            found.append((row.id, row.at - row.before, row.at + row.after, row.partner, None, None))
-        reach = max(row.earlier, row.later)
-        if reach <= row.after:
-            # Only passages that begin before the stretch would add words.
-            reach = min(reach, passage_words - row.before - 1)
-        if reach + len(row.left) // 2 >= passage_words:
-            gram = row.right[:2 * GRAM_WORDS]
-            open_grams[gram] = max(reach, open_grams.get(gram, 0))
-    found += [(None, None, None, None, gram, reach) for gram, reach in open_grams.items()]
-    return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(MATCH.types)], schema=MATCH)
-
-
-def _looked_up(suffixes: DataFrame, grams: DataFrame, passage_words: int) -> DataFrame:
-    """Every passage of exactly ``passage_words`` words around a minimiser of ``grams`` that two documents have.
+def _looked_up(suffixes: DataFrame, passage_words: int) -> DataFrame:
+    """Passages of exactly ``passage_words`` words around a minimiser that two documents have and that add to what is known of one.
 
-    Passages with more words from the minimiser on than the gram's ``reach`` are known already or stand in one document only.
+    Where a suffix may share more, all suffixes with its first words count as its counterparts.  Passages with more words from
+    the minimiser on than any of them may share are known already or stand in one document only.  Only those that reach
+    beyond the known stretch of their own suffix are sent to be answered.
     """
-    before, size = F.col("before"), F.lit(2 * passage_words)
-    least, most = (F.lit(passage_words) - F.col("reach")).cast("int"), (F.length("left") / 2).cast("int")
-    around = (suffixes.withColumn("gram", F.substring("right", 1, 2 * GRAM_WORDS)).join(grams, "gram").where(least <= most)
-              .withColumn("before", F.explode(F.sequence(least, most)))
+    before, size = F.col("before_at"), F.lit(2 * passage_words)
+    suffixes = suffixes.withColumn("gram", F.substring("right", 1, 2 * GRAM_WORDS))
+    grams = suffixes.where("reach IS NOT NULL").groupBy("gram").agg(F.max("reach").alias("most_after"))
+    least, most = (F.lit(passage_words) - F.col("most_after")).cast("int"), (F.length("left") / 2).cast("int")
+    beyond = F.col("other_id").isNull() | (before > F.col("before")) | (passage_words - before > F.col("after"))
+    around = (suffixes.join(grams, "gram").where(least <= most).withColumn("before_at", F.explode(F.sequence(least, most)))
               .where(F.length("right") >= size - 2 * before)
-              .select("id", (F.col("at") - before).alias("start"), F.xxhash64(
-                  before, F.substring("left", F.lit(1), 2 * before), F.substring("right", F.lit(1), size - 2 * before)).alias("passage"))
-              .checkpoint())
-    shared = around.groupBy("passage").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    return around.join(shared, "passage").select(
+              .select("id", (F.col("at") - before).alias("start"), beyond.alias("beyond"), F.xxhash64(
+                  before, F.substring("left", F.lit(1), 2 * before), F.substring("right", F.lit(1), size - 2 * before)).alias("passage")))
+    shared = (around.groupBy("passage").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.bool_or("beyond").alias("asked"))
+              .where("asked AND low < high").drop("asked"))
+    return around.where("beyond").join(shared, "passage").select(
         "id", "start", (F.col("start") + passage_words).alias("stop"), F.when(F.col("low") < F.col("id"), F.col("low")).otherwise(F.col("high")).alias("other_id"))
 
 
@@ -219,17 +215,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     wanted = grams.join(shared, "gram").groupBy("id").agg(F.collect_set("gram").alias("grams"))
     order = ["right", "left", "id", "at"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    suffixes = (texts.join(wanted, "id").select("id", "text", "grams")
-                .mapInArrow(_suffixes(passage_words), "id long, at long, right binary, left binary").checkpoint()
-                .repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint())
+    suffixes = texts.join(wanted, "id").select("id", "text", "grams").mapInArrow(_suffixes(passage_words), SUFFIX).checkpoint()
+    compared = (suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                .mapInArrow(_compared(passage_words), COMPARED).checkpoint())
     # Neighbours on two sides of a border between partitions meet in a second, small table.
-    borders = suffixes.mapInArrow(_edges, "id long, at long, right binary, left binary").coalesce(1).sortWithinPartitions(*order)
-    schema = "id long, start long, stop long, other_id long, gram binary, reach long"
-    compared = suffixes.mapInArrow(_matches(passage_words), schema).checkpoint()
-    across = borders.mapInArrow(_matches(passage_words), schema)
-    found = compared.unionAll(across).where("gram is null").drop("gram", "reach")
-    open_grams = compared.where("gram is not null").groupBy("gram").agg(F.max("reach").alias("reach"))
-    found = found.unionAll(_looked_up(suffixes, open_grams, passage_words))
+    borders = compared.where("border").select("id", "at", "right", "left").coalesce(1).sortWithinPartitions(*order)
+    across = borders.mapInArrow(_compared(passage_words), COMPARED)
+    stretch = ["id", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("stop"), "other_id"]
+    inside = compared.where("NOT border")
+    found = inside.unionAll(across).where("other_id IS NOT NULL AND NOT border").select(*stretch)
+    found = found.unionAll(_looked_up(inside, passage_words))
     return _merged(found)
 
 
