@@ -4,7 +4,6 @@ import os
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -113,6 +112,15 @@ def test_contexts_find_unknown_forms(spark):
     assert [(s.rank, texts[12][s.start:s.stop]) for s in got[12]] == [(3, "(202) 555-0177")] and got[13] == []
 
 
+def test_contexts_find_written_out_addresses(spark):
+    # Made-up addresses: those of the last texts have no known form.
+    texts = [f"write to ann{k}@host{k}.example now, from 10.0.0.{k} here" for k in range(12)]
+    texts += ["write to bo (at) mail dot example now", "look to him at noon dot", "from fe80::1:2:3 here", "from 10[.]0[.]0[.]77 here", "meet 10:20:30 or 1:2:3:4:5"]
+    got = {r.doc_id: r.spans for r in find_personal_data(documents(spark, texts), least_trust=0.8).collect()}
+    assert [[(s.rank, texts[k][s.start:s.stop]) for s in got[k]] for k in range(12, 17)] == [
+        [(0, "bo (at) mail dot example")], [], [(1, "fe80::1:2:3")], [(1, "10[.]0[.]0[.]77")], []]
+
+
 def test_overlaps_bear_replaced_words(spark):
     item, other = words(30, 20), words(30, 21)
     changed = [*item[:10], "new", *item[11:]]
@@ -230,5 +238,5 @@ def test_classifiers_on_held_out_rows(spark, data_root):
     assert scored.select(F.avg(((F.col("score") >= 0.3) == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.95
     odd = documents(spark, ODD_TEXTS)
     assert odd.count() == quality.score_quality(odd, model).where("score between 0 and 1").count()
-    with pytest.raises(ValueError):
-        quality.train(docs, tables("labels").limit(0))
+    unlabelled = quality.train(docs, tables("labels").limit(0))
+    assert quality.score_quality(odd, unlabelled).where("score = 0.5").count() == odd.count()

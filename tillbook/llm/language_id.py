@@ -29,9 +29,11 @@ from tillbook.llm.words import SequenceHasher
 
 WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
-# Longer runs of letters are scored in parts of this length; longer pieces are left out.
-LONGEST_WORD, LONGEST_PIECE = 24, 8
+# Longer runs of letters teach nothing about a language's pieces; they are scored like all others.
+LONGEST_TAUGHT = 24
 KNOWN_WORDS = 300_000
+# Positions of words that go through the algorithm together.
+TOGETHER = 1 << 16
 UNSEEN = 1e-9
 
 
@@ -44,8 +46,8 @@ class Pieces:
     def __init__(self, model_file: str) -> None:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         texts = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-        self.texts = sorted({x for x in texts if len(x) <= LONGEST_PIECE and x == x.lower()
-                             and (x == WORD_START or WORD.fullmatch(x.removeprefix(WORD_START)))})
+        self.texts = sorted({x for x in texts if x == x.lower() and (x == WORD_START or WORD.fullmatch(x.removeprefix(WORD_START)))})
+        self.longest = max(map(len, self.texts))
         self.size = len(self.texts) + 2
         hasher = SequenceHasher("".join(self.texts))
         lengths = np.array([len(x) for x in self.texts])
@@ -74,10 +76,11 @@ class Pieces:
         lengths = np.array([len(w) for w in marked])
         starts = np.cumsum(lengths) - lengths
         hasher = SequenceHasher("".join(marked))
-        grid = np.zeros((len(words), lengths.max(), LONGEST_PIECE), dtype=np.int32)
+        sizes = min(self.longest, int(lengths.max()))
+        grid = np.zeros((len(words), lengths.max(), sizes), dtype=np.int32)
         word = np.repeat(np.arange(len(words)), lengths)
         offset = np.arange(lengths.sum()) - starts[word]
-        for size in range(1, LONGEST_PIECE + 1):
+        for size in range(1, sizes + 1):
             fits = np.flatnonzero(offset + size <= lengths[word])
             ids = self.find(hasher.hashes(fits, np.full(len(fits), size)))
             if size == 1:
@@ -102,6 +105,46 @@ def forward(grid: np.ndarray, chances: np.ndarray) -> np.ndarray:
     return sums
 
 
+def log_chances(grid: np.ndarray, lengths: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """(word, language): the logarithm of the chance of all segmentations of each word, whatever its length.
+
+    Only the sums that pieces still reach are held, and they are scaled as they shrink.
+    """
+    words, longest, sizes = grid.shape
+    sums = np.zeros((sizes + 1, words, chances.shape[1]))
+    sums[0] = 1
+    scale = np.zeros(sums.shape[1:])
+    found = np.zeros(sums.shape[1:])
+    for at in range(longest):
+        here = sums[at % (sizes + 1)].copy()
+        sums[at % (sizes + 1)] = 0
+        for size in range(1, min(sizes, longest - at) + 1):
+            ids = grid[:, at, size - 1]
+            if size == 1 or ids.any():
+                sums[(at + size) % (sizes + 1)] += here * chances[ids]
+        ended = lengths == at + 1
+        if ended.any():
+            found[ended] = np.log(sums[(at + 1) % (sizes + 1)][ended]) + scale[ended]
+        if at % 16 == 15:
+            most = sums.max(axis=0)
+            most[most == 0] = 1
+            sums /= most
+            scale += np.log(most)
+    return found
+
+
+def in_parts(words: list[str]) -> Iterator[np.ndarray]:
+    """Places of the words, sorted by length and dealt to parts of a bounded number of positions."""
+    order = np.array(sorted(range(len(words)), key=lambda k: len(words[k])), dtype=np.int64)
+    at = 0
+    while at < len(order):
+        count = max(1, min(4096, TOGETHER // (len(words[order[at]]) + 1)))
+        while count > 1 and count * (len(words[order[min(at + count, len(order)) - 1]]) + 1) > 2 * TOGETHER:
+            count //= 2
+        yield order[at:at + count]
+        at += count
+
+
 def _expected_counts(grid: np.ndarray, lengths: np.ndarray, chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """(piece, language): expected uses of each piece in words that occur ``weights`` times."""
     words, longest, sizes = grid.shape
@@ -123,10 +166,7 @@ def _expected_counts(grid: np.ndarray, lengths: np.ndarray, chances: np.ndarray,
 
 
 def letter_runs(text: str | None) -> list[str]:
-    runs = WORD.findall((text or "").lower())
-    if any(len(r) > LONGEST_WORD for r in runs):
-        runs = [r[i:i + LONGEST_WORD] for r in runs for i in range(0, len(r), LONGEST_WORD)]
-    return runs
+    return WORD.findall((text or "").lower())
 
 
 @dataclass
@@ -146,15 +186,16 @@ class LanguageModel:
                 "logs": np.zeros((0, len(self.languages)))}
 
     def _learn(self, words: list[str]) -> None:
-        logs = [self.logs]
-        for at in range(0, len(words), 4096):
-            part = words[at:at + 4096]
-            grid, lengths = load_pieces(self.folder).lattice(part)
-            logs.append(np.log(forward(grid, self.chances)[np.arange(len(part)), lengths]))
-        self.logs = np.concatenate(logs)
+        logs = np.zeros((len(words), len(self.languages)))
+        for places in in_parts(words):
+            grid, lengths = load_pieces(self.folder).lattice([words[k] for k in places])
+            logs[places] = log_chances(grid, lengths, self.chances)
+        self.logs = np.concatenate([self.logs, logs])
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and its posterior for each text; ``und`` and 0 for a text without letters."""
+        """Language and its posterior for each text; ``und`` and 0 for a text without letters, or if no language was learned."""
+        if not self.languages:
+            return ["und"] * len(texts), np.zeros(len(texts))
         if len(self.known) > KNOWN_WORDS:
             self.known, self.logs = {}, self.logs[:0]
         runs = [letter_runs(text) for text in texts]
@@ -181,19 +222,17 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
           docs_per_language: int = 3000, rounds: int = 2, folder: str | None = None) -> LanguageModel:
     """Fit piece chances on a sample of at most about ``docs_per_language`` texts of each language.
 
-    Rows without text or language are left out.  Expected counts are made and summed
-    by Spark; the driver gets one number for each piece and language.
+    Rows without text or language are left out; without any other row, no language is learned and every text gets
+    ``und``.  Expected counts are made and summed by Spark; the driver gets one number for each piece and language.
     """
     usable = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     sample = sample_per_label(usable.select(id_col, text_col, lang_col), lang_col, id_col, docs_per_language)
     runs = sample.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).mapInArrow(_count_words, "lang string, word string, n long")
     counts = runs.groupBy("lang", "word").agg(F.sum("n").alias("n")).checkpoint()
     languages = [row[0] for row in counts.select("lang").distinct().orderBy("lang").collect()]
-    if not languages:
-        raise ValueError("no row has both a text with letters and a language")
     chances = np.full((load_pieces(folder).size, len(languages)), 1e-4)
     chances[0] = 0
-    for _ in range(rounds):
+    for _ in range(rounds if languages else 0):
         rows = counts.mapInArrow(_sum_pieces(languages, chances, folder), "piece int, language int, uses double")
         uses = np.full(chances.shape, 0.01)
         for piece, language, n in rows.groupBy("piece", "language").agg(F.sum("uses")).collect():
@@ -209,7 +248,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, str], int] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             for word in letter_runs(text.as_py()):
-                counts[lang, word] = counts.get((lang, word), 0) + 1
+                if len(word) <= LONGEST_TAUGHT:
+                    counts[lang, word] = counts.get((lang, word), 0) + 1
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.string()),
                                           pa.array(counts.values(), pa.int64())], names=["lang", "word", "n"])
 
@@ -234,7 +274,8 @@ def _sum_pieces(languages: list[str], chances: np.ndarray, folder: str | None):
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the posterior of that language.
 
-    A text that is null or has no letter gets ``und`` and 0.  Only the text is used.
+    A text that is null or has no letter gets ``und`` and 0, as does every text if the model
+    learned no language.  Only the text is used.
     Columns of these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

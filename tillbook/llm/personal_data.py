@@ -5,7 +5,7 @@ found first.  They are the seeds of a bootstrap: the word before an identifier i
 pattern, and patterns and identifiers make a graph.  A pattern is trusted as
 far as the identifiers that it introduces are; an identifier of unknown form as far as
 its patterns are.  After a few rounds the trusted patterns give further identifiers,
-such as phone numbers without a country code.  All steps are column expressions,
+such as phone numbers without a country code or addresses written with "at" and "dot".  All steps are column expressions,
 joins and aggregations.
 """
 
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from tillbook.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
-# Cards and phones: what a bare group of digits can be.
-FIRST_DIGIT_KIND = 2
 # The forms of the four kinds.  Possessive quantifiers and the checks of the character before
 # keep the matches as they are and the time linear in the text.
 FORMS = {
@@ -27,8 +25,16 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Groups of digits that may be an identifier of any kind: 7 digits or more.
-CANDIDATE = r"(?<![0-9A-Za-z.+])\(?[0-9](?:[().\x20-]{0,2}[0-9]){6,18}+(?![0-9A-Za-z@])"
+# What an identifier of unknown form may look like, by family: e-mail addresses with the signs spelt out, IP addresses of version 6 or
+# with brackets around their dots, and groups of 7 digits or more, which may be a card or a phone.
+_AT, _DOT = r"(?:\x20?[\[(]at[\])]\x20?|\x20at\x20)", r"(?:\x20?[\[(]dot[\])]\x20?|\x20dot\x20)"
+CANDIDATES = [
+    rf"(?i)(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++",
+    r"(?<![0-9A-Za-z:.])(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){3,7}|(?=[0-9.]{1,12}\[)[0-9]{1,3}(?:\[?\.\]?[0-9]{1,3}){3})(?![0-9A-Za-z:.])",
+    r"(?<![0-9A-Za-z.+])\(?[0-9](?:[().\x20-]{0,2}[0-9]){6,18}+(?![0-9A-Za-z@])",
+]
+# The family of each kind.
+FAMILIES = (0, 1, 2, 2)
 # A private-use character, and what stands for it where a text has it itself.
 MARK, MARK_IN_TEXT = "\ue000", "\ue001"
 CONTEXT_CHARS = 40
@@ -82,6 +88,15 @@ def known_forms(text: Column) -> Column:
     return F.array_sort(F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(KINDS)]))
 
 
+def open_forms(text: Column) -> Column:
+    """Spans of unknown form, with the family of each."""
+    def of_family(family: int, form: str) -> Column:
+        return F.transform(spans_of(text, form), lambda span: F.struct(
+            span["start"].alias("start"), span["stop"].alias("stop"), span["value"].alias("value"), span["word"].alias("word"), F.lit(family).alias("family")))
+
+    return F.concat(*[of_family(family, form) for family, form in enumerate(CANDIDATES)])
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                        rounds: int = 3, least_trust: float = 0.9, least_seeds: int = 5) -> DataFrame:
     """``id_col`` with ``base`` (spans of known form) and ``spans`` (these and the discovered ones), for every row.
@@ -119,33 +134,35 @@ def _all_spans() -> Column:
 
 
 def _found_spans(docs: DataFrame, id_col: str, text_col: str, rounds: int, least_trust: float, least_seeds: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's spans of known form and its other groups of digits, and, by hash of the text, those that patterns add."""
+    """Each row's spans of known form and those of unknown form, and, by hash of the text, those that patterns add."""
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = (docs.select(F.col(id_col), F.xxhash64(text).alias("_text"), known_forms(text).alias("_known"), spans_of(text, CANDIDATE).alias("_open"))
+    found = (docs.select(F.col(id_col), F.xxhash64(text).alias("_text"), known_forms(text).alias("_known"), open_forms(text).alias("_open"))
              .select(id_col, "_text", "_known", F.filter("_open", lambda span: ~F.exists(
                  "_known", lambda known: (known["start"] < span["stop"]) & (span["start"] < known["stop"]))).alias("_open"))
              .checkpoint())
     patterns = _discover(found, rounds, least_trust, least_seeds)
     added = (found.where(F.size("_open") > 0).select("_text", F.explode("_open").alias("span")).distinct()
-             .join(patterns, F.col("span.word") == F.col("word"))
+             .join(patterns, (F.col("span.word") == F.col("word")) & (F.col("span.family") == F.col("family")))
              .groupBy("_text").agg(F.collect_set(F.struct("span.start", "rank", "span.stop")).alias("_added")))
     return found, added
 
 
 def _discover(found: DataFrame, rounds: int, least_trust: float, least_seeds: int) -> DataFrame:
-    """(word, rank) of the patterns that may introduce identifiers of unknown form."""
-    seeds = found.select(F.explode("_known").alias("s")).select("s.word", "s.value", "s.rank")
-    others = found.select(F.explode("_open").alias("s")).select("s.word", "s.value", F.lit(None).cast("int").alias("rank"))
+    """(word, family, rank) of the patterns that may introduce identifiers of unknown form."""
+    family = F.get(F.array(*map(F.lit, FAMILIES)), F.col("s.rank"))
+    seeds = found.select(F.explode("_known").alias("s")).select("s.word", family.alias("family"), "s.value", "s.rank")
+    others = found.select(F.explode("_open").alias("s")).select("s.word", "s.family", "s.value", F.lit(None).cast("int").alias("rank"))
     edges = seeds.unionAll(others).where("word != ''").distinct().checkpoint()
-    trust = edges.where("rank is not null").select("value", F.lit(1.0).alias("trust")).distinct()
+    known = edges.where("rank is not null").select("family", "value", F.lit(1.0).alias("trust")).distinct()
+    trust = known
     for _ in range(rounds):
-        patterns = (edges.join(trust, "value", "left").groupBy("word")
-                    .agg(F.avg(F.coalesce("trust", F.lit(0.0))).alias("sure"), F.count("rank").alias("seeds"), F.mode(F.when(F.col("rank") >= FIRST_DIGIT_KIND, F.col("rank")), True).alias("rank")))
-        unknown = (edges.where("rank is null").join(patterns.where(F.col("seeds") >= least_seeds).select("word", "sure"), "word")
-                   .groupBy("value").agg(F.avg("sure").alias("trust")))
-        trust = edges.where("rank is not null").select("value", F.lit(1.0).alias("trust")).distinct().unionAll(unknown)
-    return patterns.where(F.col("rank").isNotNull() & (F.col("seeds") >= least_seeds) & (F.col("sure") >= least_trust)).select("word", "rank")
+        patterns = (edges.join(trust, ["family", "value"], "left").groupBy("word", "family")
+                    .agg(F.avg(F.coalesce("trust", F.lit(0.0))).alias("sure"), F.count("rank").alias("seeds"), F.mode("rank", True).alias("rank")))
+        unknown = (edges.where("rank is null").join(patterns.where(F.col("seeds") >= least_seeds).select("word", "family", "sure"), ["word", "family"])
+                   .groupBy("family", "value").agg(F.avg("sure").alias("trust")))
+        trust = known.unionAll(unknown)
+    return patterns.where(F.col("rank").isNotNull() & (F.col("seeds") >= least_seeds) & (F.col("sure") >= least_trust)).select("word", "family", "rank")
 
 
 def mask_spans(text: Column, spans: Column) -> Column:

@@ -52,7 +52,9 @@ class QualityModel:
     labels: np.ndarray
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        """Weighted share of good neighbours; without any term, the share of good labels."""
+        """Weighted share of good neighbours; without any term, the share of good labels; without any label, a half."""
+        if not len(self.labels):
+            return np.full(len(texts), 0.5)
         counts = np.stack([term_counts(text) for text in texts])
         rows = _unit_rows(_unit_rows(np.sqrt(counts)) * self.weights @ self.axes)
         near = rows @ self.vectors.T
@@ -67,7 +69,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           docs_per_label: int = 1500) -> QualityModel:
     """Fit on at most about ``docs_per_label`` labelled documents of each label (0 and 1).
 
-    Rows without a label, or whose document is missing, are left out.  The driver holds the
+    Rows without a label, or whose document is missing, are left out.  Without any other row, the model
+    knows nothing and gives every text a half.  The driver holds the
     term counts of this sample only.
     """
     labelled = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label"))
@@ -81,7 +84,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows = (docs.select(id_col, text_col).join(F.broadcast(sample), id_col)
             .select(F.col(id_col).alias("id"), "label", count(F.col(text_col)).alias("counts")).toArrow())
     if not rows.num_rows:
-        raise ValueError("no document has a label")
+        return QualityModel(np.ones(TERMS + 2, np.float32), np.zeros((TERMS + 2, AXES), np.float32), np.zeros((0, AXES), np.float32), np.zeros(0))
     rows = rows.sort_by([("id", "ascending"), ("label", "ascending")])
     # One matrix, changed in place, keeps the driver's memory low.
     terms = np.empty((rows.num_rows, TERMS + 2), dtype=np.float32)
@@ -100,7 +103,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     """``docs`` with a score from 0 to 1, higher for texts that resemble good ones.
 
     Only the text is used.  Null and empty texts resemble nothing and get the share of good
-    labels in the sample.  A column named ``out_col`` is replaced.
+    labels in the sample, a half if there was no label at all.  A column named ``out_col`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
