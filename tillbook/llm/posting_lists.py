@@ -2,10 +2,10 @@
 
 A bounded sample gives the centroids.  Every vector goes to the list of its nearest
 centroid, and also to those that are nearly as near, so vectors on a border are found
-from both sides, by a search through a neighbour graph of the centroids in memory.  A query
-reads the lists of its nearest centroids, and vectors in them are compared exactly.  How
-many lists that takes depends on the table's size and clusters, so it is measured: some queries are first
-compared with all vectors.  Long lists are split into blocks for several tasks.
+from both sides.  A query reads the lists whose centroids are not much further off than its nearest one, and
+vectors in them are compared exactly.  Both kinds of lists are found by walking a neighbour graph of the centroids in
+memory.  How much further a query must look depends on the table's size and clusters, so it is measured: some queries are
+first compared with all vectors.  Long lists are split into blocks for several tasks.
 
 Equal vectors are indexed once, with the smallest ids that a result can hold, so a
 vector that fills a third of the table makes no long list.
@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from tillbook.session import ensure_checkpoint_dir
 
 LIST_SIZE, MOST_LISTS, BLOCK = 256, 16_384, 2048
+# Links of a centroid in the graph, and the centroids that a walk for a stored vector holds at once.
 GRAPH_LINKS, BEAM = 24, 96
 # How far, against the nearest centroid, a vector's lists may be, and how many there may be.
 STORE_RATIO, STORE_LISTS = 1.08, 4
-# The fewest lists that a query reads, and the queries that tell whether it takes more.
-LEAST_LISTS, PROBES = 64, 256
+# The queries that tell how far one must look.
+PROBES = 256
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -65,25 +66,37 @@ class Centroids:
         # A few random links keep the graph connected.
         return cls(points, np.hstack([np.concatenate(near), random.integers(0, lists, (lists, 4))]))
 
-    def search(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centroids of each row and their distances, by walking the graph with a beam."""
-        width = min(BEAM, len(self.points))
+    def search(self, rows: np.ndarray, width: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
+        """About ``width`` nearest centroids of each row, nearest first, and their distances, by walking the graph."""
+        width = min(width, len(self.points))
+        spread = max(8, width // 4)
         beam = np.tile(np.linspace(0, len(self.points) - 1, width).astype(np.int64), (len(rows), 1))
         best = np.einsum("nd,nkd->nk", rows, self.points[beam])
+        beam = np.take_along_axis(beam, np.argsort(-best, axis=1), axis=1)
         while True:
-            top = np.take_along_axis(beam, np.argsort(-best, axis=1)[:, :8], axis=1)
-            seen = np.sort(np.hstack([beam, self.links[top].reshape(len(rows), -1)]), axis=1)
+            seen = np.sort(np.hstack([beam, self.links[beam[:, :spread]].reshape(len(rows), -1)]), axis=1)
             near = np.einsum("nd,nkd->nk", rows, self.points[seen])
             near[:, 1:][seen[:, 1:] == seen[:, :-1]] = -2
             order = np.argsort(-near, axis=1, kind="stable")[:, :width]
-            found, values = np.take_along_axis(seen, order, axis=1), np.take_along_axis(near, order, axis=1)
-            if values[:, :8].sum() <= np.sort(best, axis=1)[:, ::-1][:, :8].sum() + 1e-9:
-                return found, np.sqrt(np.maximum(0, 2 - 2 * values))
-            beam, best = found, values
+            beam, values = np.take_along_axis(seen, order, axis=1), np.take_along_axis(near, order, axis=1)
+            if values.sum() <= best.sum() + 1e-9:
+                return beam, np.sqrt(np.maximum(0, 2 - 2 * values))
+            best = values
 
-    def nearest(self, rows: np.ndarray, most: int) -> np.ndarray:
-        """The ``most`` nearest centroids of each row, nearest first, from a comparison with all."""
-        return np.argsort(-(rows @ self.points.T), axis=1, kind="stable")[:, :most]
+
+@dataclass
+class Reach:
+    """How far a query looks: lists up to ``ratio`` times as far as the nearest one, of about ``width`` that it finds.
+
+    A query may lie on a centroid, so the nearest one counts as at least ``usual`` away.
+    """
+
+    ratio: float
+    usual: float
+    width: int
+
+    def within(self, far: np.ndarray) -> np.ndarray:
+        return far <= self.ratio * np.maximum(far.min(axis=1, keepdims=True), self.usual) + 1e-9
 
 
 def _stored_in(shared):
@@ -99,15 +112,15 @@ def _stored_in(shared):
     return run
 
 
-def _searched_in(shared, most: int):
+def _searched_in(shared, reach: Reach):
     """(list, node, vector) for each list that a query reads."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 part = batch.slice(at, 128)
-                lists = shared.value.nearest(_unit(_matrix(part.column(1))), most)
-                row = np.repeat(np.arange(len(lists)), lists.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.array(lists.ravel(), pa.int64()), *part.take(pa.array(row)).columns], names=["list", "node", "vector"])
+                lists, far = shared.value.search(_unit(_matrix(part.column(1))), reach.width)
+                row, column = np.nonzero(reach.within(far))
+                yield pa.RecordBatch.from_arrays([pa.array(lists[row, column], pa.int64()), *part.take(pa.array(row)).columns], names=["list", "node", "vector"])
 
     return run
 
@@ -138,10 +151,8 @@ def _nearest_in_block(most: int):
     return run
 
 
-def _lists_to_search(points: DataFrame, stored: DataFrame, asking: DataFrame, centroids: Centroids, neighbours: int, recall: float) -> int:
-    """How many lists a query must read to find the share ``recall`` of its true neighbours, measured on some queries."""
-    if len(centroids.points) <= LEAST_LISTS:
-        return LEAST_LISTS
+def _measured_reach(points: DataFrame, stored: DataFrame, asking: DataFrame, centroids: Centroids, neighbours: int, recall: float) -> Reach:
+    """How far queries must look to find the share ``recall`` of their true neighbours, measured on some of them."""
     probes = asking.select("node", "vector").dropDuplicates(["node"]).orderBy(F.xxhash64("node")).limit(PROBES).toArrow()
     compare = _nearest_in_block(neighbours + 1)
 
@@ -154,11 +165,14 @@ def _lists_to_search(points: DataFrame, stored: DataFrame, asking: DataFrame, ce
             .withColumn("n", F.row_number().over(by_query)).where(F.col("n") <= neighbours))
     held = true.join(stored.select("node", "list"), "node").groupBy("query", "node").agg(F.collect_list("list").alias("lists")).toArrow()
     if not held.num_rows:
-        return LEAST_LISTS
-    order = centroids.nearest(_unit(_matrix(probes["vector"].combine_chunks())), len(centroids.points))
-    places = dict(zip(probes["node"].to_pylist(), np.argsort(order, axis=1)))
-    needed = [places[query][lists].min() + 1 for query, lists in zip(held["query"].to_pylist(), held["lists"].to_pylist())]
-    return max(LEAST_LISTS, int(np.quantile(needed, recall, method="higher")))
+        return Reach(1.0, 0.0, BEAM)
+    far = np.sqrt(np.maximum(0, 2 - 2 * _unit(_matrix(probes["vector"].combine_chunks())) @ centroids.points.T))
+    usual = float(np.median(far.min(axis=1)))
+    nearest = np.maximum(far.min(axis=1), usual)
+    row = dict(zip(probes["node"].to_pylist(), range(len(far))))
+    needed = [far[row[query], lists].min() / max(nearest[row[query]], 1e-12) for query, lists in zip(held["query"].to_pylist(), held["lists"].to_pylist())]
+    reach = Reach(float(np.quantile(needed, recall, method="higher")), usual, BEAM)
+    return Reach(reach.ratio, usual, max(BEAM, int(reach.within(far).sum(axis=1).max())))
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vector_col: str = "embedding", *,
@@ -196,8 +210,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, id_col: str = "vec_id"
     kind = f"list long, node long, vector {dict(points.dtypes)['vector']}"
     asking = rows.where("asks").select("id", "vector").join(points, "vector").select("id", "node", "vector").checkpoint()
     stored = points.mapInArrow(_stored_in(shared), kind).checkpoint()
-    most = _lists_to_search(points, stored, asking, centroids, neighbours, recall)
-    asked = asking.select("node", "vector").dropDuplicates(["node"]).mapInArrow(_searched_in(shared, most), kind)
+    reach = _measured_reach(points, stored, asking, centroids, neighbours, recall)
+    asked = asking.select("node", "vector").dropDuplicates(["node"]).mapInArrow(_searched_in(shared, reach), kind)
     blocks = stored.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     stored = stored.join(blocks, "list").select("list", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), "node", "vector")
     asked = asked.join(blocks, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "node", "vector")
