@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 
 import builders
+from tillbook.operators import suggestions
 from tillbook.operators.directory import employee_directory
 from tillbook.operators.forecasts import forecast_backtest
 from tillbook.operators.personnel_checks import form_completeness_check
 from tillbook.operators.receivables import receivables_history, refund_reconcile
 from tillbook.operators.schedules import schedule_adherence
+from tillbook.operators.suggestions import product_suggestions
 from tillbook.sources.tables import SCHEMAS
 
 D = dt.date
@@ -105,3 +107,15 @@ def test_missing_entries_by_status(spark):
     rows = {r.row_id: (r.file_name, r.status_code, r.n_missing, r.missing) for r in form_completeness_check(people).collect()}
     assert rows == {2: ("i-9_f2_v2_last_name.pdf", "CB_1", 3, "city, status, signature"), 3: ("i-9_f3_v3_last_name.pdf", "CB_3", 1, "a_number"),
                     5: ("i-9_f5_v5_last_name.pdf", "CB_4", 1, "document"), 9: ("i-9_f4_v9_last_name.pdf", "CB_3", 1, "a_number")}
+
+
+def test_suggestions_by_table_and_by_join_agree(spark, monkeypatch):
+    baskets = ["AB", "AB", "ABC", "ABC", "ACD", "ACD", "BDX", "BDX", "E", "AX", "AX"]
+    lines = builders.lines(spark, [(order, n, product, 1, "1.00") for order, basket in enumerate(baskets) for n, product in enumerate(basket)])
+    owners = [1, None, 2, 3, 4, 4, 5, 5, 6, 1, 1]
+    orders = builders.orders(spark, [(order, owner, "2025-01-01", "PAID", "1.00", "2025-01-01T10:00:00") for order, owner in enumerate(owners)])
+    products = spark.createDataFrame([(p, p, "c", None, None, None) for p in "ABCDE"], SCHEMAS["products"])
+    expected = {(1, 1, "C", 6), (1, 2, "D", 6), (2, 1, "D", 6), (3, 1, "D", 6), (4, 1, "B", 8), (5, 1, "A", 8), (5, 2, "C", 4)}
+    assert {tuple(r) for r in product_suggestions(orders, lines, products).collect()} == expected
+    monkeypatch.setattr(suggestions, "MOST_PRODUCTS", 0)
+    assert {tuple(r) for r in product_suggestions(orders, lines, products).collect()} == expected

@@ -22,7 +22,8 @@ ODD = ["i9_form_run", "form_payloads", "attendance_scan", "order_total_check", "
        "payroll_raise_run", "basket_pairs", "customer_rfm_scores", "revenue_rollup",
        "oncall_absent_days", "share_duplicate_content", "daily_product_units_stream",
        "pending_balance_stream", "employee_master_upsert", "receivables_history", "refund_reconcile",
-       "forecast_backtest", "schedule_adherence", "employee_directory", "form_completeness_check"]
+       "forecast_backtest", "schedule_adherence", "employee_directory", "form_completeness_check",
+       "monthly_cash_flow", "order_invoices", "restock_orders", "product_suggestions"]
 
 
 @pytest.mark.parametrize("name", ODD)

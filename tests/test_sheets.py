@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sheet_reader import answers, decode, read_records, rows_by_header
 from tillbook.operators.shops import shop_answers
-from tillbook.plans.sheets import personnel_sheet_import, run_personnel_import, run_shop_answers, shop_export_answers
+from tillbook.operators.share import share_word_index
+from tillbook.plans.sheets import personnel_sheet_changes, personnel_sheet_import, run_personnel_import, run_shop_answers, shop_export_answers
 from tillbook.sources.sheets import sheet_records, split_cells, split_records
 from tillbook.sources.tables import PERSONNEL_TEXT_COLUMNS, SCHEMAS
 
@@ -110,3 +111,37 @@ def test_given_files_equal_plain_python(spark, data_root, folder):
     people = {tuple(r) for r in personnel_sheet_import(spark, tables).collect()}
     assert people == {(path, number, *[row.get(name, "") for name in PERSONNEL_TEXT_COLUMNS]) for path, content in files.items()
                       if path.endswith("/personnel.csv") and decode(content) is not None for number, row in rows_by_header(content)}
+
+
+def newest_by_email(rows):
+    """The record with the greatest place of each e-mail address."""
+    out = {}
+    for place, row in sorted(rows, key=lambda r: r[0]):
+        if key := (row.get("email") or "").strip().lower():
+            out[key] = row
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sheet_changes_equal_plain_python(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    if not os.path.isdir(tables):
+        pytest.skip("no such tables")
+    files = [r for r in spark.read.parquet(f"{tables}/sheet_files.parquet").collect() if r.path.endswith("/personnel.csv") and decode(r.content) is not None]
+    new = newest_by_email([((f.loaded_at, f.path, number), row) for f in files for number, row in rows_by_header(f.content)])
+    central = spark.read.parquet(f"{tables}/personnel.parquet").where("n_cells = 25").collect()
+    old = newest_by_email([(r.record_no, {name: r[name] or "" for name in PERSONNEL_TEXT_COLUMNS}) for r in central])
+    expected = {(key, "added", "", None, None) for key in new.keys() - old.keys()} | {(key, "missing", "", None, None) for key in old.keys() - new.keys()}
+    expected |= {(key, "changed", name, old[key][name], new[key][name]) for key in new.keys() & old.keys()
+                 for name in PERSONNEL_TEXT_COLUMNS if name in new[key] and new[key][name] != old[key][name]}
+    found = personnel_sheet_changes(spark, tables).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
+def test_word_index_of_notes_and_boards(spark):
+    board = '{"space": {}, "artifacts": [{"description": "<p>Buy<b>Milk</b></p>"}, {"description": null}, {"description": "milk 2"}]}'
+    files = {"a/x.md": "Milk, milk! naïve café 3rd_İ", "b.whiteboard": board, "c.whiteboard": '{"artifacts": "milk"}', "d.txt": b"milk \xff", "e.txt": "", "f/x.md": "Milk"}
+    rows = [(path, dt.datetime(2025, 1, 1), text if isinstance(text, bytes) else text.encode()) for path, text in files.items()]
+    found = {(r.word, r.path): (r.n_occurrences, r.n_files) for r in share_word_index(spark.createDataFrame(rows, SCHEMAS["share_files"])).collect()}
+    assert found == {("milk", "a/x.md"): (2, 3), ("milk", "b.whiteboard"): (2, 3), ("milk", "f/x.md"): (1, 3), ("buy", "b.whiteboard"): (1, 1), ("2", "b.whiteboard"): (1, 1),
+                     ("naïve", "a/x.md"): (1, 1), ("café", "a/x.md"): (1, 1), ("3rd", "a/x.md"): (1, 1), ("i̇", "a/x.md"): (1, 1)}

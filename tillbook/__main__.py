@@ -12,7 +12,7 @@ import inspect
 
 from tillbook.operators import forms as form_ops
 from tillbook.operators import payroll as payroll_ops
-from tillbook.operators import directory, forecasts, personnel_checks, receivables, schedules, share, sketches
+from tillbook.operators import directory, forecasts, paperwork, personnel_checks, receivables, schedules, share, sketches, suggestions
 from tillbook.operators import retail as retail_ops
 from tillbook.operators import workforce as workforce_ops
 from tillbook.plans import forms, payroll, retail, sheets, workforce
@@ -23,7 +23,7 @@ from tillbook.streaming import jobs
 
 _MODULES = (forms, payroll, retail, sheets, workforce, jobs)
 _DESCRIBED = (form_ops, payroll_ops, personnel_checks, share, sketches, retail_ops, workforce_ops,
-              directory, forecasts, receivables, schedules,
+              directory, forecasts, paperwork, receivables, schedules, suggestions,
               attendance, personnel, share_src, retail_src)
 
 

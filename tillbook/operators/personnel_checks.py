@@ -10,6 +10,7 @@ from tillbook.functions.status import status_code, status_matched
 from tillbook.functions.text import email_key, strip_ws, unicode_digit_class
 from tillbook.operators.forms import kept_records
 from tillbook.sources.personnel import well_formed, well_formed_stored
+from tillbook.sources.sheets import cell_named
 from tillbook.sources.tables import PERSONNEL_TEXT_COLUMNS
 from tillbook.session import ensure_checkpoint_dir
 
@@ -167,3 +168,27 @@ def form_completeness_check(personnel: DataFrame) -> DataFrame:
     return (kept_records(personnel).select("file_name", F.col("record_no").alias("row_id"), code.alias("status_code"), F.array_compact(F.array(*lacking)).alias("lacking"))
             .where(F.size("lacking") > 0)
             .select("file_name", "row_id", "status_code", F.size("lacking").alias("n_missing"), F.array_join("lacking", ", ").alias("missing")))
+
+
+def personnel_sheet_changes(records: DataFrame, files: DataFrame, personnel: DataFrame) -> DataFrame:
+    """Differences between the sheets that teams delivered and the central personnel table, by email address.
+
+    ``records`` are the split records of ``files``.  Of each side the newest record of an address counts.  Columns that
+    the delivering file lacks are not compared.
+    """
+    cells = lambda: F.struct(*PERSONNEL_TEXT_COLUMNS)
+    keyed = lambda rows: rows.withColumn("email_key", email_key("email")).where("email_key != ''")
+    loads = files.select("path", "loaded_at")
+    named = records.where("problem IS NULL").select("path", "record_no", "names", *[cell_named(name).alias(name) for name in PERSONNEL_TEXT_COLUMNS])
+    delivered = keyed(named.join(loads, "path")).groupBy("email_key").agg(
+        F.max_by(F.struct(cells().alias("cells"), "names"), F.struct("loaded_at", "path", "record_no")).alias("new"))
+    central = keyed(well_formed(personnel)).groupBy("email_key").agg(F.max_by(cells(), "record_no").alias("old"))
+
+    nothing = F.lit(None).cast("string")
+    change = lambda kind, column=F.lit(""), old=nothing, new=nothing: F.struct(
+        F.lit(kind).alias("change"), column.alias("column_name"), old.alias("old_value"), new.alias("new_value"))
+    compared = F.array(*[F.when(F.array_contains("new.names", name) & (F.col(f"old.{name}") != F.col(f"new.cells.{name}")),
+                                change("changed", F.lit(name), F.col(f"old.{name}"), F.col(f"new.cells.{name}"))) for name in PERSONNEL_TEXT_COLUMNS])
+    changes = (F.when(F.col("old").isNull(), F.array(change("added"))).when(F.col("new").isNull(), F.array(change("missing")))
+               .otherwise(F.array_compact(compared)))
+    return delivered.join(central, "email_key", "full").select("email_key", F.inline(changes))

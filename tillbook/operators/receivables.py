@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.sources.retail import current_orders, distinct_lines, is_pending, line_amount
+from tillbook.sources.retail import current_orders, distinct_lines, is_pending, line_amount, normalized_status
 
 MONEY18 = "decimal(18,2)"
 _DAY_MICROS = 86_400_000_000
@@ -63,3 +63,28 @@ def refund_reconcile(order_refunds: DataFrame, order_lines: DataFrame) -> DataFr
                .when(F.col("refunded_amount") > F.col("line_amount"), "over amount")
                .when(F.col("returned_quantity") > F.col("sold_quantity"), "over quantity").otherwise("ok"))
     return totals.join(sold, ["order_id", "line_no"], "left").withColumn("verdict", verdict).drop("known")
+
+
+def monthly_cash_flow(shop_orders: DataFrame, order_refunds: DataFrame) -> DataFrame:
+    """Money received for orders and paid back as refunds in each month, with the running balance.
+
+    An order's money came in when it was first paid after it was last unpaid.  Months without movement are included.
+    """
+    paid = F.coalesce(normalized_status() == "PAID", F.lit(False))
+    versions = shop_orders.select("order_id", "updated_at", "total_amount", paid.alias("paid")).distinct()
+    unpaid = F.max(F.when(~F.col("paid"), F.col("updated_at"))).over(Window.partitionBy("order_id"))
+    # An order that is unpaid now has no version after its last unpaid one.
+    received = (versions.withColumn("unpaid", unpaid).where("unpaid IS NULL OR updated_at > unpaid").groupBy("order_id")
+                .agg(F.min("updated_at").alias("at"), F.max_by("total_amount", "updated_at").alias("received")))
+    refunds = order_refunds.select("refund_id", "refunded_at", "amount").distinct()
+    none = F.lit(None).cast("decimal(12,2)")
+    moved = received.select("at", "received", none.alias("refunded")).unionAll(refunds.select("refunded_at", none, "amount"))
+    sums = (moved.where("received IS NOT NULL OR refunded IS NOT NULL").groupBy(month_of("at").alias("month"))
+            .agg(F.sum("received").alias("received"), F.sum("refunded").alias("refunded")))
+    # From here on there is one row for each month.
+    months = (sums.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL")
+              .select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")))
+    amount = lambda name: F.coalesce(name, F.lit(0)).cast(MONEY18)
+    flow = months.join(sums, "month", "left").select("month", amount("received").alias("received"), amount("refunded").alias("refunded"))
+    flow = flow.withColumn("net", (F.col("received") - F.col("refunded")).cast(MONEY18))
+    return flow.withColumn("balance", F.sum("net").over(Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)).cast(MONEY18))

@@ -131,8 +131,9 @@ def sales_velocity(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
                     (F.col("units") / span).cast("double").alias("units_per_day")))
 
 
-def _stock_with_units(stock_levels: DataFrame, order_lines: DataFrame,
-                      shop_orders: DataFrame) -> DataFrame:
+def stock_with_units(stock_levels: DataFrame, order_lines: DataFrame,
+                     shop_orders: DataFrame) -> DataFrame:
+    """Stock with a reorder point, the units sold of it and the days over which they were sold."""
     velocity = sales_velocity(order_lines, shop_orders).select("product_id", "units")
     span = order_span_days(shop_orders)
     return (stock_levels.filter(F.col("reorder_point").isNotNull())
@@ -148,7 +149,7 @@ def reorder_forecast(stock_levels: DataFrame, order_lines: DataFrame, shop_order
     Due when ``stock - horizon x units / span <= reorder_point``, evaluated in
     integers as ``(stock - reorder_point) x span <= horizon x units``.
     """
-    s = _stock_with_units(stock_levels, order_lines, shop_orders)
+    s = stock_with_units(stock_levels, order_lines, shop_orders)
     due = ((F.col("quantity_in_stock") - F.col("reorder_point")) * F.col("span_days")
            <= F.lit(horizon_days) * F.col("units"))
     return s.filter(due).select("product_id", "quantity_in_stock", "reorder_point", "units")
@@ -157,7 +158,7 @@ def reorder_forecast(stock_levels: DataFrame, order_lines: DataFrame, shop_order
 def days_of_cover(stock_levels: DataFrame, order_lines: DataFrame,
                   shop_orders: DataFrame) -> DataFrame:
     """Days until each stocked product reaches its reorder point at the observed rate."""
-    s = _stock_with_units(stock_levels, order_lines, shop_orders)
+    s = stock_with_units(stock_levels, order_lines, shop_orders)
     rate = (F.col("units") / F.col("span_days")).cast("double")
     return s.select(
         "product_id", "quantity_in_stock", "reorder_point", rate.alias("rate"),

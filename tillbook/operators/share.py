@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.share import folder_of, parsed_boards
+from tillbook.sources.share import board_scan, folder_of, parsed_boards
 
 
 def board_artifact_summary(share_files: DataFrame) -> DataFrame:
@@ -52,3 +52,19 @@ def share_duplicate_content(share_files: DataFrame) -> DataFrame:
               .filter(F.col("group_size") >= 2))
     return keyed.join(groups, ["size", "_digest"]).select("path", "first_path", "group_size",
                                                           "size")
+
+
+def share_word_index(share_files: DataFrame) -> DataFrame:
+    """(word, path, n_occurrences, n_files) for every word of the readable files, in lower case.
+
+    Of whiteboards, only what people wrote on them counts, without its markup.  Occurrences are added up by file before
+    files are counted, so a frequent word is one row per file.
+    """
+    raw = F.col("content").cast("string")
+    notes = share_files.where(~F.col("path").endswith(".whiteboard")).select("path", F.when(F.is_valid_utf8(raw), raw).alias("text"))
+    written = board_scan(share_files)[0].select("path", F.regexp_replace("description", "<[^>]*>", " ").alias("text"))
+    words = F.regexp_extract_all("text", F.lit(r"([\p{L}\p{M}\p{Nd}]+)"), F.lit(1))
+    counts = (notes.unionAll(written).select("path", F.explode(words).alias("word"))
+              .groupBy(F.lower("word").alias("word"), "path").agg(F.count(F.lit(1)).alias("n_occurrences")))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    return counts.join(files, "word").select("word", "path", "n_occurrences", "n_files")

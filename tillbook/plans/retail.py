@@ -7,7 +7,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import forecasts, receivables, sketches
+from tillbook.operators import forecasts, paperwork, receivables, sketches, suggestions
 from tillbook.operators import retail as ops
 from tillbook.session import build_session, fresh_location
 from tillbook.sources.retail import retail_scan as _scan
@@ -105,6 +105,35 @@ def receivables_history(spark, base_dir):
     return receivables.receivables_history(Tables(spark, base_dir).shop_orders)
 
 
+def monthly_cash_flow(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return receivables.monthly_cash_flow(t.shop_orders, t.order_refunds)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` and read it back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def order_invoices(spark, base_dir):
+    """The invoices of all orders, written and read back."""
+    t = Tables(spark, base_dir)
+    return _written(paperwork.order_invoices(t.shop_orders, t.order_lines, t.products, t.shop_customers), fresh_location(spark, "invoices"))
+
+
+def restock_orders(spark, base_dir):
+    """One purchase order per supplier, written and read back as one row per product."""
+    t = Tables(spark, base_dir)
+    orders = paperwork.purchase_orders(t.stock_levels, t.order_lines, t.shop_orders, t.products)
+    return paperwork.purchase_order_items(_written(orders, fresh_location(spark, "purchase-orders")))
+
+
+def product_suggestions(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return suggestions.product_suggestions(t.shop_orders, t.order_lines, t.products)
+
+
 def refund_reconcile(spark, base_dir):
     t = Tables(spark, base_dir)
     return receivables.refund_reconcile(t.order_refunds, t.order_lines)

@@ -7,6 +7,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators import personnel_checks as checks
 from tillbook.operators.shops import EXPORTS, file_name, shop_answers
 from tillbook.session import build_session, fresh_location
 from tillbook.sources.sheets import personnel_records, quarantine, sheet_records
@@ -46,6 +47,13 @@ def shop_export_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_shop_answers(spark, base_dir, fresh_location(spark, "shop-answers"))
 
 
+def personnel_sheet_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the personnel sheets of the teams add to, lack of or change in the central personnel table."""
+    tables = Tables(spark, base_dir)
+    files = tables.sheet_files.where(file_name("path") == "personnel.csv")
+    return checks.personnel_sheet_changes(sheet_records(files), files, tables.personnel)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Import raw personnel files or answer the shops' standing questions.")
     parser.add_argument("job", choices=["personnel", "answers"])

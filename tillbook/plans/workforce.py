@@ -121,6 +121,10 @@ def share_duplicate_content(spark, base_dir):
     return share_ops.share_duplicate_content(Tables(spark, base_dir).share_files)
 
 
+def share_word_index(spark, base_dir):
+    return share_ops.share_word_index(Tables(spark, base_dir).share_files)
+
+
 def run_attendance_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Clean every attendance file: write the attendance table and the quarantine."""
     clean, quarantine = _scan(Tables(spark, input_dir).punches)
