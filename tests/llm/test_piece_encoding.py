@@ -48,4 +48,4 @@ def test_every_key_has_its_own_slot():
 def test_all_tokens_are_found_whole():
     encoder = load_encoder()
     assert len(encoder.ids) == encoder.table.size > 40_000
-    assert encoder.merge("") == () and list(encoder.merge("a")) == encoder.encode(["a"])[0].tolist()
+    assert encoder.merge("") == b"" and np.frombuffer(encoder.merge("a"), np.uint32).tolist() == encoder.encode(["a"])[0].tolist()

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from tillbook.llm.words import SequenceHasher, mix
 # Texts are handled together up to this many characters, to bound the arrays.
 GROUP_CHARS = 1 << 20
 # Longer pieces are merged anew each time, to bound the memory of those remembered.
-REMEMBERED_CHARS, REMEMBERED_PIECES = 32, 1 << 19
+REMEMBERED_CHARS, REMEMBERED_PIECES = 32, 3 << 18
 
 
 class PerfectHash:
@@ -121,19 +121,20 @@ class PieceEncoder:
             same[some] = np.logical_and.reduceat(equal, np.cumsum(lengths) - lengths)
         return np.where(same, self.ids[slots], -1)
 
-    def _merged(self, hashes: np.ndarray, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _merged(self, text: str, hashes: np.ndarray, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of pieces that are no tokens, in a row, and the number of ids of each.  Equal pieces are merged once."""
         _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         alike = first[which]
         if not (np.array_equal(sizes[alike], sizes) and np.array_equal(codes[_stretches(starts[alike], sizes)], codes[_stretches(starts, sizes)])):
-            first = which = np.arange(len(pieces))  # two different pieces share a hash
-        lists = [self.remembered(piece) if len(piece) <= REMEMBERED_CHARS else self.merge(piece) for piece in map(pieces.__getitem__, first.tolist())]
-        counts = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
-        ids = np.fromiter(chain.from_iterable(lists), dtype=np.int64, count=counts.sum())
+            first = which = np.arange(len(sizes))  # two different pieces share a hash
+        merged = [self.remembered(text[start:stop]) if stop - start <= REMEMBERED_CHARS else self.merge(text[start:stop])
+                  for start, stop in zip(starts[first].tolist(), (starts + sizes)[first].tolist())]
+        counts = np.fromiter(map(len, merged), dtype=np.int64, count=len(merged)) // 4
+        ids = np.frombuffer(b"".join(merged), dtype=np.uint32)
         return ids[_stretches((np.cumsum(counts) - counts)[which], counts[which])], counts[which]
 
-    def merge(self, piece: str) -> tuple[int, ...]:
-        """The ids of a piece: its bytes, with the neighbours of least rank merged first, the left one of equals.
+    def merge(self, piece: str) -> bytes:
+        """The ids of a piece, as 32-bit numbers: its bytes, with the neighbours of least rank merged first, the left one of equals.
 
         A part is known by the byte where it starts.  Heap entries hold the token that it makes with the part
         after it, and that start; ``waiting`` tells which entry of a part still holds.
@@ -172,7 +173,7 @@ class PieceEncoder:
                     entry |= left
                     heappush(heap, entry)
                 waiting[left] = entry
-        return tuple([part for part in parts if part is not None])
+        return array("I", [part for part in parts if part is not None]).tobytes()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of ``texts`` in a row, and the number of tokens of each text."""
@@ -189,7 +190,7 @@ class PieceEncoder:
         hashes, codes = SequenceHasher(text).hashes(starts, sizes), _codes(text)
         known = self._known(hashes, codes, starts, sizes)
         missed = known < 0
-        merged, lengths = self._merged(hashes[missed], codes, starts[missed], sizes[missed], list(compress(pieces, missed)))
+        merged, lengths = self._merged(text, hashes[missed], codes, starts[missed], sizes[missed])
         counts = np.ones(len(pieces), dtype=np.int64)
         counts[missed] = lengths
         ids = np.repeat(known, counts)
