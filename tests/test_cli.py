@@ -26,8 +26,7 @@ def test_streaming_command_processes_landed_files(spark, sf001, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     shutil.copy(os.path.join(sf001, "shop_orders.parquet"), os.path.join(landing, "orders-1.parquet"))
-    state = os.path.join(scratch, "state")
-    run_stream(["orders", "--landing", landing, "--state", state, "--balances", "--once"])
-    current = loaders.current_orders_table(spark, state).read()
-    assert current.count() == spark.read.parquet(landing).select("order_id").distinct().count()
-    assert loaders.balances_table(spark, state).read().count() > 0
+    location = os.path.join(scratch, "shop")
+    run_stream(["orders", "--landing", landing, "--location", location, "--once"])
+    assert loaders.merged_orders(spark, location).count() == spark.read.parquet(landing).select("order_id").distinct().count()
+    assert loaders.balances(spark, location).count() > 0
