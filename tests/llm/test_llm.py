@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -227,6 +228,18 @@ def test_neighbours_over_many_lists(spark, monkeypatch):
     assert got.query_id.nunique() == 160 and hits >= 0.95 * 800
 
 
+def test_fitting_many_lists_takes_little_memory():
+    sample = np.random.default_rng(5).normal(size=(6000, 4))
+    tracemalloc.start()
+    centroids = posting_lists.Centroids.fit(sample, 6000, rounds=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    near = np.argsort(-(centroids.points[:50] @ centroids.points.T), axis=1)[:, :posting_lists.GRAPH_LINKS + 1]
+    assert all(set(a) <= set(b) for a, b in zip(near.tolist(), centroids.links[:50].tolist()))
+    # The similarities of all pairs of lists alone would take 288 MB.
+    assert peak < 150e6
+
+
 def test_classifiers_on_held_out_rows(spark, data_root):
     tables = lambda name: spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
