@@ -1,6 +1,9 @@
 """Physical plans: pruning, partial aggregation and no Python in the hot paths."""
 
+import pytest
+
 from tillbook.operators import retail
+from tillbook.sources import retail as retail_source
 from tillbook.sources.retail import current_orders, distinct_lines
 from tillbook.sources.tables import Tables
 
@@ -49,3 +52,20 @@ def test_payload_rendering_does_not_shuffle(spark, sf001):
     from tillbook.operators import forms
     plan = plan_of(forms.form_payloads(Tables(spark, sf001).personnel))
     assert "Exchange" not in plan
+
+
+@pytest.fixture
+def many_lines(monkeypatch):
+    """Makes the lines of a small table count as many."""
+    monkeypatch.setattr(retail_source, "FEW_LINES", 0)
+    monkeypatch.setattr(retail_source, "PART_LINES", 3000)
+
+
+def test_many_lines_are_aggregated_in_parts(spark, sf001, many_lines):
+    t = Tables(spark, sf001)
+    lines = distinct_lines(t.order_lines)
+    plan = plan_of(lines)
+    assert f", {t.order_lines.count() // 3000}), REPARTITION_BY_NUM" in plan
+    assert sorted(map(tuple, lines.collect()), key=str) == sorted(set(map(tuple, t.order_lines.collect())), key=str)
+    # Nothing is aggregated in the tasks that read files.
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")

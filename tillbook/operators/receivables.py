@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.sources.retail import current_orders, distinct_lines, is_pending, line_amount, normalized_status
+from tillbook.sources.retail import LINE_COLUMNS, current_orders, is_pending, line_amount, normalized_status
 
 MONEY18 = "decimal(18,2)"
 _DAY_MICROS = 86_400_000_000
@@ -57,7 +57,7 @@ def refund_reconcile(order_refunds: DataFrame, order_lines: DataFrame) -> DataFr
     totals = refunds.groupBy("order_id", "line_no").agg(
         F.count(F.lit(1)).alias("n_refunds"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("returned_quantity"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY18).alias("refunded_amount"))
-    lines = distinct_lines(order_lines.join(order_refunds.select("order_id", "line_no"), ["order_id", "line_no"], "left_semi"))
+    lines = order_lines.join(order_refunds.select("order_id", "line_no"), ["order_id", "line_no"], "left_semi").select(*LINE_COLUMNS).distinct()
     sold = lines.select("order_id", "line_no", F.col("quantity").alias("sold_quantity"), line_amount().alias("line_amount"), F.lit(True).alias("known"))
     verdict = (F.when(F.col("known").isNull(), "unknown line").when(F.col("line_amount").isNull(), "unpriced line")
                .when(F.col("refunded_amount") > F.col("line_amount"), "over amount")

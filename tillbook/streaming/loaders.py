@@ -30,7 +30,7 @@ from tillbook.operators.retail import daily_product_units
 from tillbook.operators.workforce import daily_presence
 from tillbook.sources.attendance import attendance_scan, latest_per_person_day
 from tillbook.sources.personnel import well_formed
-from tillbook.sources.retail import current_orders, distinct_lines
+from tillbook.sources.retail import LINE_COLUMNS, current_orders
 from tillbook.sources.tables import SCHEMAS, read_stream
 
 # A day's attendance is closed so many days after it.
@@ -92,7 +92,7 @@ def start_orders(spark: SparkSession, source: StreamSource, location: str, avail
 def start_lines(spark: SparkSession, source: StreamSource, location: str, available_now: bool = True) -> StreamingQuery:
     """Take in order lines, which may arrive before their orders."""
     return _start(source.read(spark, "order_lines"), location, "lines", {"lines": SCHEMAS["order_lines"]},
-                  lambda batch, _: {"lines": distinct_lines(batch)}, available_now)
+                  lambda batch, _: {"lines": batch.select(*LINE_COLUMNS).distinct()}, available_now)
 
 
 def merged_orders(spark: SparkSession, location: str) -> DataFrame:
