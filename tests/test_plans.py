@@ -1,8 +1,9 @@
 """Physical plans: pruning, partial aggregation and no Python in the hot paths."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tillbook.operators import retail
+from tillbook.operators import retail, workforce
 from tillbook.sources import retail as retail_source
 from tillbook.sources.retail import current_orders, distinct_lines
 from tillbook.sources.tables import Tables
@@ -69,3 +70,21 @@ def test_many_lines_are_aggregated_in_parts(spark, sf001, many_lines):
     assert sorted(map(tuple, lines.collect()), key=str) == sorted(set(map(tuple, t.order_lines.collect())), key=str)
     # Nothing is aggregated in the tasks that read files.
     assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def without_broadcasts(spark, report):
+    """The plan of ``report()`` when no table is small enough to be sent to all tasks."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        return plan_of(report())
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_oncall_people_are_not_gathered_by_weekday(spark, sf001):
+    t = Tables(spark, sf001)
+    roster = spark.createDataFrame([("Ann", "Mon")], "name string, weekday string")
+    attendance = t.punches.select("name", F.to_date("work_date").alias("work_date"))
+    assert "hashpartitioning(weekday#" not in without_broadcasts(spark, lambda: workforce.oncall_absent_days(roster, attendance))

@@ -182,15 +182,14 @@ def oncall_coverage(roster: DataFrame) -> DataFrame:
 def oncall_absent_days(roster: DataFrame, attendance: DataFrame) -> DataFrame:
     """Calendar days a person was on call by the roster but has no attendance record.
 
-    The calendar (distinct attendance dates, bounded by the days the data
-    spans) is joined to each matched person's covered weekdays on the weekday;
-    the person's own records are then removed with an anti-join.
+    Per person with attendance, the calendar minus the person's own dates (both
+    bounded by the days the data spans), of which the covered weekdays are kept.
     """
-    people = attendance.select("name").distinct()
     covers = (roster.select(match_key("name").alias("name"), "weekday").distinct()
-              .join(people, "name", "left_semi"))
-    calendar = (attendance.select("work_date").distinct()
-                               .withColumn("weekday", F.date_format("work_date", "E")))
-    due = covers.join(calendar, "weekday")
-    return (due.join(attendance.select("name", "work_date"), ["name", "work_date"], "left_anti")
-            .select("name", "work_date", "weekday"))
+              .groupBy("name").agg(F.collect_set("weekday").alias("_covered")))
+    own = (attendance.join(covers.select("name"), "name", "left_semi")
+           .groupBy("name").agg(F.collect_set("work_date").alias("_days")))
+    weekday = F.date_format("work_date", "E")
+    return (own.join(covers, "name")
+            .select("name", "_covered", F.explode(F.array_except(_calendar(attendance), F.col("_days"))).alias("work_date"))
+            .where(F.array_contains("_covered", weekday)).select("name", "work_date", weekday.alias("weekday")))
