@@ -1,5 +1,8 @@
 """Physical plans: pruning, partial aggregation and no Python in the hot paths."""
 
+from collections import Counter
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +75,17 @@ def test_many_lines_are_aggregated_in_parts(spark, sf001, many_lines):
     assert plan.rindex("HashAggregate") < plan.index("Exchange")
 
 
+def test_pairs_of_many_lines_are_counted_in_parts(spark, sf001, many_lines):
+    t = Tables(spark, sf001)
+    pairs = retail.basket_pairs(t.order_lines)
+    assert ", REPARTITION_BY_NUM" in plan_of(pairs)
+    bought = {}
+    for order, product in t.order_lines.where("product_id IS NOT NULL").select("order_id", "product_id").collect():
+        bought.setdefault(order, set()).add(product)
+    counts = Counter(pair for products in bought.values() for pair in combinations(sorted(products), 2))
+    assert {(a, b): n for a, b, n in pairs.collect()} == {pair: n for pair, n in counts.items() if n >= 2}
+
+
 def without_broadcasts(spark, report):
     """The plan of ``report()`` when no table is small enough to be sent to all tasks."""
     name = "spark.sql.autoBroadcastJoinThreshold"
