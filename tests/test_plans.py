@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tillbook.operators import retail, workforce
+from tillbook.operators import paperwork, retail, suggestions, workforce
 from tillbook.sources import retail as retail_source
 from tillbook.sources.retail import current_orders, distinct_lines
 from tillbook.sources.tables import Tables
@@ -86,6 +86,20 @@ def test_pairs_of_many_lines_are_counted_in_parts(spark, sf001, many_lines):
     assert {(a, b): n for a, b, n in pairs.collect()} == {pair: n for pair, n in counts.items() if n >= 2}
 
 
+def test_pairs_suggestions_and_invoices_of_many_lines(spark, sf001, monkeypatch):
+    t = Tables(spark, sf001)
+
+    def reports():
+        return [sorted(map(tuple, df.collect()), key=str) for df in (
+            retail.basket_pairs(t.order_lines), suggestions.product_suggestions(t.shop_orders, t.order_lines, t.products),
+            paperwork.order_invoices(t.shop_orders, t.order_lines, t.products, t.shop_customers))]
+
+    few = reports()
+    monkeypatch.setattr(retail_source, "FEW_LINES", 0)
+    monkeypatch.setattr(retail_source, "PART_LINES", 3000)
+    assert reports() == few and all(few)
+
+
 def without_broadcasts(spark, report):
     """The plan of ``report()`` when no table is small enough to be sent to all tasks."""
     name = "spark.sql.autoBroadcastJoinThreshold"
@@ -97,6 +111,13 @@ def without_broadcasts(spark, report):
         spark.conf.set(name, before)
 
 
+def test_lines_of_invoices_are_shuffled_by_order_once(spark, sf001, many_lines):
+    t = Tables(spark, sf001)
+    plan = plan_of(paperwork.order_invoices(t.shop_orders, t.order_lines, t.products, t.shop_customers))
+    # One for the lines and one for the versions of orders.
+    assert plan.count("Exchange hashpartitioning(order_id") == 2
+
+
 def test_oncall_people_are_not_gathered_by_weekday(spark, sf001):
     t = Tables(spark, sf001)
     roster = spark.createDataFrame([("Ann", "Mon")], "name string, weekday string")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.retail import stock_with_units
-from tillbook.sources.retail import current_orders, distinct_lines, is_pending, line_amount
+from tillbook.sources.retail import LINE_COLUMNS, current_orders, in_parts, is_pending, line_amount, part_count
 
 MONEY18 = "decimal(18,2)"
 
@@ -14,13 +14,16 @@ MONEY18 = "decimal(18,2)"
 def order_invoices(shop_orders: DataFrame, order_lines: DataFrame, products: DataFrame, shop_customers: DataFrame) -> DataFrame:
     """One invoice per order with a priced line: billing details, a text of tab-separated items, total and amount due."""
     names = products.select("product_id", F.col("name").alias("product"))
-    lines = distinct_lines(order_lines).join(names, "product_id", "left").withColumn("amount", line_amount())
+    # Lines and orders are shuffled by order once; only finished invoices move again, to their customers.
+    parts = part_count(order_lines)
+    lines = in_parts(order_lines.select(*LINE_COLUMNS), parts, "order_id").distinct().join(names, "product_id", "left").withColumn("amount", line_amount())
     described = F.coalesce("product", "product_id", F.lit(""))
     text = F.concat_ws("\t", F.col("line_no").cast("string"), described, *[F.col(c).cast("string") for c in ("quantity", "unit_price", "amount")])
     bills = (lines.groupBy("order_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("amount").isNotNull(), F.struct("line_no", text.alias("text"))))).alias("items"),
         F.count_if(F.col("amount").isNull()).alias("n_unpriced"), F.sum("amount").cast(MONEY18).alias("total")).where("total IS NOT NULL"))
-    orders = current_orders(shop_orders, {"customer_id": F.col("customer_id"), "order_date": F.col("order_date"), "pending": is_pending()})
+    versions = shop_orders.select("order_id", "customer_id", "order_date", is_pending().alias("pending"), "updated_at")
+    orders = current_orders(in_parts(versions, parts, "order_id"), ["customer_id", "order_date", "pending"])
     customers = shop_customers.select("customer_id", F.col("name").alias("bill_to"), F.col("shipping_address").alias("ship_to"))
     return bills.join(orders, "order_id").join(customers, "customer_id", "left").select(
         "order_id", "order_date", "customer_id", "bill_to", "ship_to",
