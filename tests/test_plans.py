@@ -1,12 +1,14 @@
 """Physical plans: pruning, partial aggregation and no Python in the hot paths."""
 
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillbook.operators import paperwork, retail, suggestions, workforce
+import builders
+from tillbook.operators import paperwork, retail, sketches, suggestions, workforce
 from tillbook.sources import retail as retail_source
 from tillbook.sources.retail import current_orders, distinct_lines
 from tillbook.sources.tables import Tables
@@ -75,6 +77,31 @@ def test_many_lines_are_aggregated_in_parts(spark, sf001, many_lines):
     assert plan.rindex("HashAggregate") < plan.index("Exchange")
 
 
+def test_lines_stay_in_parts_that_are_written_directly(spark):
+    lines = spark.range(450_000_000).select(
+        F.col("id").alias("order_id"), F.lit(1).alias("line_no"), F.lit("P1").alias("product_id"),
+        F.lit(1).alias("quantity"), F.lit(1).alias("unit_price"))
+    assert f", {retail_source.DIRECT}), REPARTITION_BY_NUM" in plan_of(distinct_lines(lines))
+
+
+def steps_of_reading(df):
+    """What the tasks that read order lines do before they shuffle them, one text for each reading."""
+    before_scans = re.split(r"Scan[^\[\n]*\[order_id", plan_of(df))[:-1]
+    assert before_scans
+    return [text.rpartition("Exchange")[2] for text in before_scans]
+
+
+# Order, line, product, quantity and price, with a repeat, a return and a line without product.
+SOLD = [(1, 1, "P1", 150, "2.00"), (1, 1, "P1", 150, "2.00"), (1, 2, "P2", 1, "9.00"), (2, 1, "P3", 49, "1.00"),
+        (2, 2, "P3", -9, "1.00"), (3, 1, None, 500, "1.00")]
+
+
+def test_units_of_many_lines_are_summed_in_parts(spark, many_lines):
+    heavy = sketches.heavy_hitter_products(builders.lines(spark, SOLD))
+    assert not any("Aggregate" in steps for steps in steps_of_reading(heavy))
+    assert sorted(map(tuple, heavy.collect())) == [("P1", 150), ("P3", 49)]
+
+
 def test_pairs_of_many_lines_are_counted_in_parts(spark, sf001, many_lines):
     t = Tables(spark, sf001)
     pairs = retail.basket_pairs(t.order_lines)
