@@ -102,6 +102,15 @@ def test_units_of_many_lines_are_summed_in_parts(spark, many_lines):
     assert sorted(map(tuple, heavy.collect())) == [("P1", 150), ("P3", 49)]
 
 
+def test_many_lines_are_priced_in_parts(spark, many_lines):
+    clean, quarantine = retail_source.retail_scan(builders.lines(spark, SOLD))
+    for df in (clean, quarantine):
+        assert not any("Aggregate" in steps for steps in steps_of_reading(df))
+    assert sorted((r.order_id, r.line_no, str(r.line_amount)) for r in clean.collect()) == [
+        (1, 1, "300.00"), (1, 2, "9.00"), (2, 1, "49.00"), (2, 2, "-9.00")]
+    assert list(map(tuple, quarantine.collect())) == [(3, 1, "product_id")]
+
+
 def test_pairs_of_many_lines_are_counted_in_parts(spark, sf001, many_lines):
     t = Tables(spark, sf001)
     pairs = retail.basket_pairs(t.order_lines)
