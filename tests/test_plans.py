@@ -111,6 +111,15 @@ def test_many_lines_are_priced_in_parts(spark, many_lines):
     assert list(map(tuple, quarantine.collect())) == [(3, 1, "product_id")]
 
 
+def test_profit_of_many_lines_is_summed_in_parts(spark, many_lines):
+    products = spark.createDataFrame([("P1", "1.00"), ("P2", "1.00"), ("P3", "0.50")], "product_id string, cost string")
+    top = retail.top_products(builders.lines(spark, SOLD),
+                              products.select("product_id", F.col("cost").cast("decimal(12,2)").alias("unit_cost")))
+    assert not any("Aggregate" in steps for steps in steps_of_reading(top))
+    assert [(r.rank, r.product_id, str(r.profit)) for r in top.orderBy("rank").collect()] == [
+        (1, "P1", "150.00"), (2, "P3", "20.00"), (3, "P2", "8.00")]
+
+
 def test_pairs_of_many_lines_are_counted_in_parts(spark, sf001, many_lines):
     t = Tables(spark, sf001)
     pairs = retail.basket_pairs(t.order_lines)
